@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadspark.plans import speed
 from leadspark.sources import raw as R
 from leadspark.sources.current import upsert_current, warehouse_dir
 from leadspark.warehouse import Warehouse
@@ -140,3 +141,67 @@ def stage_users(spark: SparkSession, raw_dir: str) -> DataFrame:
 def meeting_rule_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rule label per recorded meeting."""
     return _wh(spark, raw_dir).meeting_rule_labels
+
+
+# ------------------------------------------------------------------------ identity
+def payment_contact_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every card and checkout payment linked to a contact by ordered identity tiers."""
+    return _wh(spark, raw_dir).payment_contact_bridge
+
+
+def invitee_contact_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Booking invitees matched to contacts by exact, then canonical email."""
+    return _wh(spark, raw_dir).invitee_contact_match
+
+
+def survey_contact_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Survey responses matched to contacts by email, canonical email, then phone."""
+    return _wh(spark, raw_dir).survey_contact_match
+
+
+def meeting_participant_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """External meeting participants matched to contacts."""
+    return _wh(spark, raw_dir).meeting_participant_match
+
+
+# -------------------------------------------------------------------- speed to lead
+def speed_to_lead(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seconds from each lead trigger to the first outbound touch, with band and SLA flag."""
+    return _wh(spark, raw_dir).speed_to_lead
+
+
+def setter_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The rep credited with each trigger's first touch."""
+    return _wh(spark, raw_dir).setter_attribution
+
+
+def speed_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily booking response times."""
+    return speed.speed_daily(_wh(spark, raw_dir).speed_to_lead)
+
+
+def speed_weekly_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly approximate response-time quantiles per trigger type."""
+    return speed.speed_weekly_approx(_wh(spark, raw_dir).speed_to_lead)
+
+
+def speed_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly response shares per setter and trigger type."""
+    wh = _wh(spark, raw_dir)
+    return speed.speed_weekly(wh.speed_to_lead, wh.setter_attribution)
+
+
+def response_buckets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Response-time histogram per trigger type."""
+    return speed.response_buckets(_wh(spark, raw_dir).speed_to_lead)
+
+
+def coverage_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Five-minute touch share of bookings by local weekday and hour."""
+    return speed.coverage_heatmap(_wh(spark, raw_dir).speed_to_lead)
+
+
+def rep_leaderboard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top 12 setters of the latest week."""
+    wh = _wh(spark, raw_dir)
+    return speed.rep_leaderboard(wh.speed_to_lead, wh.setter_attribution)

@@ -7,11 +7,13 @@ window, in two levels so a key holding a large share of the rows cannot
 overload one task:
 
 1. Within ``(key, time bucket)``: the exact answer when a match lies in the same
-   bucket as the left row. A partition holds one key's rows of one bucket only.
-2. Over per-bucket summaries ``(key, bucket, best right row)``, built with a
-   partial aggregate: the answer from a later (forward) or earlier (backward)
-   bucket. A partition holds at most one row per bucket of the key's time span,
-   so its size depends on the span, not on the data volume.
+   bucket as the left row. A partition holds one key's rows of one bucket only,
+   so a key with millions of right rows is spread over its buckets.
+2. Per key, over per-bucket summaries ``(key, bucket, best right row)`` built
+   with a partial aggregate, plus the left rows: the answer from a later
+   (forward) or earlier (backward) bucket. The right side contributes at most
+   one row per bucket of the key's time span, so its share of a partition
+   depends on the span, not on the data volume.
 """
 
 from __future__ import annotations
@@ -63,54 +65,51 @@ def asof_join(
     r = r.withColumn("_b", _bucket(F.col("_ts"), bucket_seconds))
     match_type = r.schema["_m"].dataType
 
+    # One chain over the union of left rows (kind 1), right rows (kind 0) and per-bucket
+    # right summaries (kind 2), so the left input is referenced once and nested as-of
+    # joins keep a linear plan.
     l = (
         left.withColumn("_ts", F.col(left_ts))
         .withColumn("_b", _bucket(F.col(left_ts), bucket_seconds))
-        .withColumn("_is_left", F.lit(1))
+        .withColumn("_kind", F.lit(1))
         .withColumn("_m", F.lit(None).cast(match_type))
     )
-    both = l.unionByName(r.withColumn("_is_left", F.lit(0)), allowMissingColumns=True)
+    summary = r.groupBy(*by, "_b").agg(pick("_m").alias("_m")).withColumn("_kind", F.lit(2))
+    both = l.unionByName(r.withColumn("_kind", F.lit(0)), allowMissingColumns=True).unionByName(
+        summary, allowMissingColumns=True
+    )
+    is_left = F.col("_kind") == 1
 
     # Level 1: same key and bucket. Right rows sort before left rows at equal times so
-    # that an equal timestamp counts as a match in both directions.
+    # that an equal timestamp counts as a match in both directions. Summary rows sit in
+    # partitions of their own here.
     ts_order = F.col("_ts").desc() if forward else F.col("_ts").asc()
     w1 = (
-        Window.partitionBy(*by, "_b")
-        .orderBy(ts_order, F.col("_is_left").asc())
+        Window.partitionBy(*by, "_b", F.col("_kind") == 2)
+        .orderBy(ts_order, F.col("_kind").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    level1 = both.withColumn("_m1", F.when(F.col("_ts").isNotNull(), pick("_m").over(w1))).where(
-        F.col("_is_left") == 1
+    level1 = both.withColumn("_m1", F.when(is_left & F.col("_ts").isNotNull(), pick("_m").over(w1))).where(
+        F.col("_kind") != 0
     )
 
-    # Level 2: best right row of each bucket, then the nearest strictly later (forward)
-    # or earlier (backward) bucket.
-    summary = r.groupBy(*by, "_b").agg(pick("_m").alias("_m")).withColumn("_is_left", F.lit(0))
-    open_keys = level1.where(F.col("_m1").isNull() & F.col("_ts").isNotNull())
-    for k in by:
-        open_keys = open_keys.where(F.col(k).isNotNull())
-    open_keys = (
-        open_keys.select(*by, "_b").distinct().withColumn("_is_left", F.lit(1)).withColumn("_m", F.lit(None).cast(match_type))
-    )
+    # Level 2: left rows without a same-bucket match take the best summary of the nearest
+    # strictly later (forward) or earlier (backward) bucket. Left rows sort before the
+    # summary of their own bucket, which therefore is not counted.
     b_order = F.col("_b").desc() if forward else F.col("_b").asc()
     w2 = (
         Window.partitionBy(*by)
-        .orderBy(b_order, F.col("_is_left").desc())
+        .orderBy(b_order, F.col("_kind").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    level2 = (
-        summary.unionByName(open_keys)
-        .withColumn("_m2", pick("_m").over(w2))
-        .where(F.col("_is_left") == 1)
-        .select(*by, "_b", "_m2")
-    )
+    need = is_left & F.col("_m1").isNull() & F.col("_ts").isNotNull()
+    level2 = level1.withColumn("_m2", F.when(need, pick("_m").over(w2))).where(is_left)
 
-    joined = level1.join(level2, on=[*by, "_b"], how="left")
     best = F.coalesce(F.col("_m1"), F.col("_m2"))
     out_cols = [F.col(c) for c in left.columns]
     out_cols.append(best["ts"].alias(f"{prefix}ts"))
     out_cols += [best[c].alias(f"{prefix}{c}") for c in payload]
-    return joined.select(*out_cols)
+    return level2.select(*out_cols)
 
 
 def nearest_join(

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.plans import bookings, crm, meetings_stage, payments, surveys
+from leadspark.plans import bookings, crm, identity, meetings_stage, payments, speed, surveys
 from leadspark.sources import raw as R
 from leadspark.sources.current import current_versions
 
@@ -247,3 +247,51 @@ class Warehouse:
     @cached_property
     def meeting_rule_labels(self) -> DataFrame:
         return meetings_stage.meeting_rule_labels(self.meeting_current)
+
+    # ------------------------------------------------------------------------ identity
+    @cached_property
+    def invitee_contact_match(self) -> DataFrame:
+        return identity.invitee_contact_match(self.invitees, self.contacts)
+
+    @cached_property
+    def survey_contact_match(self) -> DataFrame:
+        return identity.survey_contact_match(self.survey_responses, self.contacts)
+
+    @cached_property
+    def payment_contact_bridge(self) -> DataFrame:
+        return identity.payment_contact_bridge(
+            self.card_payments, self.checkout_transactions, self.contacts, self.conversations
+        )
+
+    @cached_property
+    def meeting_participant_match(self) -> DataFrame:
+        return identity.meeting_participant_match(self.stage_meetings, self.contacts)
+
+    @cached_property
+    def meeting_contacts(self) -> DataFrame:
+        """Meetings with each contact matched to a participant (any confidence but none)."""
+        m = self.meeting_participant_match.where(F.col("contact_id").isNotNull()).select(
+            "meeting_id", "location_id", "contact_id", "confidence"
+        )
+        return m.join(self.meetings.select("meeting_id", "started_at", "recorder_email", "title"), "meeting_id")
+
+    # --------------------------------------------------------------------- speed to lead
+    @cached_property
+    def lead_triggers(self) -> DataFrame:
+        return speed.lead_triggers(self.form_submissions, self.invitee_contact_match, self.invitees)
+
+    @cached_property
+    def touches(self) -> DataFrame:
+        return speed.outbound_touches(self.calls, self.messages)
+
+    @cached_property
+    def speed_full(self) -> DataFrame:
+        return speed.speed_to_lead(self.lead_triggers, self.touches)
+
+    @cached_property
+    def speed_to_lead(self) -> DataFrame:
+        return self.speed_full.select(*speed.SPEED_COLUMNS)
+
+    @cached_property
+    def setter_attribution(self) -> DataFrame:
+        return speed.setter_attribution(self.speed_full, self.all_calls, self.meeting_contacts)
