@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadspark.plans import speed
+from leadspark.plans import reports, revenue, speed
 from leadspark.sources import raw as R
 from leadspark.sources.current import upsert_current, warehouse_dir
 from leadspark.warehouse import Warehouse
@@ -205,3 +205,100 @@ def rep_leaderboard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top 12 setters of the latest week."""
     wh = _wh(spark, raw_dir)
     return speed.rep_leaderboard(wh.speed_to_lead, wh.setter_attribution)
+
+
+# ------------------------------------------------------------------------ revenue
+def outreach_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Human outbound touches: non-workflow calls and texts in manually worked threads."""
+    return _wh(spark, raw_dir).outreach_fact
+
+
+def payments_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Card and checkout payments in major units with their identity match."""
+    return _wh(spark, raw_dir).payments_fact
+
+
+def revenue_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every paid payment with net after checkout refunds, closer and quality flag."""
+    return _wh(spark, raw_dir).revenue_detail
+
+
+def booking_to_call_speed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whole minutes from each matched booking to the contact's first outbound call."""
+    wh = _wh(spark, raw_dir)
+    return revenue.booking_to_call_speed(wh.invitee_contact_match, wh.invitees, wh.calls)
+
+
+def top_unmatched_payers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top 50 paid payers without a contact, by revenue."""
+    return revenue.top_unmatched_payers(_wh(spark, raw_dir).payments)
+
+
+def match_rate_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of payments matched to a contact per platform, graded against floors."""
+    return revenue.match_rate_check(_wh(spark, raw_dir).payment_contact_bridge)
+
+
+def payment_conservation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Counts and money agree between the payments fact, the bridge and revenue detail."""
+    wh = _wh(spark, raw_dir)
+    return revenue.payment_conservation(wh.payments_fact, wh.payment_contact_bridge, wh.revenue_detail)
+
+
+def checkout_lifetime_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per checkout customer and product: first and last purchase, lifetime net, transactions."""
+    return revenue.checkout_lifetime_totals(_wh(spark, raw_dir).checkout_transactions)
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly gross, refunds and disputes per platform beside unified net."""
+    wh = _wh(spark, raw_dir)
+    return revenue.payment_reconciliation(
+        wh.card_payments, wh.card_refunds, wh.card_disputes, wh.checkout_transactions, wh.payments_fact
+    )
+
+
+def billing_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly card billing: due, paid, collected, refunded and active-like subscriptions."""
+    wh = _wh(spark, raw_dir)
+    return revenue.billing_lifecycle(wh.card_invoices, wh.card_payments, wh.card_refunds, wh.card_subscriptions)
+
+
+def missing_contact_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Paid checkout buyers with no CRM contact and the action to take."""
+    return _wh(spark, raw_dir).missing_contact_queue
+
+
+def contact_sync_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Audit table of contact creations and links for the top 100 missing buyers."""
+    wh = _wh(spark, raw_dir)
+    return revenue.contact_sync_plan(wh.missing_contact_queue, wh.contacts)
+
+
+# ------------------------------------------------------------------------ reports
+def call_outcomes_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly dials per tenant, owner and status."""
+    return reports.call_outcomes_weekly(_wh(spark, raw_dir).all_calls)
+
+
+def crm_activity_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly CRM activity per tenant."""
+    return reports.crm_activity_weekly(_wh(spark, raw_dir).crm_current)
+
+
+def booking_status_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly invitees and events per event type and attendance bucket."""
+    wh = _wh(spark, raw_dir)
+    return reports.booking_status_weekly(wh.invitees, wh.as_of)
+
+
+def show_rate_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly show rate per event type and setter."""
+    wh = _wh(spark, raw_dir)
+    return reports.show_rate_weekly(wh.invitees, wh.as_of)
+
+
+def deal_book_health(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open deal book per owner, pipeline, stage and status."""
+    wh = _wh(spark, raw_dir)
+    return reports.deal_book_health(wh.opportunities, wh.as_of)

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.plans import bookings, crm, identity, meetings_stage, payments, speed, surveys
+from leadspark.plans import bookings, crm, identity, meetings_stage, payments, reports, revenue, speed, surveys
 from leadspark.sources import raw as R
 from leadspark.sources.current import current_versions
 
@@ -295,3 +295,33 @@ class Warehouse:
     @cached_property
     def setter_attribution(self) -> DataFrame:
         return speed.setter_attribution(self.speed_full, self.all_calls, self.meeting_contacts)
+
+    # ------------------------------------------------------------------------ revenue
+    @cached_property
+    def outreach_fact(self) -> DataFrame:
+        return revenue.outreach_fact(self.all_calls, self.messages)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        """Payments fact with payer email and phone kept for repair queues."""
+        return revenue.payments_with_identity(
+            self.card_payments, self.checkout_transactions, self.payment_contact_bridge
+        )
+
+    @cached_property
+    def payments_fact(self) -> DataFrame:
+        return self.payments.select(*revenue.PAYMENTS_FACT_COLUMNS)
+
+    @cached_property
+    def revenue_detail(self) -> DataFrame:
+        return revenue.revenue_detail(self.payments, self.checkout_refunds, self.opportunities)
+
+    @cached_property
+    def missing_contact_queue(self) -> DataFrame:
+        return revenue.missing_contact_queue(self.checkout_transactions, self.payment_contact_bridge, self.contacts)
+
+    # ------------------------------------------------------------------------ reports
+    @cached_property
+    def invitee_attendance(self) -> DataFrame:
+        """Current invitees with event schedule, type and attendance bucket as of ``as_of``."""
+        return self.invitees.withColumn("bucket", reports.attendance_bucket(self.as_of))
