@@ -128,7 +128,7 @@ def nearest_join(
     """Attach the right row nearest in time, gaps counted in whole ``unit``s (truncated).
 
     Smallest absolute gap wins; among rows with the same whole-unit gap the later row
-    wins. With ``tolerance`` set, matches with a gap above it are dropped (the left row
+    wins, and among rows at one timestamp the greater ``tie``. With ``tolerance`` set, matches with a gap above it are dropped (the left row
     stays). Adds ``prefix + gap`` and the payload columns.
 
     Three as-of passes, no pair enumeration: the nearest earlier and later rows give
