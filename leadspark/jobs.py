@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadspark.plans import reports, revenue, speed
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from leadspark.plans import history, quality, reports, revenue, speed
 from leadspark.sources import raw as R
-from leadspark.sources.current import upsert_current, warehouse_dir
+from leadspark.sources.current import VersionedTable, append_version_log, read_if_exists, upsert_current, warehouse_dir
 from leadspark.warehouse import Warehouse
 
 
@@ -302,3 +306,172 @@ def deal_book_health(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Open deal book per owner, pipeline, stage and status."""
     wh = _wh(spark, raw_dir)
     return reports.deal_book_health(wh.opportunities, wh.as_of)
+
+
+# ------------------------------------------------------------- incremental loads and history
+def _path(spark: SparkSession, raw_dir: str, name: str) -> str:
+    return f"{warehouse_dir(spark, raw_dir)}/{name}"
+
+
+def _last_day(wh: Warehouse) -> dt.date:
+    return wh.newest_ingest.date()
+
+
+def crm_version_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Append-only log of every distinct CRM payload version; a repeated run appends nothing."""
+    wh = _wh(spark, raw_dir)
+    return append_version_log(spark, wh.crm_raw, _path(spark, raw_dir, "crm_version_log"), R.CRM_RAW.key)
+
+
+def crm_changed_since(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Current CRM entities changed after each type's last completed load cursor (2 h lookback)."""
+    wh = _wh(spark, raw_dir)
+    return history.crm_changed_since(wh.crm_raw, wh.load_ledger, wh.as_of)
+
+
+def backfill_window_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """30-day reload windows of calls and form submissions over the landed span, recorded as a table."""
+    wh = _wh(spark, raw_dir)
+    span = wh.crm_raw.agg(F.min("partition_date").alias("a"), F.max("partition_date").alias("b")).first()
+    plan = history.backfill_window_plan(wh.crm_raw, wh.load_ledger, span["a"], span["b"] + dt.timedelta(days=1))
+    return VersionedTable(spark, _path(spark, raw_dir, "backfill_plan")).commit(plan)
+
+
+def pending_invitee_loads(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Booked events whose invitee lists still need loading, oldest first."""
+    wh = _wh(spark, raw_dir)
+    return history.pending_invitee_loads(wh.booking_raw, wh.load_ledger)
+
+
+def opportunity_daily_snapshot(spark: SparkSession, raw_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Snapshot of every current opportunity for one day (default: the last landed day).
+
+    Writes into a table partitioned by snapshot_date, replacing only that day's partition.
+    """
+    wh = _wh(spark, raw_dir)
+    day = day or _last_day(wh)
+    snap = history.opportunity_daily_snapshot(wh.crm_raw, wh.funnel_stages, day)
+    path = _path(spark, raw_dir, "opportunity_snapshots")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        snap.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    stored = spark.read.parquet(path).where(F.col("snapshot_date") == F.lit(day))
+    return stored.select(*snap.columns)
+
+
+def opportunity_setter_closer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Setter is the first owner over daily snapshots, closer the last; both fall back to the current owner."""
+    wh = _wh(spark, raw_dir)
+    states = history.typed_snapshot(
+        history.opportunity_states(wh.crm_raw).withColumnRenamed("day", "snapshot_date"), wh.funnel_stages
+    )
+    return history.opportunity_setter_closer(states, wh.opportunities)
+
+
+def stage_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Day-over-day stage changes over daily snapshots of the whole landed span."""
+    wh = _wh(spark, raw_dir)
+    snaps = history.daily_snapshots(wh.crm_raw, wh.funnel_stages, F.lit(_last_day(wh)))
+    return history.stage_transitions(snaps)
+
+
+def user_history_scd2(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Type-2 history of CRM users built from every directory snapshot, stored as a table version."""
+    wh = _wh(spark, raw_dir)
+    built = history.user_history(history.user_snapshots(wh.crm_raw))
+    return VersionedTable(spark, _path(spark, raw_dir, "user_history")).commit(built)
+
+
+def volume_history(spark: SparkSession, raw_dir: str, as_of_day: dt.date | None = None) -> DataFrame:
+    """Daily row counts per landing table, appending only days after the last stored day."""
+    wh = _wh(spark, raw_dir)
+    as_of_day = as_of_day or _last_day(wh)
+    path = _path(spark, raw_dir, "volume_history")
+    counts = history.daily_volume({n: wh.raw(n) for n in R.LANDING_TABLES}, F.lit(as_of_day))
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        last = stored.groupBy("table_name").agg(F.max("day").alias("_last"))
+        counts = counts.join(last, "table_name", "left").where(
+            F.col("_last").isNull() | (F.col("day") > F.col("_last"))
+        ).drop("_last")
+    counts.write.mode("append").parquet(path)
+    return spark.read.parquet(path).select("table_name", "day", "row_count")
+
+
+def volume_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Day-over-day volume changes above 10% and days below the floor, from the volume history."""
+    return history.volume_drift(volume_history(spark, raw_dir))
+
+
+# ------------------------------------------------------------------------ quality
+def _landing(wh: Warehouse) -> dict[str, DataFrame]:
+    return {n: wh.raw(n) for n in R.LANDING_TABLES}
+
+
+def raw_constraint_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Constraint checks on raw tables, appended to the check results table."""
+    wh = _wh(spark, raw_dir)
+    tables = {**_landing(wh), "load_ledger": wh.load_ledger}
+    results = quality.raw_constraint_checks(tables)
+    run_at = F.current_timestamp()
+    results.withColumn("checked_at", run_at).write.mode("append").parquet(_path(spark, raw_dir, "check_results"))
+    return results
+
+
+def source_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Age of the newest row per landing table against warn and fail limits."""
+    wh = _wh(spark, raw_dir)
+    return quality.source_freshness(_landing(wh), wh.as_of)
+
+
+def ingestion_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct typed ids over distinct raw ids per CRM entity type and for card charges."""
+    wh = _wh(spark, raw_dir)
+
+    def raw_ids(t: str) -> DataFrame:
+        return wh.crm_raw.where(F.col("entity_type") == t).select(F.col("entity_id").alias("id"))
+
+    typed = {
+        "contact": wh.stage_contacts.select(F.col("contact_id").alias("id")),
+        "opportunity": wh.opportunities.select(F.col("opportunity_id").alias("id")),
+        "call": wh.calls.select(F.col("call_id").alias("id")),
+        "message": wh.messages.select(F.col("message_id").alias("id")),
+        "conversation": wh.conversations.select(F.col("conversation_id").alias("id")),
+        "form_submission": wh.stage_form_submissions.select(F.col("submission_id").alias("id")),
+        "task": wh.tasks.select(F.col("task_id").alias("id")),
+        "note": wh.notes.select(F.col("note_id").alias("id")),
+        "user": wh.users.select(F.col("user_id").alias("id")),
+        "pipeline": wh.funnel_stages.select(F.col("pipeline_id").alias("id")),
+    }
+    pairs = {t: (raw_ids(t), ids, 0.95) for t, ids in typed.items()}
+    pairs["charge"] = (
+        wh.card_raw.where(F.col("object_type") == "charge").select(F.col("object_id").alias("id")),
+        wh.card_payments.select(F.col("charge_id").alias("id")),
+        0.80,
+    )
+    return quality.ingestion_parity(pairs)
+
+
+def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per loader run and entity type: latest state, idle loads and duplicate raw ids."""
+    wh = _wh(spark, raw_dir)
+    return quality.load_audit(wh.load_ledger, wh.booking_raw, wh.as_of)
+
+
+def operations_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freshness, 7- and 30-day row counts and raw-to-mart lag per landing table."""
+    wh = _wh(spark, raw_dir)
+    return quality.operations_panel(_landing(wh), F.current_timestamp(), wh.as_of)
+
+
+def release_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pass / warn / fail release gates; only hard failures block publishing."""
+    wh = _wh(spark, raw_dir)
+    fresh = quality.source_freshness(_landing(wh), wh.as_of)
+    return quality.release_gate(
+        wh.payments_fact, wh.revenue_detail, wh.payment_contact_bridge, wh.invitee_contact_match, wh.speed_to_lead,
+        fresh, wh.as_of,
+    )

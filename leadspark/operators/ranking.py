@@ -51,3 +51,25 @@ def top_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add a 1-based position in a total ``order`` without moving all rows into one task.
+
+    A window with an ``orderBy`` and no partition runs in a single task. Here the
+    rows are range-partitioned by a global sort, numbered inside each partition, and
+    offset by the row counts of the partitions before them (one small aggregate of
+    one row per partition). ``order`` must be total (end it with a unique key).
+    """
+    part = "_rank_part"
+    ordered = df.orderBy(*order).withColumn(part, F.spark_partition_id())
+    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy(part).orderBy(*order)))
+    sizes = local.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    ).select(part, "_offset")
+    ranked = local.join(F.broadcast(offsets), part)
+    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop(part, "_local", "_offset")

@@ -123,7 +123,7 @@ def version_log_entries(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return versions.withColumn("version_no", F.row_number().over(w).cast("int"))
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as exc:
@@ -138,7 +138,7 @@ def append_version_log(spark: SparkSession, rows: DataFrame, path: str, key: tup
     Versions already logged are never rewritten; new ones are numbered after the
     entity's last logged version, so a repeated run appends nothing.
     """
-    previous = _read_if_exists(spark, path)
+    previous = read_if_exists(spark, path)
     if previous is None:
         fresh = version_log_entries(rows, key)
     else:
