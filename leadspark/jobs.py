@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from leadspark.plans import history, quality, reports, revenue, speed
+from leadspark.plans import marts, wide, attribution, history, meetings, quality, reports, revenue, speed
 from leadspark.sources import raw as R
 from leadspark.sources.current import VersionedTable, append_version_log, read_if_exists, upsert_current, warehouse_dir
 from leadspark.warehouse import Warehouse
@@ -475,3 +475,189 @@ def release_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
         wh.payments_fact, wh.revenue_detail, wh.payment_contact_bridge, wh.invitee_contact_match, wh.speed_to_lead,
         fresh, wh.as_of,
     )
+
+
+# ------------------------------------------------------------------------ meetings
+def meeting_booking_anchor(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Meetings anchored as sales calls by an external guest's booking within 72 hours."""
+    return _wh(spark, raw_dir).meeting_booking_anchor
+
+
+def meeting_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per meeting features for the sales-call classifier, with the weak label."""
+    return _wh(spark, raw_dir).meeting_features
+
+
+def _fitted_model(spark: SparkSession, raw_dir: str, wh: Warehouse):
+    model = wh.meeting_model
+    model.write().overwrite().save(_path(spark, raw_dir, "models/meeting_classifier"))
+    return model
+
+
+def meeting_classifier_train(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fit the sales-call classifier (saved for scoring) and return its fitted probabilities."""
+    wh = _wh(spark, raw_dir)
+    model = _fitted_model(spark, raw_dir, wh)
+    fitted = meetings.sales_probability(model, wh.meeting_training_rows)
+    return fitted.select("meeting_id", F.col("label").cast("int").alias("label"), "label_source", "probability")
+
+
+def meeting_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Model probabilities and reason codes for meetings without a weak or manual label."""
+    wh = _wh(spark, raw_dir)
+    return meetings.meeting_scores(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
+
+
+def meeting_review_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Unsure model scores queued for manual review with an impact bucket."""
+    wh = _wh(spark, raw_dir)
+    scores = meetings.meeting_scores(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
+    return meetings.meeting_review_queue(scores, wh.meeting_links, wh.payments_fact, wh.opportunities)
+
+
+def meeting_label_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Final sales-call label per meeting from anchors, progression, reviews and the model."""
+    wh = _wh(spark, raw_dir)
+    return meetings.meeting_label_resolution(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
+
+
+def meeting_opportunity_score(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Best opportunity per matched meeting participant."""
+    wh = _wh(spark, raw_dir)
+    return meetings.meeting_opportunity_score(wh.meeting_participant_match, wh.meetings, wh.opportunities)
+
+
+def contact_closer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per contact, the recorder of the best revenue-relevant meeting."""
+    wh = _wh(spark, raw_dir)
+    return meetings.contact_closer(wh.meeting_links, wh.meetings, wh.meeting_rule_labels)
+
+
+def closer_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per closer: calls, sales calls, contacts reached, first and last call."""
+    wh = _wh(spark, raw_dir)
+    return meetings.closer_stats(wh.meetings, wh.meeting_rule_labels, wh.meeting_links)
+
+
+def speed_to_close(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly hours from the first sales meeting to a won deal per closer."""
+    wh = _wh(spark, raw_dir)
+    return meetings.speed_to_close(wh.opportunities, wh.meeting_links, wh.meetings, wh.meeting_rule_labels)
+
+
+def offer_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Canonical offer per scheduled event from exact and regex rules."""
+    return _wh(spark, raw_dir).offer_resolution
+
+
+def deal_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Closing sales call per contact and offer, and the payments it earns within 180 days."""
+    wh = _wh(spark, raw_dir)
+    return attribution.deal_attribution(wh.sales_calls, wh.payments_fact)
+
+
+# --------------------------------------------------------------------------- marts
+def first_last_touch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each contact's first and last cleaned marketing touch with a confidence level."""
+    return _wh(spark, raw_dir).first_last_touch
+
+
+def lead_magnet_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Form submissions collapsed per minute with sequence, neighbours and next booking."""
+    wh = _wh(spark, raw_dir)
+    return marts.lead_magnet_activity(wh.stage_form_submissions, wh.matched_bookings)
+
+
+def lead_magnet_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per opportunity window: touches, bookings and paid net revenue, with taxonomy."""
+    wh = _wh(spark, raw_dir)
+    return marts.lead_magnet_detail(
+        wh.opportunities, wh.outreach_fact,
+        marts.matched_bookings(wh.invitee_contact_match, wh.invitees, exact_only=False), wh.payments_fact, wh.funnel_taxonomy,
+    )
+
+
+def buyer_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per paying contact: first purchase, totals, lead magnets and earlier bookings."""
+    wh = _wh(spark, raw_dir)
+    return marts.buyer_detail(wh.revenue_detail, wh.payments_fact, wh.opportunities, wh.funnel_taxonomy, wh.matched_bookings)
+
+
+def campaign_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Leads by creation month beside matched revenue by payment month per attribution method."""
+    wh = _wh(spark, raw_dir)
+    return marts.campaign_funnel(wh.contacts, wh.first_last_touch, wh.payments_fact)
+
+
+def rep_directory(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One record per rep key with name and email by precedence."""
+    return _wh(spark, raw_dir).rep_directory
+
+
+def unknown_rep_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Unresolved rep keys ranked by their touches in the last 30 days."""
+    wh = _wh(spark, raw_dir)
+    calls = wh.all_calls.select(
+        F.col("user_id"), F.col("called_at").alias("touch_at"), "from_number", F.lit("call").alias("channel")
+    )
+    msgs = wh.messages.select(
+        F.col("user_id"), F.col("sent_at").alias("touch_at"), F.lit(None).cast("string").alias("from_number"),
+        F.lit("message").alias("channel"),
+    )
+    return marts.unknown_rep_queue(calls.unionByName(msgs), wh.rep_directory, wh.as_of)
+
+
+def golden_contact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One wide record per contact: identity, campaigns, bookings, deals, checkout value, survey, owner."""
+    return _wh(spark, raw_dir).golden_contact
+
+
+def lead_journey(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per contact: bookings, revenue, latest stage, dials, most active setter, closer and quality flag."""
+    wh = _wh(spark, raw_dir)
+    return wide.lead_journey(wh.contacts, wh.matched_bookings, wh.payments_fact, wh.opportunities, wh.outreach_fact, wh.users, wh.as_of)
+
+
+def master_lead(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Wide lead record plus an orphan-revenue row so totals reconcile with the payments fact."""
+    wh = _wh(spark, raw_dir)
+    return wide.master_lead(wh.golden_contact, wh.first_last_touch, wh.payments, wh.stage_form_submissions, wh.calls, wh.contact_closer)
+
+
+def revenue_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per buyer: plan status, top product, pre-purchase path and credited rep."""
+    wh = _wh(spark, raw_dir)
+    return wide.revenue_funnel(
+        wh.payments, wh.checkout_transactions, wh.card_subscriptions, wh.card_payments, wh.touches, wh.matched_bookings,
+        wh.opportunities, wh.stage_form_submissions,
+    )
+
+
+def funnel_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly lead, contacted, booked, showed and won counts per campaign."""
+    wh = _wh(spark, raw_dir)
+    return wide.funnel_conversion(wh.contacts, wh.touches, wh.matched_bookings, wh.opportunities, wh.as_of)
+
+
+def appointment_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly cancellations by party, shows and no-shows per setter and campaign."""
+    wh = _wh(spark, raw_dir)
+    return wide.appointment_funnel(wh.matched_bookings, wh.contacts, wh.as_of)
+
+
+def unbooked_lead_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Booking rates at 7, 14 days and ever for leads not booked at form time."""
+    wh = _wh(spark, raw_dir)
+    return wide.unbooked_lead_quality(wh.stage_form_submissions, wh.matched_bookings, wh.touches)
+
+
+def rep_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly setter and closer metrics per rep with the role inferred per week."""
+    wh = _wh(spark, raw_dir)
+    return wide.rep_scorecard(wh.speed_to_lead, wh.setter_attribution, wh.meetings, wh.meeting_rule_labels, wh.opportunities)
+
+
+def follow_up_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per trigger: first attempt, first connection, first human response and automated touch."""
+    wh = _wh(spark, raw_dir)
+    return wide.follow_up_quality(wh.lead_triggers, wh.touches)

@@ -87,12 +87,20 @@ def ingestion_parity(pairs: dict[str, tuple[DataFrame, DataFrame, float]]) -> Da
     ``pairs`` maps an entity name to (raw ids, typed ids, minimum ratio); both frames
     have one column ``id``.
     """
-    out = None
+    tagged = None
+    floors = []
     for entity, (raw_ids, core_ids, floor) in pairs.items():
-        r = raw_ids.agg(F.count_distinct("id").alias("raw_ids"))
-        c = core_ids.agg(F.count_distinct("id").alias("core_ids"))
-        part = r.crossJoin(c).select(F.lit(entity).alias("entity"), "raw_ids", "core_ids", F.lit(floor).alias("_floor"))
-        out = part if out is None else out.unionByName(part)
+        part = raw_ids.select(F.lit(entity).alias("entity"), F.lit("raw").alias("side"), "id").unionByName(
+            core_ids.select(F.lit(entity).alias("entity"), F.lit("core").alias("side"), "id")
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+        floors.append((entity, float(floor)))
+    counts = tagged.groupBy("entity").agg(
+        F.count_distinct(F.when(F.col("side") == "raw", F.col("id"))).alias("raw_ids"),
+        F.count_distinct(F.when(F.col("side") == "core", F.col("id"))).alias("core_ids"),
+    )
+    limits = tagged.sparkSession.createDataFrame(floors, "entity string, _floor double")
+    out = limits.join(counts, "entity", "left").fillna(0, subset=["raw_ids", "core_ids"])
     ratio = F.try_divide(F.col("core_ids"), F.col("raw_ids")).cast("double")
     status = (
         F.when(F.col("raw_ids") == 0, "NO_RAW_DATA")
@@ -193,7 +201,11 @@ def release_gate(
         F.try_divide(F.count("touch_id"), F.count(F.lit(1))).alias("touch_coverage")
     )
     lag = freshness.agg(F.max("age_minutes").alias("lag_minutes"))
-    m = f.crossJoin(r).crossJoin(methods).crossJoin(inv).crossJoin(cov).crossJoin(lag)
+    # Each input is a one-row aggregate; a constant key lines them up.
+    one = [x.withColumn("_k", F.lit(1)) for x in (f, r, methods, inv, cov, lag)]
+    m = one[0]
+    for x in one[1:]:
+        m = m.join(x, "_k")
     gap = F.try_divide(F.abs(F.coalesce(F.col("fact_net"), F.lit(0)) - F.coalesce(F.col("rev_net"), F.lit(0))), F.abs(F.col("fact_net")))
 
     def gate(name, severity, value, pass_at, warn_at, higher_is_better=False):

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.plans import bookings, crm, identity, meetings_stage, payments, reports, revenue, speed, surveys
+from leadspark.plans import marts, wide, attribution, bookings, crm, identity, meetings, meetings_stage, payments, reports, revenue, speed, surveys
 from leadspark.sources import raw as R
 from leadspark.sources.current import current_versions
 
@@ -325,3 +325,87 @@ class Warehouse:
     def invitee_attendance(self) -> DataFrame:
         """Current invitees with event schedule, type and attendance bucket as of ``as_of``."""
         return self.invitees.withColumn("bucket", reports.attendance_bucket(self.as_of))
+
+    # ------------------------------------------------------------------------ meetings
+    @cached_property
+    def meeting_links(self) -> DataFrame:
+        return meetings.meeting_contact_links(self.meeting_participant_match)
+
+    @cached_property
+    def meeting_booking_anchor(self) -> DataFrame:
+        return meetings.meeting_booking_anchor(self.stage_meetings, self.invitees)
+
+    @cached_property
+    def meeting_features(self) -> DataFrame:
+        return meetings.meeting_features(
+            self.meetings, self.meeting_rule_labels, self.meeting_links, self.opportunities, self.meeting_booking_anchor,
+            self.stage_meetings, self.invitees, self.invitee_contact_match,
+        )
+
+    @cached_property
+    def meeting_training_rows(self) -> DataFrame:
+        return meetings.training_rows(self.meeting_features, self.meeting_reviews)
+
+    @cached_property
+    def meeting_model(self):
+        """The sales-call classifier fitted on this warehouse's labelled meetings."""
+        return meetings.train_meeting_classifier(self.meeting_training_rows)
+
+    # ------------------------------------------------------------------- attribution
+    @cached_property
+    def offer_resolution(self) -> DataFrame:
+        return attribution.offer_resolution(self.stage_bookings, self.event_types, self.offer_rules)
+
+    @cached_property
+    def sales_calls(self) -> DataFrame:
+        """Meetings labelled sales by rule with a matched contact, the offer of their anchoring booking."""
+        sales = self.meeting_rule_labels.where(F.col("label") == "sales").select("meeting_id")
+        calls = self.meeting_links.join(sales, "meeting_id", "left_semi").join(
+            self.meetings.select("meeting_id", "started_at", F.lower("recorder_email").alias("closer_email")), "meeting_id"
+        )
+        anchors = self.meeting_booking_anchor.select("meeting_id", "event_id", "anchored")
+        offers = self.offer_resolution.select("event_id", F.col("canonical_offer").alias("offer"))
+        j = calls.join(anchors, "meeting_id", "left").join(offers, "event_id", "left")
+        return j.select(
+            "meeting_id", "location_id", "contact_id", "started_at", "closer_email",
+            F.coalesce(F.col("offer"), F.lit("unknown")).alias("offer"),
+            F.coalesce(F.col("anchored"), F.lit(False)).alias("booking_confirmed"),
+        ).dropDuplicates(["meeting_id", "location_id", "contact_id"])
+
+    # --------------------------------------------------------------------------- marts
+    @cached_property
+    def first_last_touch(self) -> DataFrame:
+        return marts.first_last_touch(self.stage_form_submissions, self.contacts)
+
+    @cached_property
+    def matched_bookings(self) -> DataFrame:
+        """Invitees matched to a contact by exact email, with their event."""
+        return marts.matched_bookings(self.invitee_contact_match, self.invitees).join(
+            self.invitees.select("invitee_id", "host_user_uri"), "invitee_id", "left"
+        )
+
+    @cached_property
+    def golden_contact(self) -> DataFrame:
+        return wide.golden_contact(
+            self.contacts, self.first_last_touch, self.matched_bookings, self.opportunities, self.checkout_transactions,
+            self.survey_contact_match, self.survey_responses, self.conversations, self.as_of,
+        )
+
+    @cached_property
+    def contact_closer(self) -> DataFrame:
+        return meetings.contact_closer(self.meeting_links, self.meetings, self.meeting_rule_labels)
+
+    @cached_property
+    def rep_activity_keys(self) -> DataFrame:
+        """User ids seen on calls, messages and as opportunity or contact owners."""
+        keys = (
+            self.all_calls.select(F.col("user_id").alias("rep_key"))
+            .unionByName(self.messages.select(F.col("user_id").alias("rep_key")))
+            .unionByName(self.opportunities.select(F.col("owner_id").alias("rep_key")))
+            .unionByName(self.contacts.select(F.col("owner_id").alias("rep_key")))
+        )
+        return keys.where(F.col("rep_key").isNotNull()).distinct()
+
+    @cached_property
+    def rep_directory(self) -> DataFrame:
+        return marts.rep_directory(self.users, self.rep_roster, self.rep_activity_keys, self.meetings)
