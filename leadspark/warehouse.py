@@ -21,13 +21,17 @@ from leadspark.sources.current import current_versions
 class Warehouse:
     """Lazy tables over the landed tables in ``raw_dir``."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, as_of=None):
+    def __init__(self, spark: SparkSession, raw_dir: str, as_of=None, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         self._as_of = as_of
+        self._tables = dict(tables or {})
 
     # ----------------------------------------------------------------- landed tables
     def raw(self, name: str) -> DataFrame:
+        """A landed table: the given replacement (for example rows streamed so far), else the file."""
+        if name in self._tables:
+            return self._tables[name]
         return R.read_raw(self.spark, self.raw_dir, name)
 
     @cached_property
