@@ -2,9 +2,24 @@
 
 Each statement reads the landed tables as views named after them and is written
 the plain way (join, then rank), independent of the Spark plans, so comparing the
-two checks the plans. Collected from the modules beside the queries they state.
+two checks the plans. The statements live as ``.sql`` files beside the code of
+the query they state.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from pathlib import Path
+
+_HERE = Path(__file__).resolve().parent
+
+ORACLE_FILES = {
+    "crm_current": _HERE / "sources" / "sql" / "crm_current.sql",
+    "booking_current": _HERE / "sources" / "sql" / "booking_current.sql",
+    "card_current": _HERE / "sources" / "sql" / "card_current.sql",
+    "checkout_current": _HERE / "sources" / "sql" / "checkout_current.sql",
+    "survey_current": _HERE / "sources" / "sql" / "survey_current.sql",
+    "meeting_current": _HERE / "sources" / "sql" / "meeting_current.sql",
+    "speed_to_lead": _HERE / "plans" / "sql" / "speed_to_lead.sql",
+}
+
+ORACLE_SQL: dict[str, str] = {name: path.read_text() for name, path in ORACLE_FILES.items()}
