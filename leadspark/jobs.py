@@ -24,6 +24,11 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse(spark, raw_dir)
 
 
+def _wide(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """Warehouse for outputs that join many staging tables: shared tables are written once."""
+    return Warehouse(spark, raw_dir, reuse=True)
+
+
 # ------------------------------------------------------------------ current tables
 def _current(spark: SparkSession, raw_dir: str, table: R.RawTable) -> DataFrame:
     batch = R.read_raw(spark, raw_dir, table.name)
@@ -176,7 +181,7 @@ def speed_to_lead(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def setter_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The rep credited with each trigger's first touch."""
-    return _wh(spark, raw_dir).setter_attribution
+    return _wide(spark, raw_dir).setter_attribution
 
 
 def speed_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -191,7 +196,7 @@ def speed_weekly_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def speed_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly response shares per setter and trigger type."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return speed.speed_weekly(wh.speed_to_lead, wh.setter_attribution)
 
 
@@ -207,14 +212,14 @@ def coverage_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rep_leaderboard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top 12 setters of the latest week."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return speed.rep_leaderboard(wh.speed_to_lead, wh.setter_attribution)
 
 
 # ------------------------------------------------------------------------ revenue
 def outreach_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Human outbound touches: non-workflow calls and texts in manually worked threads."""
-    return _wh(spark, raw_dir).outreach_fact
+    return _wide(spark, raw_dir).outreach_fact
 
 
 def payments_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -270,19 +275,19 @@ def billing_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def missing_contact_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Paid checkout buyers with no CRM contact and the action to take."""
-    return _wh(spark, raw_dir).missing_contact_queue
+    return _wide(spark, raw_dir).missing_contact_queue
 
 
 def contact_sync_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Audit table of contact creations and links for the top 100 missing buyers."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return revenue.contact_sync_plan(wh.missing_contact_queue, wh.contacts)
 
 
 # ------------------------------------------------------------------------ reports
 def call_outcomes_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly dials per tenant, owner and status."""
-    return reports.call_outcomes_weekly(_wh(spark, raw_dir).all_calls)
+    return reports.call_outcomes_weekly(_wide(spark, raw_dir).all_calls)
 
 
 def crm_activity_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -469,7 +474,7 @@ def operations_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def release_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pass / warn / fail release gates; only hard failures block publishing."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     fresh = quality.source_freshness(_landing(wh), wh.as_of)
     return quality.release_gate(
         wh.payments_fact, wh.revenue_detail, wh.payment_contact_bridge, wh.invitee_contact_match, wh.speed_to_lead,
@@ -480,12 +485,12 @@ def release_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------ meetings
 def meeting_booking_anchor(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Meetings anchored as sales calls by an external guest's booking within 72 hours."""
-    return _wh(spark, raw_dir).meeting_booking_anchor
+    return _wide(spark, raw_dir).meeting_booking_anchor
 
 
 def meeting_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per meeting features for the sales-call classifier, with the weak label."""
-    return _wh(spark, raw_dir).meeting_features
+    return _wide(spark, raw_dir).meeting_feature_plan
 
 
 def _fitted_model(spark: SparkSession, raw_dir: str, wh: Warehouse):
@@ -496,7 +501,7 @@ def _fitted_model(spark: SparkSession, raw_dir: str, wh: Warehouse):
 
 def meeting_classifier_train(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fit the sales-call classifier (saved for scoring) and return its fitted probabilities."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     model = _fitted_model(spark, raw_dir, wh)
     fitted = meetings.sales_probability(model, wh.meeting_training_rows)
     return fitted.select("meeting_id", F.col("label").cast("int").alias("label"), "label_source", "probability")
@@ -504,20 +509,20 @@ def meeting_classifier_train(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def meeting_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Model probabilities and reason codes for meetings without a weak or manual label."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return meetings.meeting_scores(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
 
 
 def meeting_review_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Unsure model scores queued for manual review with an impact bucket."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     scores = meetings.meeting_scores(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
     return meetings.meeting_review_queue(scores, wh.meeting_links, wh.payments_fact, wh.opportunities)
 
 
 def meeting_label_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Final sales-call label per meeting from anchors, progression, reviews and the model."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return meetings.meeting_label_resolution(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
 
 
@@ -552,14 +557,14 @@ def offer_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def deal_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Closing sales call per contact and offer, and the payments it earns within 180 days."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return attribution.deal_attribution(wh.sales_calls, wh.payments_fact)
 
 
 # --------------------------------------------------------------------------- marts
 def first_last_touch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each contact's first and last cleaned marketing touch with a confidence level."""
-    return _wh(spark, raw_dir).first_last_touch
+    return _wide(spark, raw_dir).first_last_touch
 
 
 def lead_magnet_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -579,7 +584,7 @@ def lead_magnet_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def buyer_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per paying contact: first purchase, totals, lead magnets and earlier bookings."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return marts.buyer_detail(wh.revenue_detail, wh.payments_fact, wh.opportunities, wh.funnel_taxonomy, wh.matched_bookings)
 
 
@@ -620,13 +625,13 @@ def lead_journey(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def master_lead(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Wide lead record plus an orphan-revenue row so totals reconcile with the payments fact."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return wide.master_lead(wh.golden_contact, wh.first_last_touch, wh.payments, wh.stage_form_submissions, wh.calls, wh.contact_closer)
 
 
 def revenue_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per buyer: plan status, top product, pre-purchase path and credited rep."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return wide.revenue_funnel(
         wh.payments, wh.checkout_transactions, wh.card_subscriptions, wh.card_payments, wh.touches, wh.matched_bookings,
         wh.opportunities, wh.stage_form_submissions,
@@ -647,13 +652,13 @@ def appointment_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def unbooked_lead_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Booking rates at 7, 14 days and ever for leads not booked at form time."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return wide.unbooked_lead_quality(wh.stage_form_submissions, wh.matched_bookings, wh.touches)
 
 
 def rep_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly setter and closer metrics per rep with the role inferred per week."""
-    wh = _wh(spark, raw_dir)
+    wh = _wide(spark, raw_dir)
     return wide.rep_scorecard(wh.speed_to_lead, wh.setter_attribution, wh.meetings, wh.meeting_rule_labels, wh.opportunities)
 
 

@@ -168,9 +168,11 @@ def training_rows(features: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def train_meeting_classifier(training: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Logistic regression on the meeting features with balanced class weights, all rows."""
-    # The fit scans its input once per iteration; keep the (small, per-meeting) rows for it.
-    training = training.persist()
+    """Logistic regression on the meeting features with balanced class weights, all rows.
+
+    The fit scans ``training`` once per iteration, so pass rows with a short
+    lineage (the warehouse hands in materialized features).
+    """
     counts = {r["label"]: r["n"] for r in training.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
     weights = {k: total / (2.0 * v) for k, v in counts.items() if v}
@@ -181,7 +183,6 @@ def train_meeting_classifier(training: DataFrame, reg_param: float = 0.01) -> Pi
     assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="class_weight", maxIter=100, regParam=reg_param, standardization=True)
     model = Pipeline(stages=[assembler, lr]).fit(data)
-    training.unpersist()
     return model
 
 

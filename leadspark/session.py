@@ -7,7 +7,9 @@ run time.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every leadspark session needs, whatever the cluster size.
 SESSION_DEFAULTS = {
@@ -57,14 +59,30 @@ def table_root(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` when the session names one.
 
-    Streaming queries keep their progress under it. It must be configured on the
-    cluster; a local fallback would lose progress when an executor host dies.
+    When the session names none (a local run), a ``_checkpoints`` folder under the
+    table root is registered instead, so ``DataFrame.checkpoint`` always writes to
+    the same storage as the published tables rather than to a machine-local folder.
     """
-    value = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        value = f"{table_root(spark)}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used for tables that several later steps scan (shared staging tables, the rows
+    of an iterative model fit). The copy is computed in one pass, cuts the lineage
+    (a lost executor re-reads the files instead of recomputing the plan), and unlike
+    an RDD checkpoint still gives later readers column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

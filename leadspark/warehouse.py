@@ -1,9 +1,17 @@
 """The warehouse: every table of the funnel built lazily from one folder of landed tables.
 
 ``Warehouse(spark, raw_dir)`` reads the landed tables with their declared schemas
-and exposes each derived table as an attribute. Attributes are lazy DataFrames;
-building one triggers no Spark job, and tables shared by several outputs are
-defined once so Catalyst sees one plan per output.
+and exposes each derived table as an attribute. Attributes are DataFrames defined
+once per warehouse, so Catalyst sees one plan per output.
+
+Shared staging tables (contacts, opportunities, calls, messages, invitees,
+meetings, identity matches, payments, speed to lead) feed many branches of one
+output: a wide mart joins contacts to several bridges that were themselves built
+from contacts. Left lazy, each branch would parse and deduplicate the landed JSON
+again, shuffling the largest landed table once per branch. With ``reuse`` on, such
+a table is written once to the shared checkpoint folder the first time it is used,
+and every branch scans that typed copy instead. Narrow outputs leave it off: for
+them the extra write costs more than the repeated parse.
 """
 
 from __future__ import annotations
@@ -14,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.plans import marts, wide, attribution, bookings, crm, identity, meetings, meetings_stage, payments, reports, revenue, speed, surveys
+from leadspark.session import materialize
 from leadspark.sources import raw as R
 from leadspark.sources.current import current_versions
 
@@ -21,11 +30,23 @@ from leadspark.sources.current import current_versions
 class Warehouse:
     """Lazy tables over the landed tables in ``raw_dir``."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, as_of=None, tables: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        as_of=None,
+        tables: dict[str, DataFrame] | None = None,
+        reuse: bool = False,
+    ):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         self._as_of = as_of
         self._tables = dict(tables or {})
+        self.reuse = reuse
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A table several branches read: written once when ``reuse`` is on, else left lazy."""
+        return materialize(df) if self.reuse else df
 
     # ----------------------------------------------------------------- landed tables
     def raw(self, name: str) -> DataFrame:
@@ -127,7 +148,7 @@ class Warehouse:
     # --------------------------------------------------------------------- CRM staging
     @cached_property
     def contacts(self) -> DataFrame:
-        return crm.stage_contacts(self.crm_current, self.crm_raw)
+        return self._shared(crm.stage_contacts(self.crm_current, self.crm_raw))
 
     @cached_property
     def stage_contacts(self) -> DataFrame:
@@ -139,7 +160,7 @@ class Warehouse:
 
     @cached_property
     def opportunities(self) -> DataFrame:
-        return crm.stage_opportunities(self.crm_current, self.funnel_stages)
+        return self._shared(crm.stage_opportunities(self.crm_current, self.funnel_stages))
 
     @cached_property
     def conversations(self) -> DataFrame:
@@ -147,11 +168,11 @@ class Warehouse:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return crm.stage_messages(self.crm_current, self.conversations)
+        return self._shared(crm.stage_messages(self.crm_current, self.conversations))
 
     @cached_property
     def all_calls(self) -> DataFrame:
-        return crm.parse_calls(self.crm_current)
+        return self._shared(crm.parse_calls(self.crm_current))
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -159,7 +180,7 @@ class Warehouse:
 
     @cached_property
     def form_submissions(self) -> DataFrame:
-        return crm.stage_form_submissions(self.crm_current)
+        return self._shared(crm.stage_form_submissions(self.crm_current))
 
     @cached_property
     def stage_form_submissions(self) -> DataFrame:
@@ -189,7 +210,7 @@ class Warehouse:
     @cached_property
     def invitees(self) -> DataFrame:
         """Every current invitee with its event and event type."""
-        return bookings.invitees_with_events(self.booking_current)
+        return self._shared(bookings.invitees_with_events(self.booking_current))
 
     @cached_property
     def event_types(self) -> DataFrame:
@@ -242,11 +263,11 @@ class Warehouse:
     @cached_property
     def meetings(self) -> DataFrame:
         """One row per current meeting with its participant array."""
-        return meetings_stage.parse_meetings(self.meeting_current)
+        return self._shared(meetings_stage.parse_meetings(self.meeting_current))
 
     @cached_property
     def stage_meetings(self) -> DataFrame:
-        return meetings_stage.stage_meetings(self.meeting_current)
+        return self._shared(meetings_stage.stage_meetings(self.meeting_current))
 
     @cached_property
     def meeting_rule_labels(self) -> DataFrame:
@@ -255,7 +276,9 @@ class Warehouse:
     # ------------------------------------------------------------------------ identity
     @cached_property
     def invitee_contact_match(self) -> DataFrame:
-        return identity.invitee_contact_match(self.invitees, self.contacts)
+        return self._shared(
+            identity.invitee_contact_match(self.invitees, self.contacts)
+        )
 
     @cached_property
     def survey_contact_match(self) -> DataFrame:
@@ -263,13 +286,15 @@ class Warehouse:
 
     @cached_property
     def payment_contact_bridge(self) -> DataFrame:
-        return identity.payment_contact_bridge(
+        return self._shared(identity.payment_contact_bridge(
             self.card_payments, self.checkout_transactions, self.contacts, self.conversations
-        )
+        ))
 
     @cached_property
     def meeting_participant_match(self) -> DataFrame:
-        return identity.meeting_participant_match(self.stage_meetings, self.contacts)
+        return self._shared(
+            identity.meeting_participant_match(self.stage_meetings, self.contacts)
+        )
 
     @cached_property
     def meeting_contacts(self) -> DataFrame:
@@ -290,7 +315,9 @@ class Warehouse:
 
     @cached_property
     def speed_full(self) -> DataFrame:
-        return speed.speed_to_lead(self.lead_triggers, self.touches)
+        return self._shared(
+            speed.speed_to_lead(self.lead_triggers, self.touches)
+        )
 
     @cached_property
     def speed_to_lead(self) -> DataFrame:
@@ -308,9 +335,9 @@ class Warehouse:
     @cached_property
     def payments(self) -> DataFrame:
         """Payments fact with payer email and phone kept for repair queues."""
-        return revenue.payments_with_identity(
+        return self._shared(revenue.payments_with_identity(
             self.card_payments, self.checkout_transactions, self.payment_contact_bridge
-        )
+        ))
 
     @cached_property
     def payments_fact(self) -> DataFrame:
@@ -341,6 +368,11 @@ class Warehouse:
 
     @cached_property
     def meeting_features(self) -> DataFrame:
+        """Feature rows per meeting, written once: the model fit scans them per iteration, scoring once more."""
+        return materialize(self.meeting_feature_plan)
+
+    @cached_property
+    def meeting_feature_plan(self) -> DataFrame:
         return meetings.meeting_features(
             self.meetings, self.meeting_rule_labels, self.meeting_links, self.opportunities, self.meeting_booking_anchor,
             self.stage_meetings, self.invitees, self.invitee_contact_match,
