@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from leadspark.plans import marts, wide, attribution, history, meetings, quality, reports, revenue, speed
+from leadspark.plans import dashboards, marts, wide, attribution, history, meetings, quality, reports, revenue, speed
 from leadspark.sources import raw as R
 from leadspark.sources.current import VersionedTable, append_version_log, read_if_exists, upsert_current, warehouse_dir
 from leadspark.warehouse import Warehouse
@@ -664,5 +664,85 @@ def rep_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def follow_up_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per trigger: first attempt, first connection, first human response and automated touch."""
+    return _wh(spark, raw_dir).follow_up
+
+
+# ------------------------------------------------------------------ dashboard cuts
+def speed_overall(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row: booking response times and SLA shares over all bookings, and trigger touch rates."""
+    return dashboards.speed_overall(_wh(spark, raw_dir).speed_to_lead)
+
+
+def speed_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Speed-to-lead rates and median by trigger type, and by lead source (top 12 with 5 or more triggers)."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.speed_breakdown(wh.speed_to_lead, wh.contacts)
+
+
+def response_cdf(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cumulative share of triggers touched within 1, 5, 15, 60, 240 and 1440 minutes."""
+    return dashboards.response_cdf(_wh(spark, raw_dir).speed_to_lead)
+
+
+def business_hours_sla(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Worked, reached and 45-minute rates of triggers inside and outside business hours."""
+    return dashboards.business_hours_sla(_wh(spark, raw_dir).follow_up)
+
+
+def unworked_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Triggers with no attempt by age: under 1 h, 1 to 24 h, over 24 h."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.unworked_aging(wh.follow_up, wh.as_of)
+
+
+def attribution_confidence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of reached triggers whose first connection is credited to a known CRM user."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.attribution_confidence(wh.follow_up, wh.users)
+
+
+def revenue_by_stage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Paid revenue and payers per month by the payer's latest opportunity pipeline, stage and status."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.revenue_by_stage(wh.payments, wh.opportunities)
+
+
+def applications_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Form submissions, contacts and linked opportunities per month, form, source and campaign."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.applications_monthly(wh.form_submissions, wh.opportunities)
+
+
+def identity_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment lines and net amount per day, platform and match status, with the share of the day."""
+    return dashboards.identity_quality(_wh(spark, raw_dir).payments)
+
+
+def invitee_match_diagnostics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Why booking invitees did or did not match a contact, with shares."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.invitee_match_diagnostics(wh.invitee_contact_match, wh.invitees)
+
+
+def refunds_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Checkout refunds with the contact of their parent transaction."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.refunds_fact(wh.checkout_refunds, wh.payment_contact_bridge)
+
+
+def rep_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Tasks and notes in one feed with a completion flag and the resolved rep name."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.rep_activity(wh.tasks, wh.notes, wh.rep_directory)
+
+
+def customer_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """New and transacting checkout customers, net revenue and refunds per month."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.customer_monthly(wh.checkout_transactions, wh.checkout_refunds)
+
+
+def call_to_booking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Called contacts per setter and week who booked, and who booked within 14 days of the first call."""
     wh = _wh(spark, raw_dir)
-    return wide.follow_up_quality(wh.lead_triggers, wh.touches)
+    return dashboards.call_to_booking(wh.calls, wh.matched_bookings)

@@ -323,6 +323,11 @@ class Warehouse:
     def speed_to_lead(self) -> DataFrame:
         return self.speed_full.select(*speed.SPEED_COLUMNS)
 
+    @cached_property
+    def follow_up(self) -> DataFrame:
+        """Per trigger: first attempt, first connection, first human response and first automated touch."""
+        return wide.follow_up_quality(self.lead_triggers, self.touches)
+
     @cached_property
     def setter_attribution(self) -> DataFrame:
         return speed.setter_attribution(self.speed_full, self.all_calls, self.meeting_contacts)
