@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from leadspark.plans import dashboards, marts, wide, attribution, history, meetings, quality, reports, revenue, speed
+from leadspark.plans import dashboards, scorecards, marts, wide, attribution, history, meetings, quality, reports, revenue, speed
 from leadspark.sources import raw as R
 from leadspark.sources.current import VersionedTable, append_version_log, read_if_exists, upsert_current, warehouse_dir
 from leadspark.warehouse import Warehouse
@@ -746,3 +746,56 @@ def call_to_booking(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Called contacts per setter and week who booked, and who booked within 14 days of the first call."""
     wh = _wh(spark, raw_dir)
     return dashboards.call_to_booking(wh.calls, wh.matched_bookings)
+
+
+# ------------------------------------------------------------ scorecards and summaries
+def closer_close_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Wins over sales calls per closer and week, plus wins with no recorded call."""
+    wh = _wh(spark, raw_dir)
+    return scorecards.closer_close_rate(wh.sales_calls, wh.opportunities)
+
+
+def closer_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Close and total revenue, clients and mean close payment per month, closer and offer."""
+    return scorecards.closer_revenue(deal_attribution(spark, raw_dir))
+
+
+def buyer_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row: buyers, repeat rate, revenue per buyer, magnet, booking and attribution coverage."""
+    return scorecards.buyer_summary(buyer_detail(spark, raw_dir))
+
+
+def revenue_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row: gross, net, refunds, unreleased payouts, plan share and unassigned share of buyers."""
+    wh = _wh(spark, raw_dir)
+    return scorecards.revenue_summary(wh.payments, wh.checkout_transactions, wh.checkout_refunds, revenue_funnel(spark, raw_dir))
+
+
+def work_by_rep(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top 20 reps by first attempts, with first connections, shares and mean minutes."""
+    wh = _wh(spark, raw_dir)
+    return scorecards.work_by_rep(wh.follow_up, wh.rep_directory)
+
+
+def weekly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Six headline speed metrics over the last 12 completed weeks, with week-over-week change."""
+    wh = _wh(spark, raw_dir)
+    return scorecards.weekly_trend(wh.speed_to_lead, wh.as_of)
+
+
+def calendar_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Calendar dimension spanning the landed CRM partition dates."""
+    wh = _wh(spark, raw_dir)
+    return scorecards.calendar_days(wh.crm_raw.select(F.col("partition_date").cast("date").alias("day")))
+
+
+def rep_identity_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per day and trigger type (and all): touched triggers credited to a resolved rep."""
+    wh = _wh(spark, raw_dir)
+    return scorecards.rep_identity_coverage(wh.speed_to_lead, wh.setter_attribution)
+
+
+def meeting_match_diagnostics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Why meeting participants did or did not match a contact, with shares."""
+    wh = _wh(spark, raw_dir)
+    return scorecards.meeting_match_diagnostics(wh.meeting_participant_match, wh.meetings)
