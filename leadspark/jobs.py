@@ -799,3 +799,17 @@ def meeting_match_diagnostics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Why meeting participants did or did not match a contact, with shares."""
     wh = _wh(spark, raw_dir)
     return scorecards.meeting_match_diagnostics(wh.meeting_participant_match, wh.meetings)
+
+
+def meeting_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Meetings per week, final label and linked stage and status: label sources, action items, progression, win rate."""
+    wh = _wide(spark, raw_dir)
+    res = meetings.meeting_label_resolution(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
+    return scorecards.meeting_outcomes(res, wh.meeting_features, wh.meeting_links, wh.opportunities)
+
+
+def closer_effectiveness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per week and closer over sales meetings: questions and actions per call, linked share and win rates."""
+    wh = _wide(spark, raw_dir)
+    res = meetings.meeting_label_resolution(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
+    return scorecards.closer_effectiveness(res, wh.meeting_features, wh.meeting_links, wh.opportunities)

@@ -203,3 +203,56 @@ def meeting_match_diagnostics(matches: DataFrame, recorders: DataFrame) -> DataF
         .otherwise("not_in_crm")
     )
     return share_of_total(j.withColumn("reason", reason), ["reason"], name="participants")
+
+
+def _meeting_outcome_rows(resolution: DataFrame, features: DataFrame, links: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """One row per meeting: final label, counts from the recording, and the latest opportunity of its best-matched contact."""
+    best = links.groupBy("meeting_id").agg(
+        F.max_by(F.struct(*CONTACT), F.struct("match_score", "contact_id", "location_id")).alias("c")
+    ).select("meeting_id", F.col("c.location_id").alias("location_id"), F.col("c.contact_id").alias("contact_id"))
+    o = opportunities.where(F.col("contact_id").isNotNull()).groupBy(*CONTACT).agg(
+        F.max_by(F.struct("stage_name", "status"), F.struct("updated_at", "created_at", "opportunity_id")).alias("o")
+    ).select(*CONTACT, F.col("o.stage_name").alias("stage_name"), F.col("o.status").alias("status"))
+    f = features.select(
+        "meeting_id", "started_at", F.lower("recorder_email").alias("closer_email"), "action_item_count", "question_count",
+        "stage_moved_48h",
+    )
+    return (
+        resolution.select("meeting_id", "final_label", "decided_by")
+        .join(f, "meeting_id")
+        .join(best, "meeting_id", "left")
+        .join(o, CONTACT, "left")
+        .withColumn("week", week_start("started_at"))
+    )
+
+
+def meeting_outcomes(resolution: DataFrame, features: DataFrame, links: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per week, final label and the linked contact's latest stage and status: meetings by how the label was decided,
+    mean action items, progression within 48 hours and win rate."""
+    r = _meeting_outcome_rows(resolution, features, links, opportunities)
+    n = F.count(F.lit(1))
+    by = [F.count_if(F.col("decided_by") == d).alias(f"decided_by_{d}") for d in ("booking_anchor", "contact_anchor", "progression", "internal", "manual", "model", "review")]
+    return r.groupBy(
+        "week", "final_label", F.coalesce("stage_name", F.lit("no_opportunity")).alias("stage_name"),
+        F.coalesce("status", F.lit("no_opportunity")).alias("status"),
+    ).agg(
+        n.alias("meetings"), *by,
+        F.avg("action_item_count").alias("mean_action_items"),
+        _rate(F.count_if(F.col("stage_moved_48h") == 1), n).alias("progression_rate"),
+        _rate(F.count_if(F.col("status") == "won"), n).alias("win_rate"),
+    )
+
+
+def closer_effectiveness(resolution: DataFrame, features: DataFrame, links: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per week and closer, over meetings labelled sales: questions and action items per call, linked share and win rates."""
+    r = _meeting_outcome_rows(resolution, features, links, opportunities).where(F.col("final_label") == "sales")
+    n = F.count(F.lit(1))
+    linked = F.col("contact_id").isNotNull()
+    return r.groupBy("week", F.coalesce("closer_email", F.lit("unknown")).alias("closer_email")).agg(
+        n.alias("sales_calls"),
+        F.try_divide(F.sum("question_count").cast("double"), n.cast("double")).alias("questions_per_call"),
+        F.try_divide(F.sum("action_item_count").cast("double"), n.cast("double")).alias("actions_per_call"),
+        _rate(F.count_if(linked), n).alias("linked_share"),
+        _rate(F.count_if(F.col("status") == "won"), F.count_if(linked)).alias("linked_win_rate"),
+        _rate(F.count_if(F.col("stage_moved_48h") == 1), n).alias("progression_rate"),
+    )

@@ -94,3 +94,47 @@ def test_weekly_trend_leaves_out_current_week(spark):
     assert [r["triggers"] for r in out] == [counts[r["week"]] for r in out]
     assert out[0]["triggers_change"] is None
     assert all(out[i]["triggers_change"] == out[i]["triggers"] - out[i - 1]["triggers"] for i in range(1, len(out)))
+
+
+def test_meeting_outcomes_and_closer_effectiveness(spark):
+    res = spark.createDataFrame(
+        [("m1", "sales", "booking_anchor"), ("m2", "sales", "model"), ("m3", "not_sales", "internal"), ("m4", "sales", "review")],
+        "meeting_id string, final_label string, decided_by string",
+    )
+    feats = spark.createDataFrame(
+        [
+            ("m1", T0, "A@x.com", 4, 10, 1),
+            ("m2", T0 + dt.timedelta(days=1), "a@x.com", 2, 0, 0),
+            ("m3", T0, "b@x.com", 0, 1, 0),
+            ("m4", T0 + dt.timedelta(days=8), None, 1, 3, 0),
+        ],
+        "meeting_id string, started_at timestamp, recorder_email string, action_item_count int, question_count int, stage_moved_48h int",
+    )
+    # m1 matches two contacts: the higher score (c1) is used
+    links = spark.createDataFrame(
+        [("m1", "loc", "c1", 1.0), ("m1", "loc", "c2", 0.6), ("m2", "loc", "c2", 0.9)],
+        "meeting_id string, location_id string, contact_id string, match_score double",
+    ).withColumn("match_score", F.col("match_score").cast("decimal(3,2)"))
+    opps = spark.createDataFrame(
+        [
+            ("loc", "o1", "c1", "Closed", "won", T0, T0),
+            ("loc", "o2", "c2", "Call", "open", T0, T0),
+            ("loc", "o3", "c2", "Lost", "lost", T0 - dt.timedelta(days=3), T0 - dt.timedelta(days=3)),
+        ],
+        "location_id string, opportunity_id string, contact_id string, stage_name string, status string, updated_at timestamp, created_at timestamp",
+    )
+    eff = {(str(r["week"]), r["closer_email"]): r for r in S.closer_effectiveness(res, feats, links, opps).collect()}
+    a = eff[("2025-03-03", "a@x.com")]
+    assert (a["sales_calls"], a["questions_per_call"], a["actions_per_call"], a["linked_share"], a["linked_win_rate"], a["progression_rate"]) == (
+        2, 5.0, 3.0, 1.0, 0.5, 0.5
+    )
+    u = eff[("2025-03-10", "unknown")]
+    assert (u["sales_calls"], u["linked_share"], u["linked_win_rate"]) == (1, 0.0, None)
+    assert len(eff) == 2
+
+    out = {(r["final_label"], r["stage_name"], r["status"]): r for r in S.meeting_outcomes(res, feats, links, opps).collect()}
+    assert out[("sales", "Closed", "won")]["decided_by_booking_anchor"] == 1
+    assert out[("sales", "Closed", "won")]["win_rate"] == 1.0
+    assert out[("sales", "Call", "open")]["decided_by_model"] == 1
+    assert out[("not_sales", "no_opportunity", "no_opportunity")]["meetings"] == 1
+    assert sum(r["meetings"] for r in out.values()) == 4
