@@ -813,3 +813,13 @@ def closer_effectiveness(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wide(spark, raw_dir)
     res = meetings.meeting_label_resolution(wh.meeting_features, wh.meeting_reviews, _fitted_model(spark, raw_dir, wh))
     return scorecards.closer_effectiveness(res, wh.meeting_features, wh.meeting_links, wh.opportunities)
+
+
+def healthcheck(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warehouse health: landed tables at most 6 hours old, no ingestion parity failure, key marts non-empty."""
+    wh = _wh(spark, raw_dir)
+    marts = {
+        "speed_to_lead": wh.speed_to_lead, "payments_fact": wh.payments_fact, "stage_contacts": wh.stage_contacts,
+        "stage_opportunities": wh.opportunities,
+    }
+    return quality.healthcheck(quality.source_freshness(_landing(wh), wh.as_of), ingestion_parity(spark, raw_dir), marts)

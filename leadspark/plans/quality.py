@@ -233,3 +233,31 @@ def release_gate(
     return rows.withColumn("blocking", (F.col("severity") == "hard") & (F.col("status") == "FAIL")).withColumn(
         "evaluated_at", as_of
     )
+
+
+def healthcheck(freshness: DataFrame, parity: DataFrame, marts: dict[str, DataFrame], max_age_hours: int = 6) -> DataFrame:
+    """One result row per check: each landed table at most ``max_age_hours`` old, no parity failure, key marts non-empty.
+
+    ``marts`` maps a mart name to its DataFrame; only whether it has a row is
+    read (``limit(1)``), never its size.
+    """
+    fresh = freshness.select(
+        F.concat(F.lit("fresh:"), F.col("table_name")).alias("check"),
+        F.coalesce(F.col("age_minutes") <= max_age_hours * 60, F.lit(False)).alias("ok"),
+        F.concat(F.lit("age_minutes="), F.coalesce(F.col("age_minutes").cast("string"), F.lit("none"))).alias("detail"),
+    )
+    par = parity.agg(
+        F.count_if(F.col("status") == "FAIL").alias("_fails"),
+        F.concat_ws(",", F.sort_array(F.collect_set(F.when(F.col("status") == "FAIL", F.col("entity"))))).alias("_which"),
+    ).select(
+        F.lit("parity:no_failures").alias("check"), (F.col("_fails") == 0).alias("ok"),
+        F.concat(F.lit("failing="), F.col("_which")).alias("detail"),
+    )
+    checks = fresh.unionByName(par)
+    for name, df in marts.items():
+        present = df.limit(1).agg(F.count(F.lit(1)).alias("_n")).select(
+            F.lit(f"non_empty:{name}").alias("check"), (F.col("_n") > 0).alias("ok"),
+            F.when(F.col("_n") > 0, F.lit("rows")).otherwise(F.lit("empty")).alias("detail"),
+        )
+        checks = checks.unionByName(present)
+    return checks.select("check", "ok", F.when(F.col("ok"), "PASS").otherwise("FAIL").alias("status"), "detail")
