@@ -823,3 +823,30 @@ def healthcheck(spark: SparkSession, raw_dir: str) -> DataFrame:
         "stage_opportunities": wh.opportunities,
     }
     return quality.healthcheck(quality.source_freshness(_landing(wh), wh.as_of), ingestion_parity(spark, raw_dir), marts)
+
+
+def revenue_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Buyers and revenue by plan, top product, path, credited rep and credit source (top 12 each)."""
+    return scorecards.revenue_breakdown(revenue_funnel(spark, raw_dir))
+
+
+def buyer_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Buyers and revenue by attribution flag, first magnet and latest magnet before purchase (top 12 each)."""
+    return scorecards.buyer_breakdown(buyer_detail(spark, raw_dir))
+
+
+def magnet_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lead-magnet windows, touches, bookings and window revenue by offer type and category (top 12 each)."""
+    return scorecards.magnet_activity(lead_magnet_detail(spark, raw_dir))
+
+
+def close_rate_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of triggered contacts who won, by response bucket, lead source and setter."""
+    wh = _wide(spark, raw_dir)
+    return dashboards.close_rate_breakdown(wh.speed_to_lead, wh.contacts, wh.setter_attribution, wh.opportunities)
+
+
+def top_sources_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily bookings over 90 days for the 10 busiest lead sources, the rest as other."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.top_sources_daily(wh.speed_to_lead, wh.contacts, wh.as_of)

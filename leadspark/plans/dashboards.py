@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadspark.functions.times import month_start, week_start
 from leadspark.operators.asof import asof_join
-from leadspark.operators.shares import share_of_total
+from leadspark.operators.shares import breakdown, share_of_total
 
 CONTACT = ["location_id", "contact_id"]
 # First attempt within this many seconds meets the SLA (45 minutes).
@@ -334,3 +334,55 @@ def call_to_booking(calls: DataFrame, bookings: DataFrame, days: int = 14) -> Da
         F.count_if(soon).alias(f"booked_within_{int(days)}d"),
         _rate(F.count_if(soon), n).alias(f"booked_within_{int(days)}d_rate"),
     )
+
+
+def response_bucket(seconds: Column) -> Column:
+    """Response-time bucket with exclusive upper bounds: under 1, 5, 15 and 60 minutes, under 24 hours, slower, no touch."""
+    return (
+        F.when(seconds.isNull(), "no_touch").when(seconds < 60, "under_1m").when(seconds < 300, "1m_to_5m")
+        .when(seconds < 900, "5m_to_15m").when(seconds < 3600, "15m_to_60m").when(seconds < 86400, "1h_to_24h")
+        .otherwise("24h_plus")
+    )
+
+
+def close_rate_breakdown(speed: DataFrame, contacts: DataFrame, setters: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Share of triggered contacts that ever won an opportunity, cut by response bucket, lead source and setter, in one pass."""
+    won = opportunities.where((F.col("status") == "won") & F.col("contact_id").isNotNull()).select(*CONTACT).distinct()
+    j = (
+        speed.join(contacts.select(*CONTACT, "lead_source"), CONTACT, "left")
+        .join(setters.select("trigger_type", "trigger_id", "setter_key"), ["trigger_type", "trigger_id"], "left")
+        .join(won.withColumn("_won", F.lit(True)), CONTACT, "left")
+    )
+    contact = F.when(F.col("contact_id").isNotNull(), F.struct(*CONTACT))
+    won_contact = F.when(F.col("_won"), contact)
+    cuts = {
+        "response_bucket": response_bucket(F.col("seconds_to_touch")),
+        "source": F.nullif(F.trim(F.col("lead_source")), F.lit("")),
+        "setter": F.col("setter_key"),
+    }
+    measures = [
+        F.count(F.lit(1)).alias("triggers"),
+        F.count_distinct(contact).alias("contacts"),
+        F.count_distinct(won_contact).alias("won_contacts"),
+    ]
+    out = breakdown(j, cuts, measures, [])
+    return out.withColumn("close_rate", _rate(F.col("won_contacts"), F.col("contacts")))
+
+
+def top_sources_daily(speed: DataFrame, contacts: DataFrame, as_of: Column, k: int = 10, days: int = 90) -> DataFrame:
+    """Daily booking triggers over the last ``days`` days for the ``k`` sources with most bookings; the rest fold into ``other``.
+
+    The top list is at most ``k`` rows, so it is broadcast to label the daily counts.
+    """
+    lo = F.date_sub(as_of.cast("date"), days - 1)
+    src = F.coalesce(F.nullif(F.trim(F.col("lead_source")), F.lit("")), F.lit("Unknown"))
+    b = (
+        speed.where((F.col("trigger_type") == "booking") & (F.col("trigger_at") <= as_of) & (F.col("trigger_at").cast("date") >= lo))
+        .join(contacts.select(*CONTACT, "lead_source"), CONTACT, "left")
+        .select(F.col("trigger_at").cast("date").alias("day"), src.alias("source"))
+    )
+    daily = b.groupBy("day", "source").agg(F.count(F.lit(1)).alias("bookings"))
+    top = daily.groupBy("source").agg(F.sum("bookings").alias("_total")).orderBy(F.col("_total").desc(), "source").limit(k)
+    labelled = daily.join(F.broadcast(top.select("source", F.lit(True).alias("_top"))), "source", "left")
+    name = F.when(F.col("_top"), F.col("source")).otherwise(F.lit("other"))
+    return labelled.groupBy("day", name.alias("source")).agg(F.sum("bookings").alias("bookings"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadspark.functions.times import month_start, week_start
 from leadspark.operators.asof import asof_join
-from leadspark.operators.shares import share_of_total
+from leadspark.operators.shares import breakdown, share_of_total
 
 CONTACT = ["location_id", "contact_id"]
 SLA_SECONDS = 45 * 60
@@ -256,3 +256,37 @@ def closer_effectiveness(resolution: DataFrame, features: DataFrame, links: Data
         _rate(F.count_if(F.col("status") == "won"), F.count_if(linked)).alias("linked_win_rate"),
         _rate(F.count_if(F.col("stage_moved_48h") == 1), n).alias("progression_rate"),
     )
+
+
+def revenue_breakdown(funnel: DataFrame, k: int = 12) -> DataFrame:
+    """Buyers, payments and net revenue cut by plan status, top product, pre-purchase path, credited rep and credit source; top ``k`` per cut by revenue."""
+    cuts = {
+        "plan_status": F.col("plan_status"), "top_product": F.col("top_product"), "pre_purchase_path": F.col("pre_purchase_path"),
+        "credited_rep": F.col("credited_rep"), "credit_source": F.col("credit_source"),
+    }
+    measures = [F.count(F.lit(1)).alias("buyers"), F.sum("payments").alias("payments"), F.sum("net_revenue").alias("net_revenue")]
+    return breakdown(funnel, cuts, measures, [F.col("net_revenue").desc_nulls_last(), F.col("buyers").desc()], k)
+
+
+def buyer_breakdown(buyers: DataFrame, k: int = 12) -> DataFrame:
+    """Buyers and net revenue cut by attribution flag, first lead magnet and latest magnet before purchase; top ``k`` per cut by revenue."""
+    cuts = {
+        "attributed": F.col("is_attributed"), "first_magnet": F.col("first_magnet"),
+        "latest_magnet_before": F.col("latest_magnet_before"),
+    }
+    measures = [
+        F.count(F.lit(1)).alias("buyers"), F.sum("net_total").alias("net_revenue"),
+        F.try_divide(F.sum("net_total"), F.count(F.lit(1))).alias("revenue_per_buyer"),
+        _rate(F.count_if(F.col("bookings_before") > 0), F.count(F.lit(1))).alias("booking_coverage"),
+    ]
+    return breakdown(buyers, cuts, measures, [F.col("net_revenue").desc_nulls_last(), F.col("buyers").desc()], k)
+
+
+def magnet_activity(magnets: DataFrame, k: int = 12) -> DataFrame:
+    """Lead-magnet windows, touches, bookings and window revenue cut by offer type and by category; top ``k`` per cut by revenue."""
+    cuts = {"offer_type": F.col("lead_magnet_offer_type"), "category": F.col("lead_magnet_category")}
+    measures = [
+        F.count(F.lit(1)).alias("opportunities"), F.sum("touches").alias("touches"), F.sum("bookings").alias("bookings"),
+        F.sum("net_revenue").alias("net_revenue"),
+    ]
+    return breakdown(magnets, cuts, measures, [F.col("net_revenue").desc_nulls_last(), F.col("opportunities").desc()], k)

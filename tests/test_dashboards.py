@@ -162,3 +162,41 @@ def test_unworked_aging_buckets(spark):
     df = spark.createDataFrame(rows, "trigger_at timestamp, first_attempt_at timestamp")
     got = {r["age_bucket"]: (r["triggers"], r["youngest_hours"], r["oldest_hours"]) for r in D.unworked_aging(df, F.lit(as_of)).collect()}
     assert got == {"under_1h": (2, 0, 0), "1h_to_24h": (2, 20, 23), "over_24h": (1, 30, 30)}
+
+
+def test_breakdown_matches_separate_group_bys(spark):
+    from leadspark.operators.shares import breakdown
+
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["a", "b", "c", None]), rnd.choice([1, 2, None]), rnd.randint(0, 50)) for _ in range(200)]
+    df = spark.createDataFrame(rows, "x string, y int, v int")
+    out = breakdown(df, {"x": F.col("x"), "y": F.col("y")}, [F.count(F.lit(1)).alias("n"), F.sum("v").alias("v")], [F.col("v").desc()], k=2)
+    got = {(r["cut"], r["value"]): (r["n"], r["v"], r["rank"]) for r in out.collect()}
+    want = {}
+    for cut, idx in (("x", 0), ("y", 1)):
+        agg = defaultdict(lambda: [0, 0])
+        for r in rows:
+            key = "unknown" if r[idx] is None else str(r[idx])
+            agg[key][0] += 1
+            agg[key][1] += r[2]
+        ranked = sorted(agg.items(), key=lambda kv: (-kv[1][1], kv[0]))[:2]
+        for rank, (key, (n, v)) in enumerate(ranked, 1):
+            want[(cut, key)] = (n, v, rank)
+    assert got == want
+
+
+def test_top_sources_daily_folds_the_rest(spark):
+    rows, contacts = [], []
+    for i, (src, n) in enumerate([("ads", 5), ("seo", 3), ("ref", 2), (None, 1), ("  ", 1)]):
+        contacts.append(("loc", f"c{i}", src))
+        for j in range(n):
+            rows.append(("booking", f"t{i}-{j}", "loc", f"c{i}", T0 + dt.timedelta(days=j % 2), 10))
+    rows.append(("booking", "old", "loc", "c0", T0 - dt.timedelta(days=200), 10))  # outside the 90 days
+    rows.append(("form_fill", "f1", "loc", "c0", T0, 10))  # not a booking
+    df = spark.createDataFrame(rows, SPEED_SCHEMA)
+    cdf = spark.createDataFrame(contacts, "location_id string, contact_id string, lead_source string")
+    out = D.top_sources_daily(df, cdf, F.lit(T0 + dt.timedelta(days=2)), k=2)
+    got = Counter()
+    for r in out.collect():
+        got[r["source"]] += r["bookings"]
+    assert dict(got) == {"ads": 5, "seo": 3, "other": 4}
