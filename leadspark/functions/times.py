@@ -59,3 +59,25 @@ def whole_hours(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(c: Column | str) -> Column:
     return F.unix_micros(col_(c))
+
+
+# Trailing ranges by local calendar day: N days means the day of ``as_of`` plus the N - 1 before it.
+TRAILING_DAYS = {"today": 1, "7d": 7, "30d": 30, "90d": 90, "180d": 180}
+
+
+def trailing_days(ts: Column | str, period: str, as_of: Column, zone: str = "America/New_York") -> Column:
+    """Predicate keeping rows whose ``ts`` falls in the trailing ``period`` of local calendar days ending at ``as_of``.
+
+    ``period`` is ``today``, ``7d``, ``30d``, ``90d``, ``180d`` or ``all``. The bounds are
+    computed once as UTC instants, so the comparison is on the bare column and reaches
+    the Parquet scan as a pushed filter.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    if period == "all":
+        return col.isNotNull()
+    if period not in TRAILING_DAYS:
+        raise ValueError(f"unknown period {period!r}")
+    local_day = F.to_date(F.from_utc_timestamp(as_of, zone))
+    start_local = F.date_sub(local_day, TRAILING_DAYS[period] - 1).cast("timestamp")
+    end_local = F.date_add(local_day, 1).cast("timestamp")
+    return (col >= F.to_utc_timestamp(start_local, zone)) & (col < F.to_utc_timestamp(end_local, zone))

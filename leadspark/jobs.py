@@ -850,3 +850,21 @@ def top_sources_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily bookings over 90 days for the 10 busiest lead sources, the rest as other."""
     wh = _wh(spark, raw_dir)
     return dashboards.top_sources_daily(wh.speed_to_lead, wh.contacts, wh.as_of)
+
+
+def recent_examples(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 12 newest untouched triggers with their age, and the 12 most recently reached."""
+    wh = _wide(spark, raw_dir)
+    return dashboards.recent_examples(wh.speed_to_lead, wh.as_of)
+
+
+def qualified_appointments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Attended appointments per month and UTM source and campaign, with attendees and tracked share."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.qualified_appointments(wh.invitee_attendance, wh.as_of)
+
+
+def pre_appointment_outreach(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per booking week and host: appointments reached before their start, and show rates reached or not."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.pre_appointment_outreach(wh.matched_bookings, wh.touches, wh.as_of)

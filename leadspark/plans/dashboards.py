@@ -386,3 +386,79 @@ def top_sources_daily(speed: DataFrame, contacts: DataFrame, as_of: Column, k: i
     labelled = daily.join(F.broadcast(top.select("source", F.lit(True).alias("_top"))), "source", "left")
     name = F.when(F.col("_top"), F.col("source")).otherwise(F.lit("other"))
     return labelled.groupBy("day", name.alias("source")).agg(F.sum("bookings").alias("bookings"))
+
+
+def recent_examples(speed: DataFrame, as_of: Column, k: int = 12) -> DataFrame:
+    """The ``k`` newest untouched triggers with their age in hours, and the ``k`` most recently reached triggers.
+
+    A top-k report: each list sorts only to its first ``k`` rows (ties by trigger id).
+    """
+    untouched = (
+        speed.where(F.col("touch_id").isNull() & (F.col("trigger_at") <= as_of))
+        .orderBy(F.col("trigger_at").desc(), "trigger_id")
+        .limit(k)
+        .select(
+            F.lit("untouched").alias("list"), "trigger_type", "trigger_id", *CONTACT, "trigger_at",
+            F.lit(None).cast("timestamp").alias("touch_at"), F.timestamp_diff("HOUR", F.col("trigger_at"), as_of).alias("age_hours"),
+        )
+    )
+    reached = (
+        speed.where(F.col("touch_id").isNotNull() & (F.col("touch_at") <= as_of))
+        .orderBy(F.col("touch_at").desc(), "trigger_id")
+        .limit(k)
+        .select(
+            F.lit("recently_reached").alias("list"), "trigger_type", "trigger_id", *CONTACT, "trigger_at", "touch_at",
+            F.timestamp_diff("HOUR", F.col("touch_at"), as_of).alias("age_hours"),
+        )
+    )
+    return untouched.unionByName(reached)
+
+
+def qualified_appointments(attendance: DataFrame, as_of: Column) -> DataFrame:
+    """Attended appointments per start month and UTM source and campaign: shows, distinct attendees and tracked share.
+
+    Spend and cost per appointment are not in the landed data and stay NULL.
+    """
+    a = attendance.where((F.col("bucket") == "showed") & (F.col("start_time") < as_of))
+    tracked = F.col("utm_source").isNotNull() | F.col("utm_campaign").isNotNull()
+    n = F.count(F.lit(1))
+    g = a.groupBy(
+        month_start("start_time").alias("month"),
+        F.coalesce("utm_source", F.lit("untracked")).alias("utm_source"),
+        F.coalesce("utm_campaign", F.lit("untracked")).alias("utm_campaign"),
+    ).agg(
+        n.alias("appointments"),
+        F.count_distinct(F.lower(F.col("invitee_email"))).alias("attendees"),
+        _rate(F.count_if(tracked), n).alias("tracked_share"),
+    )
+    return g.withColumn("spend", F.lit(None).cast("double")).withColumn("cost_per_appointment", F.lit(None).cast("double"))
+
+
+def pre_appointment_outreach(bookings: DataFrame, touches: DataFrame, as_of: Column) -> DataFrame:
+    """Per booking week and host: past appointments, those reached between booking and start, and show rates when reached and when not.
+
+    Reached means the contact's first outbound touch at or after the booking came
+    before the appointment start (an as-of join; any text counts).
+    """
+    b = bookings.where(
+        F.col("contact_id").isNotNull() & F.col("created_at").isNotNull() & F.col("start_time").isNotNull()
+        & (F.col("start_time") < as_of) & F.col("invitee_status").isNotNull()
+    ).select(*CONTACT, "invitee_id", "created_at", "start_time", "invitee_status", "rescheduled", "host_user_uri")
+    t = touches.select(*CONTACT, "touch_id", "touch_at")
+    j = asof_join(b, t, CONTACT, "created_at", "touch_at", ["touch_id"], "forward", [F.col("touch_id")], "ft_")
+    reached = F.coalesce(F.col("ft_ts") < F.col("start_time"), F.lit(False))
+    showed = (F.col("invitee_status") == "active") & ~F.coalesce(F.col("rescheduled"), F.lit(False))
+    held = F.col("invitee_status") != "canceled"
+    g = j.groupBy(week_start("created_at").alias("week"), F.coalesce("host_user_uri", F.lit("unknown")).alias("host")).agg(
+        F.count_if(held).alias("appointments"),
+        F.count_if(held & reached).alias("reached_before"),
+        F.count_if(held & reached & showed).alias("_sr"),
+        F.count_if(held & ~reached).alias("_nr"),
+        F.count_if(held & ~reached & showed).alias("_sn"),
+    )
+    return g.select(
+        "week", "host", "appointments", "reached_before",
+        _rate(F.col("reached_before"), F.col("appointments")).alias("reached_share"),
+        _rate(F.col("_sr"), F.col("reached_before")).alias("show_rate_reached"),
+        _rate(F.col("_sn"), F.col("_nr")).alias("show_rate_not_reached"),
+    )

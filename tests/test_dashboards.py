@@ -200,3 +200,47 @@ def test_top_sources_daily_folds_the_rest(spark):
     for r in out.collect():
         got[r["source"]] += r["bookings"]
     assert dict(got) == {"ads": 5, "seo": 3, "other": 4}
+
+
+def test_trailing_days_uses_local_calendar_days(spark):
+    from leadspark.functions.times import trailing_days
+
+    # as_of is 2025-03-10 03:00 UTC = 2025-03-09 23:00 New York (the DST switch day).
+    as_of = F.lit(dt.datetime(2025, 3, 10, 3, 0)).cast("timestamp")
+    stamps = [
+        dt.datetime(2025, 3, 9, 5, 0),  # 00:00 local on the 9th (EST): today
+        dt.datetime(2025, 3, 9, 4, 59),  # 23:59 local on the 8th: yesterday
+        dt.datetime(2025, 3, 10, 3, 59),  # 23:59 local on the 9th (EDT): today
+        dt.datetime(2025, 3, 10, 4, 0),  # 00:00 local on the 10th: tomorrow
+        dt.datetime(2025, 3, 3, 5, 0),  # 00:00 local on the 3rd: first day of 7d
+        dt.datetime(2025, 3, 3, 4, 59),  # before 7d
+        None,
+    ]
+    df = spark.createDataFrame([(t,) for t in stamps], "ts timestamp")
+    def pick(period):
+        return [r[0] for r in df.select(trailing_days("ts", period, as_of)).collect()]
+
+    assert pick("today") == [True, False, True, False, False, False, None]
+    assert pick("7d") == [True, True, True, False, True, False, None]
+    assert pick("all") == [True] * 6 + [False]
+
+
+def test_pre_appointment_outreach_reached_and_show_rates(spark):
+    as_of = T0 + dt.timedelta(days=10)
+    bookings = [
+        ("loc", "c1", "i1", T0, T0 + dt.timedelta(days=1), "active", False, "h1"),  # reached, showed
+        ("loc", "c2", "i2", T0, T0 + dt.timedelta(days=1), "active", False, "h1"),  # touch after start: not reached, showed
+        ("loc", "c3", "i3", T0, T0 + dt.timedelta(days=1), "active", True, "h1"),  # not reached, rescheduled
+        ("loc", "c4", "i4", T0, T0 + dt.timedelta(days=1), "canceled", False, "h1"),  # canceled: not held
+        ("loc", "c1", "i5", T0, T0 + dt.timedelta(days=20), "active", False, "h1"),  # in the future
+    ]
+    touches = [("loc", "c1", "x1", T0 + dt.timedelta(hours=2)), ("loc", "c2", "x2", T0 + dt.timedelta(days=2))]
+    bdf = spark.createDataFrame(
+        bookings,
+        "location_id string, contact_id string, invitee_id string, created_at timestamp, start_time timestamp, invitee_status string, rescheduled boolean, host_user_uri string",
+    )
+    tdf = spark.createDataFrame(touches, "location_id string, contact_id string, touch_id string, touch_at timestamp")
+    rows = D.pre_appointment_outreach(bdf, tdf, F.lit(as_of)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["appointments"], r["reached_before"], r["show_rate_reached"], r["show_rate_not_reached"]) == (3, 1, 1.0, 0.5)
