@@ -432,7 +432,9 @@ def contact_custom_fields(current: DataFrame) -> DataFrame:
     last = exploded.groupBy("location_id", "contact_id", F.col("f.id").alias("field_id")).agg(
         F.max_by(F.col("f.value"), F.col("pos")).alias("raw_value")
     )
-    typed = last.join(F.broadcast(defs), "field_id", "left")
+    # No broadcast hint: nothing bounds the definition table, so adaptive execution
+    # broadcasts it only when its measured size is under the session threshold.
+    typed = last.join(defs, "field_id", "left")
     dt = F.col("data_type")
     v = F.col("raw_value")
     is_number = dt.isin("NUMERICAL", "MONETARY")
