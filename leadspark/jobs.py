@@ -868,3 +868,9 @@ def pre_appointment_outreach(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per booking week and host: appointments reached before their start, and show rates reached or not."""
     wh = _wh(spark, raw_dir)
     return dashboards.pre_appointment_outreach(wh.matched_bookings, wh.touches, wh.as_of)
+
+
+def dim_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """CRM users with the roster role (else unknown) and an active flag."""
+    wh = _wh(spark, raw_dir)
+    return marts.dim_users(wh.users, wh.rep_roster)

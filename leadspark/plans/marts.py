@@ -221,3 +221,18 @@ def unknown_rep_queue(touches: DataFrame, directory: DataFrame, as_of: Column) -
     )
     ranked = global_rank(g, [F.col("touches_30d").desc(), F.col("rep_key").asc()])
     return ranked.select("rep_key", "touches_30d", "touches", "phone_hints", F.col("rank").cast("int").alias("rank"))
+
+
+def dim_users(users: DataFrame, roster: DataFrame) -> DataFrame:
+    """One row per CRM user: name, email, role from the roster (else ``unknown``) and active flag.
+
+    The roster is reduced to one role per user id before the join, so a user listed
+    twice in the roster stays one row.
+    """
+    r = roster.where(C.blank_to_null("user_id").isNotNull()).groupBy(F.col("user_id")).agg(
+        F.max(F.lower(C.blank_to_null("role"))).alias("roster_role")
+    )
+    return users.join(r, "user_id", "left").select(
+        "user_id", "name", "email", F.coalesce("roster_role", F.lit("unknown")).alias("role"),
+        F.coalesce(F.col("is_active"), F.lit(False)).alias("is_active"),
+    )
