@@ -20,6 +20,7 @@ ORACLE_FILES = {
     "survey_current": _HERE / "sources" / "sql" / "survey_current.sql",
     "meeting_current": _HERE / "sources" / "sql" / "meeting_current.sql",
     "speed_to_lead": _HERE / "plans" / "sql" / "speed_to_lead.sql",
+    "calendar_days": _HERE / "plans" / "sql" / "calendar_days.sql",
 }
 
 ORACLE_SQL: dict[str, str] = {name: path.read_text() for name, path in ORACLE_FILES.items()}

@@ -22,3 +22,7 @@ def test_speed_to_lead_matches_reference_sql_small(spark, small):
 def test_speed_to_lead_on_odd_rows(spark, data_root):
     odd = f"{data_root}/odd"
     assert_same(jobs.speed_to_lead(spark, odd), odd, ORACLE_SQL["speed_to_lead"])
+
+
+def test_calendar_days_matches_reference_sql_small(spark, small):
+    assert_same(jobs.calendar_days(spark, small), small, ORACLE_SQL["calendar_days"])
