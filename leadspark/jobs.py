@@ -874,3 +874,8 @@ def dim_users(spark: SparkSession, raw_dir: str) -> DataFrame:
     """CRM users with the roster role (else unknown) and an active flag."""
     wh = _wh(spark, raw_dir)
     return marts.dim_users(wh.users, wh.rep_roster)
+
+
+def identity_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Paid lines and revenue per week, platform, match status, method and cause of a missing match, with key availability."""
+    return dashboards.identity_gaps(_wh(spark, raw_dir).payments)

@@ -462,3 +462,34 @@ def pre_appointment_outreach(bookings: DataFrame, touches: DataFrame, as_of: Col
         _rate(F.col("_sr"), F.col("reached_before")).alias("show_rate_reached"),
         _rate(F.col("_sn"), F.col("_nr")).alias("show_rate_not_reached"),
     )
+
+
+def identity_gaps(payments: DataFrame) -> DataFrame:
+    """Per payment week, platform, match status, method and gap cause: paid lines, net revenue, key availability and share of the week.
+
+    Cause of a missing match: ``no_keys`` (no payer email or phone), ``email_not_in_crm``
+    (an email no contact tier resolved) or ``phone_not_in_crm`` (phone only);
+    matched and ambiguous lines carry their status as cause.
+    """
+    p = payments.where(F.col("is_paid"))
+    email = F.nullif(F.trim(F.col("payer_email")), F.lit(""))
+    phone = F.nullif(F.regexp_replace(F.col("payer_phone"), "[^0-9]", ""), F.lit(""))
+    cause = (
+        F.when(F.col("match_status") != "unmatched", F.col("match_status"))
+        .when(email.isNotNull(), "email_not_in_crm")
+        .when(phone.isNotNull(), "phone_not_in_crm")
+        .otherwise("no_keys")
+    )
+    rows = p.select(
+        week_start("paid_at").alias("week"), "platform", "match_status", "match_method", cause.alias("cause"),
+        "net_amount", email.isNotNull().alias("_email"), phone.isNotNull().alias("_phone"),
+    )
+    return share_of_total(
+        rows, ["week", "platform", "match_status", "match_method", "cause"], ["week", "platform"],
+        name="payments", share="share_of_week",
+        extra=[
+            F.sum("net_amount").alias("net_revenue"),
+            _rate(F.count_if(F.col("_email")), F.count(F.lit(1))).alias("email_share"),
+            _rate(F.count_if(F.col("_phone")), F.count(F.lit(1))).alias("phone_share"),
+        ],
+    )

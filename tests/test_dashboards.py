@@ -244,3 +244,27 @@ def test_pre_appointment_outreach_reached_and_show_rates(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r["appointments"], r["reached_before"], r["show_rate_reached"], r["show_rate_not_reached"]) == (3, 1, 1.0, 0.5)
+
+
+def test_identity_gaps_causes_and_shares(spark):
+    # Payer emails and phones are made up for the test.
+    rows = [
+        ("card", "p1", T0, True, Decimal("10.00"), "a@x.com", None, "matched", "exact_email"),
+        ("card", "p2", T0, True, Decimal("20.00"), "b@x.com", None, "unmatched", "unmatched"),
+        ("card", "p3", T0, True, Decimal("5.00"), " ", "(555) 010-0000", "unmatched", "unmatched"),
+        ("card", "p4", T0, True, Decimal("5.00"), None, "--", "unmatched", "unmatched"),
+        ("card", "p5", T0, False, Decimal("99.00"), None, None, "unmatched", "unmatched"),
+        ("card", "p6", T0, True, Decimal("1.00"), "c@x.com", None, "ambiguous", "exact_email"),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "platform string, payment_id string, paid_at timestamp, is_paid boolean, net_amount decimal(18,2), payer_email string, payer_phone string, match_status string, match_method string",
+    )
+    got = {r["cause"]: (r["payments"], r["share_of_week"], float(r["net_revenue"])) for r in D.identity_gaps(df).collect()}
+    assert got == {
+        "matched": (1, 0.2, 10.0),
+        "email_not_in_crm": (1, 0.2, 20.0),
+        "phone_not_in_crm": (1, 0.2, 5.0),
+        "no_keys": (1, 0.2, 5.0),
+        "ambiguous": (1, 0.2, 1.0),
+    }
