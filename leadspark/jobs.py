@@ -879,3 +879,9 @@ def dim_users(spark: SparkSession, raw_dir: str) -> DataFrame:
 def identity_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Paid lines and revenue per week, platform, match status, method and cause of a missing match, with key availability."""
     return dashboards.identity_gaps(_wh(spark, raw_dir).payments)
+
+
+def first_attempt_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 16 most common channel, status and outcome combinations of first attempts, with the automated share."""
+    wh = _wh(spark, raw_dir)
+    return dashboards.first_attempt_outcomes(wh.lead_triggers, wh.touches)

@@ -493,3 +493,29 @@ def identity_gaps(payments: DataFrame) -> DataFrame:
             _rate(F.count_if(F.col("_phone")), F.count(F.lit(1))).alias("phone_share"),
         ],
     )
+
+
+def first_attempt_outcomes(triggers: DataFrame, touches: DataFrame, k: int = 16) -> DataFrame:
+    """Channel, status and outcome of each trigger's first outbound attempt, with the automated share; the ``k`` most common.
+
+    The first attempt is the earliest touch at or after the trigger (ties by channel
+    rank, then touch id), found with an as-of join. Outcome is ``connected`` or
+    ``not_connected``; triggers never attempted are not counted.
+    """
+    t = touches.select(
+        *CONTACT, "touch_at", "touch_id", "channel_rank",
+        F.col("channel").alias("a_channel"), F.col("status").alias("a_status"), F.col("connected").alias("a_connected"),
+        F.coalesce(F.lower(F.trim(F.col("source"))) == "workflow", F.lit(False)).alias("a_automated"),
+    )
+    first = asof_join(
+        triggers.select("trigger_type", "trigger_id", *CONTACT, "trigger_at"), t, CONTACT, "trigger_at", "touch_at",
+        ["a_channel", "a_status", "a_connected", "a_automated"], "forward", [F.col("channel_rank"), F.col("touch_id")], "fa_",
+    ).where(F.col("fa_ts").isNotNull())
+    outcome = F.when(F.coalesce(F.col("fa_a_connected"), F.lit(False)), "connected").otherwise("not_connected")
+    n = F.count(F.lit(1))
+    g = first.groupBy(
+        F.coalesce(F.col("fa_a_channel"), F.lit("unknown")).alias("channel"),
+        F.coalesce(F.col("fa_a_status"), F.lit("unknown")).alias("status"),
+        outcome.alias("outcome"),
+    ).agg(n.alias("attempts"), _rate(F.count_if(F.col("fa_a_automated")), n).alias("automated_share"))
+    return g.orderBy(F.col("attempts").desc(), "channel", "status", "outcome").limit(k)

@@ -268,3 +268,15 @@ def test_identity_gaps_causes_and_shares(spark):
         "no_keys": (1, 0.2, 5.0),
         "ambiguous": (1, 0.2, 1.0),
     }
+
+
+def test_first_attempt_outcomes_agree_with_follow_up_rollup(spark, tiny):
+    from leadspark.warehouse import Warehouse
+
+    wh = Warehouse(spark, tiny)
+    out = D.first_attempt_outcomes(wh.lead_triggers, wh.touches, k=100000).collect()
+    by_channel = Counter()
+    for r in out:
+        by_channel[r["channel"]] += r["attempts"]
+    rollup = wh.follow_up.where(F.col("attempted")).groupBy("first_attempt_channel").count().collect()
+    assert dict(by_channel) == {r[0] if r[0] is not None else "unknown": r[1] for r in rollup}
