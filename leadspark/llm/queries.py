@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadspark.llm.common import table
+from leadspark.llm.mixing import mix
+from leadspark.llm.quality_rules import fit_rules, judge
 from leadspark.llm.simhash import near_duplicates
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: four-word shingles, at most four differing bits."""
     return near_duplicates(table(spark, folder, "documents"), shingle=4, radius=4)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken of every document by a mix of 1.5 times the corpus, sources weighing 5, 2, 1 in turn, two epochs at most."""
+    mixed = mix(table(spark, folder, "documents"), [5, 2, 1], share=1.5, max_epochs=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the base rule and the learned rules keep it."""
+    docs = table(spark, folder, "documents")
+    judged = judge(docs, fit_rules(docs, table(spark, folder, "labels")))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))

@@ -81,7 +81,7 @@ def test_bit_sliced_links_of_large_cells():
 
 def test_a_crowded_bucket_is_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CELL", 8)
-    rows = [(i, (0b1111 << 60) ^ (i * 3) - (1 << 63)) for i in range(90)]
+    rows = [(i, i * 3 - (1 << 63)) for i in range(90)]
     df = spark.createDataFrame(rows, "vertex long, print long")
     groups = {r.vertex: r.component for r in components(simhash.fingerprint_links(df, 2)).collect()}
     want = reach({i: p & (2**64 - 1) for i, p in rows}, 2)
