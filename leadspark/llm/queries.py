@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadspark.llm.common import table
+from leadspark.llm.line_dedup import drop_common_lines
 from leadspark.llm.mixing import mix
 from leadspark.llm.quality_rules import fit_rules, judge
 from leadspark.llm.simhash import near_duplicates
@@ -27,3 +29,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = judge(docs, fit_rules(docs, table(spark, folder, "labels")))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(c for c in judged.columns if c not in first))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when lines of 20 characters or more that 3 documents share stay only in the latest."""
+    left = drop_common_lines(table(spark, folder, "documents"), min_chars=20, min_docs=3)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
