@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,3 +24,9 @@ def text_or_empty(column: str) -> Column:
 def word_count(column: str) -> Column:
     """Number of words in a text; null and empty texts have none."""
     return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("long")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file from ``folder``, by default the one that TOKENIZER_DIR names; tasks get its content, not its path."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()

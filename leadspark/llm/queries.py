@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.llm.common import table
+from leadspark.llm.common import table, tokenizer_file
 from leadspark.llm.line_dedup import drop_common_lines
 from leadspark.llm.mixing import mix
 from leadspark.llm.quality_rules import fit_rules, judge
+from leadspark.llm.sentencepiece_codec import decoded, encode_documents
 from leadspark.llm.simhash import near_duplicates
+from leadspark.llm.token_files import tokens_on_file
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +37,17 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document when lines of 20 characters or more that 3 documents share stay only in the latest."""
     left = drop_common_lines(table(spark, folder, "documents"), min_chars=20, min_docs=3)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in the corpus' token files, as read back from them; id 1 ends a document."""
+    ids = tokens_on_file(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode(), end_id=1)
+    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and whether they decode to its text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    coded = encode_documents(table(spark, folder, "documents"), model)
+    same = decoded("ids", model) == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), same.alias("decodes_to_text"), "ids")
