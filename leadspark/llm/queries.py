@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from leadspark.llm.common import table, tokenizer_file
 from leadspark.llm.line_dedup import drop_common_lines
 from leadspark.llm.mixing import mix
+from leadspark.llm.quality_classifier import fit_classifier, held_out, quality
 from leadspark.llm.quality_rules import fit_rules, judge
-from leadspark.llm.sentencepiece_codec import decoded, encode_documents
+from leadspark.llm.sentencepiece_codec import encode_documents
 from leadspark.llm.simhash import near_duplicates
 from leadspark.llm.token_files import tokens_on_file
 
@@ -47,7 +48,12 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document and whether they decode to its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    coded = encode_documents(table(spark, folder, "documents"), model)
-    same = decoded("ids", model) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), same.alias("decodes_to_text"), "ids")
+    coded = encode_documents(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.col("exact").alias("decodes_to_text"), "ids")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, and whether its label was held out from learning."""
+    docs = table(spark, folder, "documents")
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality("text", fit_classifier(docs, table(spark, folder, "labels"))).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

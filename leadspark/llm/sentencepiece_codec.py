@@ -47,6 +47,9 @@ class Codec:
         """Piece ids; ``inside``: of a text that goes on from the characters before it."""
         return self.model.encode("\n" + text)[self.guard :] if inside else self.model.encode(text)
 
+    def decode(self, ids: list[int]) -> str:
+        return self.model.decode(ids) if ids else ""
+
     def crossing(self, text: str, at: int) -> list[tuple[int, int]]:
         """Spans of the pieces that may cover the character at a border; white space that begins there has only itself."""
         if text[at] == " " and text[at - 1] not in SPACES:
@@ -128,12 +131,20 @@ def path(matrices: list[np.ndarray]) -> list[int]:
 
 
 def encode_documents(docs: DataFrame, model: bytes, size: int = CHUNK) -> DataFrame:
-    """``doc_id, text, ids`` for every row: the piece ids of its whole text. Null and empty texts have no ids; repeated rows stay."""
+    """``doc_id, ids, exact`` for every row: the piece ids of its whole text, and whether they decode to that text.
+
+    Null and empty texts have no ids; repeated rows stay. Only texts that hold the model's own mark for white space
+    aren't exact.
+    """
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def whole(texts: pd.Series) -> pd.DataFrame:
         coder = codec(model)
-        return pd.Series([np.array(coder.encode(t or ""), np.int32) for t in texts], dtype=object)
+        rows = []
+        for text in texts:
+            ids = coder.encode(text or "")
+            rows.append((np.array(ids, np.int32), coder.decode(ids) == (text or "")))
+        return pd.DataFrame(rows, columns=["ids", "exact"])
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,7 +167,7 @@ def encode_documents(docs: DataFrame, model: bytes, size: int = CHUNK) -> DataFr
             yield batch[["row", "chunk"]].assign(ids=[np.array(x, np.int32) for x in ids])
 
     long = F.length(F.coalesce("text", F.lit(""))) > size
-    short = docs.where(~long).select("doc_id", "text", whole("text").alias("ids"))
+    short = docs.where(~long).select("doc_id", whole("text").alias("coded")).select("doc_id", "coded.ids", "coded.exact")
     giants = materialize(docs.where(long).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
     parts = giants.select("row", "text").mapInPandas(split, "row long, chunk int, text string, left array<int>, right array<int>")
     parts = materialize(parts.repartition("row", "chunk"))
@@ -164,7 +175,7 @@ def encode_documents(docs: DataFrame, model: bytes, size: int = CHUNK) -> DataFr
     chosen = matrices.groupBy("row").applyInPandas(choose, "row long, chunk int, a int, b int")
     traced = parts.join(chosen, ["row", "chunk"]).mapInPandas(trace, "row long, chunk int, ids array<int>")
     joined = traced.groupBy("row").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias("ids"))
-    return short.unionByName(giants.join(joined, "row").select("doc_id", "text", "ids"))
+    return short.unionByName(giants.join(joined, "row").select("doc_id", "ids", (decoded("ids", model) == F.col("text")).alias("exact")))
 
 
 def decoded(ids: str, model: bytes) -> Column:
@@ -172,6 +183,6 @@ def decoded(ids: str, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def decode(values: pd.Series) -> pd.Series:
-        return pd.Series([codec(model).model.decode(v.tolist()) if len(v) else "" for v in values], dtype=object)
+        return pd.Series([codec(model).decode(v.tolist()) for v in values], dtype=object)
 
     return decode(F.col(ids))

@@ -23,7 +23,8 @@ from leadspark.llm import huffman
 from leadspark.session import checkpoint_dir
 
 BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this
-REMEMBERED = 1_000_000  # words that a worker remembers; beyond it starts anew
+REMEMBERED = 600_000  # words of each of the two generations that a worker remembers
+TOGETHER = 64  # texts whose new words are tokenized at once
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
@@ -36,26 +37,27 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(config)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(words)
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
-            coded = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, self.kind)
-            ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part) + 1))
-            self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, ends, ends[1:]))
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text, as little-endian integers of ``kind``."""
-        words = text.encode().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.known.__getitem__, words))
+        """Make all of ``words`` known. Words not seen for long are forgotten first."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        missing = words - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(missing - again)
+        if new:
+            coded = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, self.kind).tobytes()
+            ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(new) + 1)) * self.kind.itemsize
+            self.known.update((w, ids[a:b]) for w, a, b in zip(new, ends.tolist(), ends[1:].tolist()))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts, as little-endian integers of ``kind``."""
+        split = [(t or "").encode().split() for t in texts]
+        self.learn(set().union(*split))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def word_tokenizer(config: str) -> WordTokenizer:
@@ -79,8 +81,9 @@ def write_tokens(docs: DataFrame, config: str, end_id: int, path: str) -> None:
         end = np.array([end_id], tokenizer.kind).tobytes()
         number, names, parts, size = 0, [], [], 0
         for batch in batches:
-            for name, text in zip(batch["doc_id"], batch["text"]):
-                parts.append(tokenizer.encode(text or "") + end)
+            coded = (ids for at in range(0, len(batch), TOGETHER) for ids in tokenizer.encode(batch["text"].iloc[at : at + TOGETHER].tolist()))
+            for name, ids in zip(batch["doc_id"], coded):
+                parts.append(ids + end)
                 names.append(name)
                 size += len(parts[-1]) // tokenizer.kind.itemsize
                 if size >= BLOCK_IDS:

@@ -46,13 +46,10 @@ def test_max_plus_product_is_associative():
 def test_documents(spark, model):
     rows = [(i, t, 1) for i, t in enumerate([*texts(), None, "", "same " * 50, "same " * 50])]
     docs = spark.createDataFrame([*rows, (0, "same " * 50, 1)], "doc_id long, text string, ids int")
-    out = sp.encode_documents(docs, model, size=200)
-    got = out.select("doc_id", "text", "ids", sp.decoded("ids", model).alias("back")).collect()
+    got = sp.encode_documents(docs, model, size=200).select("*", sp.decoded("ids", model).alias("back")).collect()
     coder = sp.codec(model)
-    assert len(got) == len(rows) + 1
-    for r in got:
-        assert r.ids == coder.encode(r.text or "")
-        assert r.back == (r.text or "").replace("▁", " ")
+    want = [(i, coder.encode(t or ""), "▁" not in (t or ""), (t or "").replace("▁", " ")) for i, t, _ in [*rows, (0, "same " * 50, 1)]]
+    assert sorted((r.doc_id, r.ids, r.exact, r.back) for r in got) == sorted(want)
 
 
 def test_empty_table(spark, model):
