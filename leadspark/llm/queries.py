@@ -13,6 +13,8 @@ from leadspark.llm.quality_rules import fit_rules, judge
 from leadspark.llm.sentencepiece_codec import encode_documents
 from leadspark.llm.simhash import near_duplicates
 from leadspark.llm.token_files import tokens_on_file
+from leadspark.llm.vector_search import top_products
+from leadspark.llm.warc import archive
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +59,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scored = docs.select("doc_id", held_out().alias("held_out"), quality("text", fit_classifier(docs, table(spark, folder, "labels"))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every 20th vector."""
+    return top_products(table(spark, folder, "embeddings"), k=20, every=20)
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record as read back from WARC archives. The table has no capture times; ids stand in as seconds of 2025."""
+    captured = F.timestamp_seconds(F.lit(1_735_689_600) + F.pmod("page_id", F.lit(10**9)))
+    index = archive(table(spark, folder, "pages").select("page_id", "url", "html", captured.alias("captured")))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "archive", "offset")
