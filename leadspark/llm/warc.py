@@ -115,7 +115,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         return pd.Series([record(i, u, t, h, None if pd.isna(r) else int(r))[:-1] for i, u, t, h, r in rows], dtype=object)
 
     time = F.date_format(F.coalesce("captured", F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    rows = pages.join(plan, F.col("page_id") == F.col("_id")).repartition(int(archives), "page_id")
+    # Both sides are dealt by id into as many parts as there are archives, so the pages move only once.
+    rows = pages.repartition(int(archives), "page_id").join(plan.repartition(int(archives), "_id"), F.col("page_id") == F.col("_id"))
     rows.select(written("page_id", "url", time, "html", "refers_to")).write.option("compression", "gzip").text(path)
 
 
