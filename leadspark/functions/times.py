@@ -9,6 +9,8 @@ from leadspark.functions.cleaning import col_, strip_all
 
 # Epoch numbers above this are milliseconds, below it seconds.
 EPOCH_MILLIS_THRESHOLD = 10**10
+# A bare clock time is no event time: a cast would place it on the day of the run.
+LEADING_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
 def parse_event_time(c: Column | str) -> Column:
@@ -22,7 +24,7 @@ def parse_event_time(c: Column | str) -> Column:
     from_number = F.when(
         F.abs(num) > EPOCH_MILLIS_THRESHOLD, F.timestamp_millis(num.try_cast("long"))
     ).otherwise(F.timestamp_seconds(num))
-    return F.when(is_number, from_number).otherwise(s.try_cast("timestamp"))
+    return F.when(is_number, from_number).otherwise(F.when(s.rlike(LEADING_DATE), s.try_cast("timestamp")))
 
 
 def epoch_seconds(c: Column | str) -> Column:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadspark.session import materialize
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` compared in turn, NULL lowest.
@@ -57,12 +59,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     """Add a 1-based position in a total ``order`` without moving all rows into one task.
 
     A window with an ``orderBy`` and no partition runs in a single task. Here the
-    rows are range-partitioned by a global sort, numbered inside each partition, and
-    offset by the row counts of the partitions before them (one small aggregate of
-    one row per partition). ``order`` must be total (end it with a unique key).
+    rows are range-partitioned by a global sort and written with their partition's
+    number. From that one copy rows are numbered inside each partition and offset by
+    the row counts of the partitions before them (one row per partition). Sorting
+    twice would not do: each sort draws its own partition bounds. ``order`` must be
+    total (end it with a unique key).
     """
     part = "_rank_part"
-    ordered = df.orderBy(*order).withColumn(part, F.spark_partition_id())
+    ordered = materialize(df.orderBy(*order).withColumn(part, F.spark_partition_id()))
     local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy(part).orderBy(*order)))
     sizes = local.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

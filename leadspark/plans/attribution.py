@@ -9,63 +9,38 @@ from leadspark.operators.ranking import top_by_key
 
 CONTACT = ["location_id", "contact_id"]
 MONEY = "decimal(18,2)"
-# Rule tables are configuration; resolving against one larger than this is refused.
-MAX_RULES = 10_000
 
 
-def _rule_expressions(rules: list, fields: dict[str, F.Column]) -> F.Column:
-    """Array of the rules that match one booking, built as column expressions from the rule rows."""
-    hits = []
-    for r in rules:
-        value = fields.get(r["rule_type"])
-        if value is None:
-            continue
-        matched = value.rlike(r["rule_value"]) if r["is_regex"] else value == F.lit(r["rule_value"])
-        rule = F.struct(
-            F.lit(r["mapping_priority"]).cast("long").alias("priority"),
-            F.lit(-len(r["rule_value"])).alias("neg_len"),
-            F.lit(r["canonical_offer"]).alias("offer"),
-            F.lit(r["rule_type"]).alias("rule_type"),
-            F.lit(r["rule_value"]).alias("rule_value"),
-        )
-        hits.append(F.when(F.coalesce(matched, F.lit(False)), rule))
-    if not hits:
-        return F.array()
-    return F.array_compact(F.array(*hits))
-
-
-def offer_resolution(bookings: DataFrame, event_types: DataFrame, rules: DataFrame) -> DataFrame:
+def offer_resolution(bookings: DataFrame, event_urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Canonical offer per scheduled event: lowest priority, then longest rule; a tie is a hard conflict.
 
-    Rules match the event type name (event_name), its scheduling URL (url) and the
-    primary invitee's UTM campaign and source; regex rules match when the pattern is
-    found, others need equality. Pipeline-name rules are not applied to bookings.
+    Rules match the event type name (event_name), its scheduling URL (url, from
+    ``event_urls(event_id, scheduling_url)``) and the primary invitee's UTM campaign and
+    source; regex rules match when the pattern is found, others need equality.
+    Pipeline-name rules are not applied to bookings. Rules meet each distinct value once:
+    exact rules by an equi-join, patterns within their rule type.
     """
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"offer rule table has {n} rows, more than {MAX_RULES}")
-    rule_rows = rules.where(F.col("rule_type") != "pipeline_name").collect()
-    b = bookings.join(event_types.select("event_type_name", "scheduling_url").dropDuplicates(["event_type_name"]), "event_type_name", "left")
-    fields = {
-        "event_name": F.col("event_type_name"),
-        "url": F.col("scheduling_url"),
-        "campaign": F.col("utm_campaign"),
-        "source": F.col("utm_source"),
-    }
-    hits = b.select("event_id", _rule_expressions(rule_rows, fields).alias("hits"))
-    ranked = hits.withColumn("sorted", F.array_sort("hits"))
-    first = F.get(F.col("sorted"), 0)
-    second = F.get(F.col("sorted"), 1)
-    conflict = (
-        second.isNotNull()
-        & (second.priority == first.priority)
-        & (second.neg_len == first.neg_len)
-        & (second.offer != first.offer)
+    fields = {"event_name": "event_type_name", "url": "scheduling_url", "campaign": "utm_campaign", "source": "utm_source"}
+    pairs = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value")) for kind, c in fields.items()))
+    values = bookings.join(event_urls, "event_id", "left").select("event_id", F.explode(pairs).alias("f")).select("event_id", "f.*")
+    values = values.where(F.col("value").isNotNull())
+    distinct = values.select("kind", "value").distinct()
+    same_kind = F.col("kind") == F.col("rule_type")
+    exact = distinct.join(rules.where(~F.col("is_regex")), same_kind & (F.col("value") == F.col("rule_value")))
+    found = distinct.join(rules.where(F.col("is_regex")), same_kind & F.rlike(F.col("value"), F.col("rule_value")))
+    hits = values.join(exact.unionByName(found), ["kind", "value"])
+    tied = hits.groupBy("event_id", F.col("mapping_priority").alias("priority"), (-F.length("rule_value")).alias("neg_len")).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.min("canonical_offer") != F.max("canonical_offer")).alias("conflict"),
+        F.min(F.struct("canonical_offer", "rule_type", "rule_value")).alias("rule"),
+    )
+    best = tied.groupBy("event_id").agg(
+        F.min(F.struct("priority", "neg_len", "conflict", "rule")).alias("b"), F.sum("n").cast("int").alias("n")
     )
-    offer = F.when(first.isNull(), "unknown").when(conflict, "unknown_hard_conflict").otherwise(first.offer)
-    return ranked.select(
-        "event_id", offer.alias("canonical_offer"), first.rule_type.alias("rule_type"), first.rule_value.alias("rule_value"),
-        F.size("hits").cast("int").alias("matched_rule_count"),
+    offer = F.when(F.col("b.conflict"), "unknown_hard_conflict").otherwise(F.coalesce("b.rule.canonical_offer", F.lit("unknown")))
+    return bookings.select("event_id").join(best, "event_id", "left").select(
+        "event_id", offer.alias("canonical_offer"), F.col("b.rule.rule_type").alias("rule_type"),
+        F.col("b.rule.rule_value").alias("rule_value"), F.coalesce("n", F.lit(0)).alias("matched_rule_count"),
     )
 
 
@@ -76,16 +51,16 @@ def deal_attribution(
 
     ``sales_calls``: meeting_id, location_id, contact_id, started_at, closer_email,
     offer, booking_confirmed. A call qualifies when a positive paid payment of the
-    contact follows within ``close_window_days`` whole days; booking-confirmed calls
+    contact follows within ``close_window_days``; booking-confirmed calls
     come first, then the earliest. Its payments are those paid within
-    ``credit_days`` whole days after the call; the earliest is the close payment.
+    ``credit_days`` after the call; the earliest is the close payment.
     """
     pay = payments.where(F.col("is_paid") & F.col("contact_id").isNotNull()).select(
         *CONTACT, "payment_id", "paid_at", "net_amount"
     )
     pairs = sales_calls.join(pay, CONTACT).where(F.col("paid_at") >= F.col("started_at"))
-    days = F.timestamp_diff("DAY", F.col("started_at"), F.col("paid_at"))
-    qualifying = pairs.where((days <= close_window_days) & (F.col("net_amount") > 0)).select(
+    until = lambda days: F.col("started_at") + F.make_dt_interval(days=F.lit(days))
+    qualifying = pairs.where((F.col("paid_at") <= until(close_window_days)) & (F.col("net_amount") > 0)).select(
         *CONTACT, "offer", "meeting_id", "started_at", "booking_confirmed", "closer_email"
     ).distinct()
     close = top_by_key(
@@ -93,7 +68,7 @@ def deal_attribution(
         [F.col("booking_confirmed").desc(), F.col("started_at").asc(), F.col("meeting_id").asc()],
     )
     credited = close.join(pay, CONTACT).where(
-        (F.col("paid_at") >= F.col("started_at")) & (F.timestamp_diff("DAY", F.col("started_at"), F.col("paid_at")) <= credit_days)
+        (F.col("paid_at") >= F.col("started_at")) & (F.col("paid_at") <= until(credit_days))
     )
     first = F.min(F.struct("paid_at", "payment_id")).over(Window.partitionBy(*CONTACT, "offer"))
     return credited.select(

@@ -96,6 +96,12 @@ def parse_event_types(current: DataFrame) -> DataFrame:
     )
 
 
+def event_urls(current: DataFrame) -> DataFrame:
+    """Scheduling URL of each current event's own event type."""
+    types = parse_event_types(current).select("event_type_id", "scheduling_url")
+    return parse_events(current).select("event_id", "event_type_id").join(types, "event_type_id").select("event_id", "scheduling_url")
+
+
 def primary_invitees(invitees: DataFrame) -> DataFrame:
     """One invitee per event: active first, then earliest created, then smallest id."""
     counts = invitees.groupBy("event_id").agg(F.count("*").cast("int").alias("invitee_count"))

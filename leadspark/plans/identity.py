@@ -169,7 +169,7 @@ def meeting_participant_match(
         .agg(F.max("participant_name").alias("participant_name"), F.max("participant_domain").alias("domain"))
     )
     parts = parts.withColumn("_canon", C.email_canon("participant_email")).withColumn(
-        "_pname", F.lower(C.strip_all("participant_name"))
+        "_pname", F.lower(C.blank_to_null("participant_name"))
     ).withColumn("_first", F.lower(F.substring_index(F.col("_pname"), " ", 1)))
     parts = parts.withColumn("_corp", F.when(~F.col("domain").isin(*free), F.lower("domain")))
 

@@ -164,7 +164,7 @@ def campaign_funnel(contacts: DataFrame, touches: DataFrame, payments: DataFrame
     paid = payments.where(F.col("is_paid") & F.col("paid_at").isNotNull()).select(
         *CONTACT, "paid_at", "net_amount", F.col("match_status")
     )
-    matched = (F.col("match_status") == "matched") & F.col("contact_id").isNotNull()
+    matched = F.col("match_status") == "matched"
     lm = paid.withColumn("method", F.explode(F.array(F.lit("current"), F.lit("first_touch"))))
     rev = lm.join(per_contact.select(*CONTACT, "method", "campaign"), [*CONTACT, "method"], "left").select(
         month_start("paid_at").alias("month"), "method",
@@ -186,7 +186,7 @@ def rep_directory(users: DataFrame, roster: DataFrame, activity_keys: DataFrame,
         C.email_norm("email").alias("r_email"),
         F.col("role").alias("r_role"),
     ).where(F.col("rep_key").isNotNull())
-    r = r.groupBy("rep_key").agg(F.max("r_name").alias("r_name"), F.max("r_email").alias("r_email"), F.max("r_role").alias("r_role"))
+    r = r.groupBy("rep_key").agg(F.max("r_name").alias("r_name"), F.max("r_email").alias("r_email"), F.max("r_role").alias("r_role"), F.lit(True).alias("_in_roster"))
     u = users.select(
         F.col("user_id").alias("rep_key"), F.col("name").alias("u_name"), F.col("email").alias("u_email"),
         F.lit(True).alias("_in_dir"),
@@ -201,9 +201,9 @@ def rep_directory(users: DataFrame, roster: DataFrame, activity_keys: DataFrame,
         "rep_key",
         F.coalesce("r_name", "u_name", "m_name").alias("name"),
         F.col("_email").alias("email"),
-        F.coalesce(F.lower("r_role"), F.lit("unknown")).alias("role"),
+        F.coalesce("r_role", F.lit("unknown")).alias("role"),
         F.coalesce(F.col("_in_dir"), F.lit(False)).alias("in_directory"),
-        F.col("r_role").isNotNull().alias("in_roster"),
+        F.coalesce("_in_roster", F.lit(False)).alias("in_roster"),
     )
 
 

@@ -228,8 +228,8 @@ def meeting_label_resolution(features: DataFrame, reviews: DataFrame, model: Pip
     """One final label per meeting from the first rule that holds."""
     scored = sales_probability(model, features.join(latest_reviews(reviews), "meeting_id", "left"))
     p = F.col("probability")
-    internal_signal = (F.col("internal_count") > 0) | (F.col("has_internal_title") == 1)
     keyword = (F.col("has_internal_title") == 1) | (F.col("has_training_title") == 1)
+    internal_signal = keyword | (F.coalesce("external_count", F.lit(0)) == 0)  # the own team joins every meeting
     manual = F.when(F.col("manual_label") == 1, "sales").otherwise("not_sales")
 
     def d(label, by, conf):

@@ -395,7 +395,7 @@ class Warehouse:
     # ------------------------------------------------------------------- attribution
     @cached_property
     def offer_resolution(self) -> DataFrame:
-        return attribution.offer_resolution(self.stage_bookings, self.event_types, self.offer_rules)
+        return attribution.offer_resolution(self.stage_bookings, bookings.event_urls(self.booking_current), self.offer_rules)
 
     @cached_property
     def sales_calls(self) -> DataFrame:
