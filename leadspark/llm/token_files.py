@@ -11,6 +11,7 @@ tokenized once a worker and remembered, as words repeat far more often than text
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -24,7 +25,10 @@ from leadspark.session import checkpoint_dir
 
 BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this
 REMEMBERED = 600_000  # words of each of the two generations that a worker remembers
-TOGETHER = 64  # texts whose new words are tokenized at once
+TOGETHER = 256  # texts whose new words are tokenized at once
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# How a tokenizer cuts words for which the short way holds: letters and runs of marks are cut apart, all in small letters.
+CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
@@ -38,20 +42,45 @@ class WordTokenizer:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        plain = json.loads(config)
+        steps = [s["type"] for s in (plain.get("normalizer") or {}).get("normalizers", [])]
+        cuts = [(s.get("pattern") or {}).get("Regex") for s in (plain.get("pre_tokenizer") or {}).get("pretokenizers", [])]
+        self.uncut = None
+        if steps == ["NFC", "Replace", "Lowercase"] and cuts == [CUT, None]:
+            plain |= {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
+            self.uncut = Tokenizer.from_str(json.dumps(plain))
+
+    def _ids(self, tokenizer, words: list[str]) -> list[bytes]:
+        coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(coded.ids, self.kind).tobytes()
+        ends = (np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words) + 1)) * self.kind.itemsize).tolist()
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _new(self, words: list[bytes]) -> None:
+        """Tokenize words. Latin letters with marks after them are cut here, as the tokenizer's own cutting is slow."""
+        cut, other = [], []
+        for word in words:
+            text = word.decode()
+            head = text.rstrip(MARKS)
+            small = head.lower()
+            if self.uncut and small.isalpha() and max(small) < "\u0250":  # such letters have one normal form
+                cut.append((word, small, text[len(head) :]))
+            else:
+                other.append(word)
+        parts = list({p for _, small, marks in cut for p in (small, marks) if p})
+        if parts:
+            ids = dict(zip(parts, self._ids(self.uncut, parts)), **{"": b""})
+            self.known.update((word, ids[small] + ids[marks]) for word, small, marks in cut)
+        if other:
+            self.known.update(zip(other, self._ids(self.tokenizer, [w.decode() for w in other])))
 
     def learn(self, words: set[bytes]) -> None:
         """Make all of ``words`` known. Words not seen for long are forgotten first."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        missing = words - self.known.keys()
-        again = missing & self.older.keys()
-        self.known.update((w, self.older[w]) for w in again)
-        new = list(missing - again)
-        if new:
-            coded = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, self.kind).tobytes()
-            ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(new) + 1)) * self.kind.itemsize
-            self.known.update((w, ids[a:b]) for w, a, b in zip(new, ends.tolist(), ends[1:].tolist()))
+        missing = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in missing if w in self.older)
+        self._new([w for w in missing if w not in self.older])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts, as little-endian integers of ``kind``."""
