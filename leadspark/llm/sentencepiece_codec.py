@@ -19,12 +19,15 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from leadspark.session import materialize
 
 CHUNK = 1 << 16  # characters; longer texts are split
+TOGETHER = 256  # documents whose ids a worker holds at once
 SPACES = " ▁"
 NEVER = -np.inf
 _codecs: dict[int, Codec] = {}
@@ -41,13 +44,16 @@ class Codec:
         self.longest = max(map(len, pieces))
         if any(b == "▁" != a for p in pieces for a, b in zip(p, p[1:])):
             raise ValueError("the model has pieces with white space after another character")
-        self.guard = len(self.model.encode("\n"))  # a line feed joins no piece: what follows it is encoded as if inside a word
+        self.feed = self.model.encode("\n")  # a line feed joins no piece: what follows it is encoded as if inside a word
 
     def encode(self, text: str, inside: bool = False) -> list[int]:
         """Piece ids; ``inside``: of a text that goes on from the characters before it."""
-        return self.model.encode("\n" + text)[self.guard :] if inside else self.model.encode(text)
+        return self.model.encode("\n" + text)[len(self.feed) :] if inside else self.model.encode(text)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: list[int], inside: bool = False) -> str:
+        """The text of piece ids; ``inside``: of ids that go on from those before them, so that leading white space stays."""
+        if inside:
+            return self.model.decode(self.feed + ids)[1:]
         return self.model.decode(ids) if ids else ""
 
     def crossing(self, text: str, at: int) -> list[tuple[int, int]]:
@@ -137,14 +143,16 @@ def encode_documents(docs: DataFrame, model: bytes, size: int = CHUNK) -> DataFr
     aren't exact.
     """
 
-    @F.pandas_udf("ids array<int>, exact boolean")
-    def whole(texts: pd.Series) -> pd.DataFrame:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(model)
-        rows = []
-        for text in texts:
-            ids = coder.encode(text or "")
-            rows.append((np.array(ids, np.int32), coder.decode(ids) == (text or "")))
-        return pd.DataFrame(rows, columns=["ids", "exact"])
+        for batch in batches:
+            for part in (batch.slice(at, TOGETHER) for at in range(0, batch.num_rows, TOGETHER)):
+                ids, exact = [], []
+                for text in part.column("text").to_pylist():
+                    found = coder.encode(text or "")
+                    ids.append(np.array(found, np.int32))
+                    exact.append(coder.decode(found) == (text or ""))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], ["doc_id", "ids", "exact"])
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,20 +170,26 @@ def encode_documents(docs: DataFrame, model: bytes, size: int = CHUNK) -> DataFr
         return rows[["row", "chunk"]].assign(a=[0, *taken[:-1]], b=taken)
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        coder = codec(model)
         for batch in batches:
-            ids = [between(r.text, pairs(r.left)[r.a], pairs(r.right)[r.b], r.chunk == 0, codec(model)) for r in batch.itertuples()]
-            yield batch[["row", "chunk"]].assign(ids=[np.array(x, np.int32) for x in ids])
+            for r in batch.itertuples():
+                left, right = pairs(r.left)[r.a], pairs(r.right)[r.b]
+                ids = between(r.text, left, right, r.chunk == 0, coder)
+                exact = coder.decode(ids, inside=r.chunk > 0) == r.text[left[0] : right[0]]
+                yield pd.DataFrame({"row": [r.row], "chunk": [r.chunk], "ids": [np.array(ids, np.int32)], "exact": [exact]})
 
     long = F.length(F.coalesce("text", F.lit(""))) > size
-    short = docs.where(~long).select("doc_id", whole("text").alias("coded")).select("doc_id", "coded.ids", "coded.exact")
+    coded = StructType([docs.schema["doc_id"], StructField("ids", ArrayType(IntegerType())), StructField("exact", BooleanType())])
+    short = docs.where(~long).select("doc_id", "text").mapInArrow(whole, coded)
     giants = materialize(docs.where(long).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
     parts = giants.select("row", "text").mapInPandas(split, "row long, chunk int, text string, left array<int>, right array<int>")
     parts = materialize(parts.repartition("row", "chunk"))
     matrices = parts.mapInPandas(judge, "row long, chunk int, width int, matrix array<double>")
     chosen = matrices.groupBy("row").applyInPandas(choose, "row long, chunk int, a int, b int")
-    traced = parts.join(chosen, ["row", "chunk"]).mapInPandas(trace, "row long, chunk int, ids array<int>")
-    joined = traced.groupBy("row").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias("ids"))
-    return short.unionByName(giants.join(joined, "row").select("doc_id", "ids", (decoded("ids", model) == F.col("text")).alias("exact")))
+    traced = parts.join(chosen, ["row", "chunk"]).mapInPandas(trace, "row long, chunk int, ids array<int>, exact boolean")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])
+    joined = traced.groupBy("row").agg(F.flatten(in_order).alias("ids"), F.every("exact").alias("exact"))
+    return short.unionByName(giants.select("row", "doc_id").join(joined, "row").select("doc_id", "ids", "exact"))
 
 
 def decoded(ids: str, model: bytes) -> Column:
