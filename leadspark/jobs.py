@@ -14,19 +14,20 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from leadspark.plans import dashboards, scorecards, marts, wide, attribution, history, meetings, quality, reports, revenue, speed
+from leadspark.plans import campaigns, crm, dashboards, integrity, links, payments, routing, scorecards, surveys, marts, wide, attribution, history, meetings, quality, reports, revenue, speed
+from leadspark.session import materialize
 from leadspark.sources import raw as R
 from leadspark.sources.current import VersionedTable, append_version_log, read_if_exists, upsert_current, warehouse_dir
 from leadspark.warehouse import Warehouse
 
 
-def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
-    return Warehouse(spark, raw_dir)
+def _wh(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> Warehouse:
+    return Warehouse(spark, raw_dir, as_of)
 
 
-def _wide(spark: SparkSession, raw_dir: str) -> Warehouse:
+def _wide(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> Warehouse:
     """Warehouse for outputs that join many staging tables: shared tables are written once."""
-    return Warehouse(spark, raw_dir, reuse=True)
+    return Warehouse(spark, raw_dir, as_of, reuse=True)
 
 
 # ------------------------------------------------------------------ current tables
@@ -295,21 +296,21 @@ def crm_activity_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.crm_activity_weekly(_wh(spark, raw_dir).crm_current)
 
 
-def booking_status_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+def booking_status_weekly(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Weekly invitees and events per event type and attendance bucket."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return reports.booking_status_weekly(wh.invitees, wh.as_of)
 
 
-def show_rate_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+def show_rate_weekly(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Weekly show rate per event type and setter."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return reports.show_rate_weekly(wh.invitees, wh.as_of)
 
 
-def deal_book_health(spark: SparkSession, raw_dir: str) -> DataFrame:
+def deal_book_health(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Open deal book per owner, pipeline, stage and status."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return reports.deal_book_health(wh.opportunities, wh.as_of)
 
 
@@ -328,9 +329,9 @@ def crm_version_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     return append_version_log(spark, wh.crm_raw, _path(spark, raw_dir, "crm_version_log"), R.CRM_RAW.key)
 
 
-def crm_changed_since(spark: SparkSession, raw_dir: str) -> DataFrame:
+def crm_changed_since(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Current CRM entities changed after each type's last completed load cursor (2 h lookback)."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return history.crm_changed_since(wh.crm_raw, wh.load_ledger, wh.as_of)
 
 
@@ -426,9 +427,9 @@ def raw_constraint_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     return results
 
 
-def source_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+def source_freshness(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Age of the newest row per landing table against warn and fail limits."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return quality.source_freshness(_landing(wh), wh.as_of)
 
 
@@ -450,6 +451,7 @@ def ingestion_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
         "note": wh.notes.select(F.col("note_id").alias("id")),
         "user": wh.users.select(F.col("user_id").alias("id")),
         "pipeline": wh.funnel_stages.select(F.col("pipeline_id").alias("id")),
+        "custom_field": crm.custom_field_types(wh.crm_current).select(F.col("field_id").alias("id")),
     }
     pairs = {t: (raw_ids(t), ids, 0.95) for t, ids in typed.items()}
     pairs["charge"] = (
@@ -460,21 +462,21 @@ def ingestion_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.ingestion_parity(pairs)
 
 
-def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Per loader run and entity type: latest state, idle loads and duplicate raw ids."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return quality.load_audit(wh.load_ledger, wh.booking_raw, wh.as_of)
 
 
-def operations_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
+def operations_panel(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Freshness, 7- and 30-day row counts and raw-to-mart lag per landing table."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return quality.operations_panel(_landing(wh), F.current_timestamp(), wh.as_of)
 
 
-def release_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+def release_gate(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Pass / warn / fail release gates; only hard failures block publishing."""
-    wh = _wide(spark, raw_dir)
+    wh = _wide(spark, raw_dir, as_of)
     fresh = quality.source_freshness(_landing(wh), wh.as_of)
     return quality.release_gate(
         wh.payments_fact, wh.revenue_detail, wh.payment_contact_bridge, wh.invitee_contact_match, wh.speed_to_lead,
@@ -599,9 +601,9 @@ def rep_directory(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).rep_directory
 
 
-def unknown_rep_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
+def unknown_rep_queue(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Unresolved rep keys ranked by their touches in the last 30 days."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     calls = wh.all_calls.select(
         F.col("user_id"), F.col("called_at").alias("touch_at"), "from_number", F.lit("call").alias("channel")
     )
@@ -612,20 +614,20 @@ def unknown_rep_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.unknown_rep_queue(calls.unionByName(msgs), wh.rep_directory, wh.as_of)
 
 
-def golden_contact(spark: SparkSession, raw_dir: str) -> DataFrame:
+def golden_contact(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """One wide record per contact: identity, campaigns, bookings, deals, checkout value, survey, owner."""
-    return _wh(spark, raw_dir).golden_contact
+    return _wh(spark, raw_dir, as_of).golden_contact
 
 
-def lead_journey(spark: SparkSession, raw_dir: str) -> DataFrame:
+def lead_journey(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Per contact: bookings, revenue, latest stage, dials, most active setter, closer and quality flag."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return wide.lead_journey(wh.contacts, wh.matched_bookings, wh.payments_fact, wh.opportunities, wh.outreach_fact, wh.users, wh.as_of)
 
 
-def master_lead(spark: SparkSession, raw_dir: str) -> DataFrame:
+def master_lead(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Wide lead record plus an orphan-revenue row so totals reconcile with the payments fact."""
-    wh = _wide(spark, raw_dir)
+    wh = _wide(spark, raw_dir, as_of)
     return wide.master_lead(wh.golden_contact, wh.first_last_touch, wh.payments, wh.stage_form_submissions, wh.calls, wh.contact_closer)
 
 
@@ -638,15 +640,15 @@ def revenue_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def funnel_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
+def funnel_conversion(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Weekly lead, contacted, booked, showed and won counts per campaign."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return wide.funnel_conversion(wh.contacts, wh.touches, wh.matched_bookings, wh.opportunities, wh.as_of)
 
 
-def appointment_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+def appointment_funnel(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Weekly cancellations by party, shows and no-shows per setter and campaign."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return wide.appointment_funnel(wh.matched_bookings, wh.contacts, wh.as_of)
 
 
@@ -689,9 +691,9 @@ def business_hours_sla(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dashboards.business_hours_sla(_wh(spark, raw_dir).follow_up)
 
 
-def unworked_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
+def unworked_aging(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Triggers with no attempt by age: under 1 h, 1 to 24 h, over 24 h."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return dashboards.unworked_aging(wh.follow_up, wh.as_of)
 
 
@@ -777,9 +779,9 @@ def work_by_rep(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scorecards.work_by_rep(wh.follow_up, wh.rep_directory)
 
 
-def weekly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+def weekly_trend(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Six headline speed metrics over the last 12 completed weeks, with week-over-week change."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return scorecards.weekly_trend(wh.speed_to_lead, wh.as_of)
 
 
@@ -815,9 +817,9 @@ def closer_effectiveness(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scorecards.closer_effectiveness(res, wh.meeting_features, wh.meeting_links, wh.opportunities)
 
 
-def healthcheck(spark: SparkSession, raw_dir: str) -> DataFrame:
+def healthcheck(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Warehouse health: landed tables at most 6 hours old, no ingestion parity failure, key marts non-empty."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     marts = {
         "speed_to_lead": wh.speed_to_lead, "payments_fact": wh.payments_fact, "stage_contacts": wh.stage_contacts,
         "stage_opportunities": wh.opportunities,
@@ -846,27 +848,27 @@ def close_rate_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dashboards.close_rate_breakdown(wh.speed_to_lead, wh.contacts, wh.setter_attribution, wh.opportunities)
 
 
-def top_sources_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+def top_sources_daily(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Daily bookings over 90 days for the 10 busiest lead sources, the rest as other."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return dashboards.top_sources_daily(wh.speed_to_lead, wh.contacts, wh.as_of)
 
 
-def recent_examples(spark: SparkSession, raw_dir: str) -> DataFrame:
+def recent_examples(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The 12 newest untouched triggers with their age, and the 12 most recently reached."""
-    wh = _wide(spark, raw_dir)
+    wh = _wide(spark, raw_dir, as_of)
     return dashboards.recent_examples(wh.speed_to_lead, wh.as_of)
 
 
-def qualified_appointments(spark: SparkSession, raw_dir: str) -> DataFrame:
+def qualified_appointments(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Attended appointments per month and UTM source and campaign, with attendees and tracked share."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return dashboards.qualified_appointments(wh.invitee_attendance, wh.as_of)
 
 
-def pre_appointment_outreach(spark: SparkSession, raw_dir: str) -> DataFrame:
+def pre_appointment_outreach(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Per booking week and host: appointments reached before their start, and show rates reached or not."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, as_of)
     return dashboards.pre_appointment_outreach(wh.matched_bookings, wh.touches, wh.as_of)
 
 
@@ -885,3 +887,135 @@ def first_attempt_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 16 most common channel, status and outcome combinations of first attempts, with the automated share."""
     wh = _wh(spark, raw_dir)
     return dashboards.first_attempt_outcomes(wh.lead_triggers, wh.touches)
+
+
+# ------------------------------------------------------- campaigns, links and routing
+def campaign_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reporting campaign class of every contact, now and at first touch."""
+    return _wide(spark, raw_dir).campaign_classes
+
+
+def lead_source_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every lead source seen on contacts, described and marked as paid or organic."""
+    wh = _wh(spark, raw_dir)
+    return campaigns.lead_source_catalog(wh.contacts, wh.raw("campaign_rules"))
+
+
+def unbooked_conversion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly conversion of leads who filled a form without booking, per setter and campaign class."""
+    wh = _wide(spark, raw_dir)
+    booked = wh.invitee_contact_match.join(wh.invitees.select("invitee_id", "created_at"), "invitee_id")
+    return campaigns.unbooked_conversion(wh.form_submissions, booked, wh.calls, wh.messages, wh.campaign_classes)
+
+
+def ad_spend_return(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Monthly advertising spend beside the leads, appointments and revenue it brought (default time: the newest landed booking row)."""
+    wh = _wide(spark, raw_dir)
+    now = F.lit(as_of or wh.booking_raw.agg(F.max("ingested_at")).first()[0]).cast("timestamp")
+    return campaigns.ad_spend_return(wh.raw("ad_spend"), wh.contacts, wh.invitee_contact_match, wh.invitees, wh.payments, wh.revenue_detail, now)
+
+
+def bookings_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every booked event with its contact and the opportunity that was active when it was booked."""
+    return _wide(spark, raw_dir).bookings_fact
+
+
+def form_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every form submission with the contact's opportunity nearest in time."""
+    wh = _wide(spark, raw_dir)
+    return links.form_attribution(wh.stage_form_submissions, wh.contacts, wh.opportunities, wh.crm_current)
+
+
+def opportunity_historical_owner(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Name, team and role each opportunity's owner had when it was last updated."""
+    wh = _wh(spark, raw_dir)
+    return links.opportunity_historical_owner(wh.opportunities, wh.crm_current, wh.raw("rep_history"))
+
+
+def payment_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every paid payment with its payer's contact and that contact's campaign classes."""
+    wh = _wide(spark, raw_dir)
+    return links.payment_lines(wh.card_payments, wh.checkout_transactions, wh.contacts, wh.campaign_classes)
+
+
+def duplicate_contacts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Contacts that are the same person through shared emails or phones, and the one to keep."""
+    return links.duplicate_contacts(_wide(spark, raw_dir).contacts)
+
+
+def routing_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed routing-form submissions with their form and the booking that followed."""
+    return _wh(spark, raw_dir).routing_submissions.select(*routing.COLUMNS)
+
+
+def routing_weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly routing-form submissions per form and status."""
+    return routing.routing_weekly(_wh(spark, raw_dir).routing_submissions)
+
+
+def survey_goal_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Primary goal and obstacle in each survey response."""
+    return surveys.survey_goal_classes(_wh(spark, raw_dir).survey_responses)
+
+
+def refund_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments marked as refunded beside the refund records that exist."""
+    wh = _wh(spark, raw_dir)
+    checkout = payments.stage_checkout_transactions(wh.checkout_current)
+    return integrity.refund_parity(checkout, payments.checkout_refunds(wh.checkout_current), wh.card_payments, wh.card_refunds)
+
+
+def field_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How well landing URLs, UTM fields and the pipeline taxonomy are filled, against fixed limits."""
+    wh = _wh(spark, raw_dir)
+    return integrity.field_coverage(wh.stage_form_submissions, wh.crm_current, wh.opportunities, wh.funnel_taxonomy)
+
+
+def integrity_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether facts refer to records that exist and marts keep their own rules."""
+    wh = _wide(spark, raw_dir)
+    return integrity.integrity_checks(wh.opportunities, wh.outreach_fact, wh.contacts, wh.crm_current, wh.funnel_stages, wh.booking_current,
+                                      wh.bookings_fact, wh.stage_bookings, wh.card_payments, wh.speed_to_lead)
+
+
+# ------------------------------------------------------------------ published warehouse
+# Published tables by layer, each with the warehouse attribute that holds it.
+PUBLISHED = {
+    "current": {name: name for name in ("crm_current", "booking_current", "card_current", "checkout_current", "survey_current", "meeting_current")},
+    "staging": {
+        "stage_contacts": "stage_contacts", "stage_opportunities": "opportunities", "stage_messages": "messages", "stage_calls": "calls",
+        "stage_form_submissions": "stage_form_submissions", "stage_bookings": "stage_bookings", "stage_card_payments": "stage_card_payments",
+        "stage_checkout_transactions": "checkout_transactions", "stage_survey_responses": "survey_responses", "stage_meetings": "stage_meetings",
+    },
+    "mart": {"payments_fact": "payments_fact", "revenue_detail": "revenue_detail", "speed_to_lead": "speed_to_lead"},
+}
+
+
+def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish current, then staging, then mart tables from one reading of the landed rows; returns each table's rows.
+
+    Each layer reads the tables published before it, so landed payloads are deduplicated and parsed once.
+    """
+    wh = _wh(spark, raw_dir)
+    counts = []
+    for layer, tables in PUBLISHED.items():
+        if layer == "staging":
+            wh.contacts = materialize(wh.contacts)
+        if layer == "mart":
+            wh.payments = materialize(wh.payments)
+        for name, attribute in tables.items():
+            stored = VersionedTable(spark, _path(spark, raw_dir, f"published/{name}")).commit(getattr(wh, attribute))
+            setattr(wh, attribute, stored)
+            counts.append((layer, name, stored.count()))
+    return spark.createDataFrame(counts, "layer string, table_name string, row_count long")
+
+
+def published_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """A warehouse that reads the tables of the last refresh and derives all others from them."""
+    wh = _wh(spark, raw_dir)
+    for tables in PUBLISHED.values():
+        for name, attribute in tables.items():
+            stored = VersionedTable(spark, _path(spark, raw_dir, f"published/{name}")).read()
+            if stored is not None:
+                setattr(wh, attribute, stored)
+    return wh

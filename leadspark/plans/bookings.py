@@ -36,7 +36,7 @@ SELF_SOURCE_PATTERN = "(?i)hear about"
 SELF_GOAL_PATTERN = "(?i)goal"
 
 
-def _uri_tail(c) -> F.Column:
+def uri_tail(c) -> F.Column:
     return F.nullif(F.regexp_extract(c, r"([^/]+)/?$", 1), F.lit(""))
 
 
@@ -57,7 +57,7 @@ def parse_events(current: DataFrame) -> DataFrame:
         F.col("entity_id").alias("event_id"),
         j["name"].alias("event_name"),
         C.lower_trim(j.status).alias("event_status"),
-        _uri_tail(j.event_type).alias("event_type_id"),
+        uri_tail(j.event_type).alias("event_type_id"),
         parse_event_time(j.start_time).alias("start_time"),
         parse_event_time(j.end_time).alias("end_time"),
         parse_event_time(j.created_at).alias("created_at"),
@@ -71,7 +71,7 @@ def parse_invitees(current: DataFrame) -> DataFrame:
     j = F.col("p")
     return p.select(
         F.col("entity_id").alias("invitee_id"),
-        F.coalesce(F.col("parent_id"), _uri_tail(j.event)).alias("event_id"),
+        F.coalesce(F.col("parent_id"), uri_tail(j.event)).alias("event_id"),
         C.email_norm(j.email).alias("invitee_email"),
         j["name"].alias("invitee_name"),
         C.lower_trim(j.status).alias("invitee_status"),
@@ -102,6 +102,13 @@ def event_urls(current: DataFrame) -> DataFrame:
     return parse_events(current).select("event_id", "event_type_id").join(types, "event_type_id").select("event_id", "scheduling_url")
 
 
+def event_cancellations(current: DataFrame) -> DataFrame:
+    """When each canceled current event was last updated."""
+    p = current.where(F.col("entity_type") == "scheduled_event").select(F.col("entity_id").alias("event_id"), F.from_json("payload_json", EVENT_SCHEMA).alias("p"))
+    canceled = C.lower_trim("p.status").isin("canceled", "cancelled")
+    return p.where(canceled).select("event_id", parse_event_time("p.updated_at").alias("canceled_at"))
+
+
 def primary_invitees(invitees: DataFrame) -> DataFrame:
     """One invitee per event: active first, then earliest created, then smallest id."""
     counts = invitees.groupBy("event_id").agg(F.count("*").cast("int").alias("invitee_count"))

@@ -409,17 +409,20 @@ CUSTOM_FIELD_DEF_SCHEMA = _text_schema("id", "name", "fieldKey", "dataType")
 CUSTOM_VALUES_SCHEMA = _text_schema("customFields")
 
 
-def contact_custom_fields(current: DataFrame) -> DataFrame:
-    """Long table of contact custom field values typed by the field definition."""
+def custom_field_types(current: DataFrame) -> DataFrame:
+    """``field_id, data_type`` of each current field definition (newest version over tenants)."""
+    from leadspark.operators.ranking import latest_by_key
+
     defs = _parsed(current, "custom_field", CUSTOM_FIELD_DEF_SCHEMA).select(
         F.col("entity_id").alias("field_id"), F.upper(C.strip_all(F.col("p.dataType"))).alias("data_type"), "ingested_at",
         "updated_at_ts", "event_ts", "payload_json",
     )
-    from leadspark.operators.ranking import latest_by_key
+    return latest_by_key(defs, ["field_id"], ["updated_at_ts", "event_ts", "ingested_at", "payload_json"]).select("field_id", "data_type")
 
-    defs = latest_by_key(defs, ["field_id"], ["updated_at_ts", "event_ts", "ingested_at", "payload_json"]).select(
-        "field_id", "data_type"
-    )
+
+def contact_custom_fields(current: DataFrame) -> DataFrame:
+    """Long table of contact custom field values typed by the field definition."""
+    defs = custom_field_types(current)
     item = T.ArrayType(T.StructType([T.StructField("id", T.StringType()), T.StructField("value", T.StringType())]))
     contacts = current.where(F.col("entity_type") == "contact").select(
         "location_id", F.col("entity_id").alias("contact_id"),

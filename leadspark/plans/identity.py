@@ -20,13 +20,9 @@ CONTACT_ENTITY = ("location_id", "contact_id")
 FAR_FUTURE_MICROS = 2**62
 
 
-def _recency_pref() -> F.Column:
-    """Latest last-seen contact first, then the smaller contact id."""
-    return F.struct(
-        F.coalesce(-F.unix_micros("last_seen_at"), F.lit(FAR_FUTURE_MICROS)).alias("r"),
-        F.col("contact_id"),
-        F.col("location_id"),
-    )
+def last_seen_first(*ids: str) -> F.Column:
+    """Preference for the latest last-seen contact, then for the smallest ids in the given order."""
+    return F.struct(F.coalesce(-F.unix_micros("last_seen_at"), F.lit(FAR_FUTURE_MICROS)).alias("r"), *(F.col(c) for c in ids))
 
 
 def _lowest_key_pref() -> F.Column:
@@ -50,7 +46,7 @@ def invitee_contact_match(invitees: DataFrame, contacts: DataFrame) -> DataFrame
     recs = invitees.select("invitee_id", "event_id", "invitee_email").withColumn(
         "_canon", C.email_canon("invitee_email")
     )
-    pref = _recency_pref()
+    pref = last_seen_first("contact_id", "location_id")
     tiers = [
         Tier("exact_email", 1.00, F.col("invitee_email"), contact_candidates(contacts, F.col("email_norm"), pref)),
         Tier("canonical_email", 0.95, F.col("_canon"), contact_candidates(contacts, F.col("email_canon"), pref)),
@@ -68,7 +64,7 @@ def invitee_contact_match(invitees: DataFrame, contacts: DataFrame) -> DataFrame
 def survey_contact_match(responses: DataFrame, contacts: DataFrame) -> DataFrame:
     """Survey responses to contacts: exact email 1.00, canonical 0.95, answered phone 0.90."""
     recs = responses.select("response_id", "email", "phone_last10").withColumn("_canon", C.email_canon("email"))
-    pref = _recency_pref()
+    pref = last_seen_first("contact_id", "location_id")
     tiers = [
         Tier("exact_email", 1.00, F.col("email"), contact_candidates(contacts, F.col("email_norm"), pref)),
         Tier("canonical_email", 0.95, F.col("_canon"), contact_candidates(contacts, F.col("email_canon"), pref)),

@@ -88,6 +88,38 @@ def stage_survey_responses(survey_current: DataFrame) -> DataFrame:
     return p.select(*cols)
 
 
+# Parts of a struggle that name a goal or an obstacle; the first class with a hit counts.
+GOALS = {
+    "Increase Leads & Revenue": "lead|client|customer|book|appointment|call|close|sale|revenue|income|cash",
+    "Clarify Offer & Positioning": "offer|niche|position|messag|brand",
+    "Improve Marketing & Audience Growth": "content|social|instagram|tiktok|ads|marketing|audience",
+    "Build Systems & Scale Capacity": "system|process|automat|team|operation|workflow|scale|time",
+    "Strengthen Mindset & Consistency": "mindset|confidence|fear|overwhelm|consisten|motivat",
+}
+OBSTACLES = {
+    "Lead Generation": "lead|client|customer|audience|traffic",
+    "Sales Conversion": "close|sale|convert|book|appointment|follow.?up",
+    "Time & Capacity": "time|capacity|overwhelm|burnout|consisten",
+    "Offer & Positioning Clarity": "offer|niche|position|messag|clarity",
+    "Systems & Operations": "system|process|automat|workflow|team|operation",
+    "Mindset & Confidence": "mindset|confidence|fear|motivat",
+    "Marketing Execution": "content|social|instagram|tiktok|ads|marketing",
+}
+
+
+def survey_goal_classes(responses: DataFrame) -> DataFrame:
+    """Primary goal and primary obstacle in each response's free-text struggle."""
+    text = F.lower("struggle")
+
+    def first_hit(classes: dict[str, str]) -> F.Column:
+        out = F.when(text.isNull(), F.lit(None).cast("string"))
+        for name, parts in classes.items():
+            out = out.when(text.rlike(f"(?s){parts}"), name)
+        return out.otherwise("Other / Unclassified")
+
+    return responses.select("response_id", "struggle", first_hit(GOALS).alias("primary_goal"), first_hit(OBSTACLES).alias("primary_obstacle"))
+
+
 def survey_answers(survey_current: DataFrame) -> DataFrame:
     """One row per response and field; a field repeated in one response keeps the last element."""
     p = parsed_responses(survey_current)

@@ -160,11 +160,44 @@ FUNNEL_TAXONOMY = RawTable(
     (),
 )
 
+ROUTING_RAW = RawTable("routing_raw", BOOKING_RAW.schema, BOOKING_RAW.key, BOOKING_RAW.version_order)
+
+AD_SPEND = RawTable(
+    "ad_spend",
+    _schema(
+        ("report_date", D), ("platform", S), ("ad_campaign_id", S), ("utm_source", S), ("utm_campaign", S),
+        ("spend_minor", L), ("impressions", L), ("clicks", L), ("ingested_at", TS),
+    ),
+    ("report_date", "platform", "ad_campaign_id"),
+    ("ingested_at", "spend_minor", "utm_campaign", "utm_source"),
+)
+
+REP_HISTORY = RawTable(
+    "rep_history",
+    _schema(
+        ("user_id", S), ("name", S), ("role", S), ("team", S), ("is_active", B), ("valid_from", TS), ("valid_to", TS),
+        ("updated_at", TS),
+    ),
+    ("user_id", "valid_from"),
+    ("updated_at",),
+)
+
+CAMPAIGN_RULES = RawTable(
+    "campaign_rules",
+    _schema(
+        ("rule_order", L), ("campaign_class", S), ("match_on", S), ("pattern", S), ("is_regex", B),
+        ("source_description", S), ("is_paid", B),
+    ),
+    ("rule_order", "campaign_class", "match_on", "pattern"),
+    (),
+)
+
 RAW_TABLES: dict[str, RawTable] = {
     t.name: t
     for t in (
         CRM_RAW, BOOKING_RAW, CARD_RAW, CHECKOUT_RAW, SURVEY_RAW, MEETING_RAW,
         BOOKING_WEBHOOKS, MEETING_REVIEWS, LOAD_LEDGER, REP_ROSTER, OFFER_RULES, FUNNEL_TAXONOMY,
+        ROUTING_RAW, AD_SPEND, REP_HISTORY, CAMPAIGN_RULES,
     )
 }
 

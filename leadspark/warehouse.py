@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.plans import marts, wide, attribution, bookings, crm, identity, meetings, meetings_stage, payments, reports, revenue, speed, surveys
+from leadspark.plans import campaigns, links, marts, routing, wide, attribution, bookings, crm, identity, meetings, meetings_stage, payments, reports, revenue, speed, surveys
 from leadspark.session import materialize
 from leadspark.sources import raw as R
 from leadspark.sources.current import current_versions
@@ -304,6 +304,19 @@ class Warehouse:
         )
         return m.join(self.meetings.select("meeting_id", "started_at", "recorder_email", "title"), "meeting_id")
 
+    @cached_property
+    def campaign_classes(self) -> DataFrame:
+        return self._shared(campaigns.campaign_classes(self.contacts, self.crm_raw, self.raw("campaign_rules")))
+
+    @cached_property
+    def bookings_fact(self) -> DataFrame:
+        cancellations = bookings.event_cancellations(self.booking_current)
+        return links.bookings_fact(self.stage_bookings, cancellations, self.contacts, self.opportunities, self.users)
+
+    @cached_property
+    def routing_submissions(self) -> DataFrame:
+        return routing.routing_submissions(current_versions(self.raw("routing_raw"), R.ROUTING_RAW))
+
     # --------------------------------------------------------------------- speed to lead
     @cached_property
     def lead_triggers(self) -> DataFrame:
