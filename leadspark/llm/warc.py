@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from leadspark.session import checkpoint_dir, materialize
 
 ARCHIVE_BYTES = 32 << 20  # payload bytes of an archive, about
+RANGE_ENTRIES = 50_000  # index entries that one task merges, about
 PAGE = "urn:page:"
 ENTRY = ("url_key string, captured string, page_id long, url string, record_type string, refers_to long, "
          "payload_digest string, payload_bytes long, archive string, offset long")
@@ -159,7 +160,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     entries = materialize(files.mapInPandas(runs, ENTRY))
-    return entries.repartitionByRange("url_key", "captured", "page_id").mapInPandas(merge, ENTRY)
+    ranges = 1 + entries.count() // RANGE_ENTRIES
+    return entries.repartitionByRange(ranges, "url_key", "captured", "page_id").mapInPandas(merge, ENTRY)
 
 
 def archive(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
