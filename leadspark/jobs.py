@@ -661,7 +661,7 @@ def unbooked_lead_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
 def rep_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly setter and closer metrics per rep with the role inferred per week."""
     wh = _wide(spark, raw_dir)
-    return wide.rep_scorecard(wh.speed_to_lead, wh.setter_attribution, wh.meetings, wh.meeting_rule_labels, wh.opportunities)
+    return wide.rep_scorecard(wh.speed_to_lead, wh.setter_attribution, wh.meetings, wh.meeting_rule_labels, wh.opportunities, wh.users)
 
 
 def follow_up_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -770,7 +770,9 @@ def buyer_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 def revenue_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row: gross, net, refunds, unreleased payouts, plan share and unassigned share of buyers."""
     wh = _wh(spark, raw_dir)
-    return scorecards.revenue_summary(wh.payments, wh.checkout_transactions, wh.checkout_refunds, revenue_funnel(spark, raw_dir))
+    card = wh.card_refunds.where(~F.coalesce(F.col("status").isin("failed", "canceled"), F.lit(False)))
+    refunds = wh.checkout_refunds.select("refund_amount").unionByName(card.select(F.col("amount").alias("refund_amount")))
+    return scorecards.revenue_summary(wh.payments, wh.checkout_transactions, refunds, revenue_funnel(spark, raw_dir))
 
 
 def work_by_rep(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -794,13 +796,15 @@ def calendar_days(spark: SparkSession, raw_dir: str) -> DataFrame:
 def rep_identity_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per day and trigger type (and all): touched triggers credited to a resolved rep."""
     wh = _wh(spark, raw_dir)
-    return scorecards.rep_identity_coverage(wh.speed_to_lead, wh.setter_attribution)
+    return scorecards.rep_identity_coverage(wh.speed_to_lead, wh.setter_attribution, wh.users)
 
 
 def meeting_match_diagnostics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Why meeting participants did or did not match a contact, with shares."""
     wh = _wh(spark, raw_dir)
-    return scorecards.meeting_match_diagnostics(wh.meeting_participant_match, wh.meetings)
+    matches = wh.meeting_participant_match.select("meeting_id", "participant_email", "contact_id", "match_method", "candidate_count")
+    guests = wh.stage_meetings.select("meeting_id", "participant_email", "participant_name").distinct()
+    return scorecards.meeting_match_diagnostics(guests.join(matches, ["meeting_id", "participant_email"], "left"), wh.meetings)
 
 
 def meeting_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:

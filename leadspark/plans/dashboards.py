@@ -475,7 +475,7 @@ def identity_gaps(payments: DataFrame) -> DataFrame:
     email = F.nullif(F.trim(F.col("payer_email")), F.lit(""))
     phone = F.nullif(F.regexp_replace(F.col("payer_phone"), "[^0-9]", ""), F.lit(""))
     cause = (
-        F.when(F.col("match_status") != "unmatched", F.col("match_status"))
+        F.when((F.col("match_status") != "unmatched") & (F.col("match_method") != "email_only"), F.col("match_status"))
         .when(email.isNotNull(), "email_not_in_crm")
         .when(phone.isNotNull(), "phone_not_in_crm")
         .otherwise("no_keys")

@@ -171,10 +171,14 @@ def calendar_days(dates: DataFrame) -> DataFrame:
     )
 
 
-def rep_identity_coverage(speed: DataFrame, setters: DataFrame) -> DataFrame:
-    """Per day and scope (each trigger type, and ``all``): touched triggers and the share credited to a resolved rep."""
-    j = speed.where(F.col("touch_id").isNotNull()).join(setters, ["trigger_type", "trigger_id"], "left")
-    resolved = F.col("setter_key").isNotNull() & (F.coalesce(F.col("setter_source"), F.lit("unknown")) != "unknown")
+def rep_identity_coverage(speed: DataFrame, setters: DataFrame, users: DataFrame) -> DataFrame:
+    """Per day and scope (each trigger type, and ``all``): touched triggers and the share credited to a resolved rep.
+
+    A rep is resolved if the CRM's users hold the id or email credited; automation is nobody.
+    """
+    known = users.select(F.explode(F.array_compact(F.array("user_id", "email"))).alias("setter_key")).distinct().withColumn("_known", F.lit(True))
+    j = speed.where(F.col("touch_id").isNotNull()).join(setters, ["trigger_type", "trigger_id"], "left").join(known, "setter_key", "left")
+    resolved = F.col("_known") & ~F.col("setter_source").isin("unknown", "automation")
     per_type = j.groupBy(F.col("trigger_at").cast("date").alias("day"), F.col("trigger_type").alias("scope")).agg(
         F.count(F.lit(1)).alias("touched"), F.count_if(resolved).alias("resolved")
     )

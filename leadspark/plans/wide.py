@@ -369,12 +369,19 @@ def unbooked_lead_quality(submissions: DataFrame, bookings: DataFrame, touches:
     return g
 
 
-def rep_scorecard(speed: DataFrame, setters: DataFrame, meetings: DataFrame, rule_labels: DataFrame, opportunities: DataFrame) -> DataFrame:
+def rep_scorecard(speed: DataFrame, setters: DataFrame, meetings: DataFrame, rule_labels: DataFrame, opportunities: DataFrame, users: DataFrame) -> DataFrame:
     """Weekly setter and closer metrics side by side, with the role inferred per week.
 
-    Rates are ratios of sums over the week, never averages of rates.
+    Rates are ratios of sums over the week, never averages of rates. Meetings name reps by email, the CRM by user
+    id; emails of known users count for their user id.
     """
-    s = speed.join(setters, ["trigger_type", "trigger_id"]).where(F.col("setter_key").isNotNull())
+    ids = users.where(F.col("email").isNotNull()).groupBy(F.col("email").alias("_email")).agg(F.min("user_id").alias("_user_id"))
+
+    def by_user(rows: DataFrame, column: str) -> DataFrame:
+        named = rows.join(ids, F.col(column) == F.col("_email"), "left")
+        return named.withColumn(column, F.coalesce("_user_id", column)).drop("_email", "_user_id")
+
+    s = by_user(speed.join(setters, ["trigger_type", "trigger_id"]).where(F.col("setter_key").isNotNull()), "setter_key")
     setter_side = s.groupBy(week_start("trigger_at").alias("week"), F.col("setter_key").alias("rep_key")).agg(
         F.count(F.lit(1)).alias("triggers_touched"),
         F.count_if("within_sla").alias("within_sla"),
@@ -383,7 +390,7 @@ def rep_scorecard(speed: DataFrame, setters: DataFrame, meetings: DataFrame, rul
     m = meetings.select("meeting_id", F.lower("recorder_email").alias("rep_key"), "started_at").join(
         rule_labels.where(F.col("label") == "sales").select("meeting_id"), "meeting_id", "left_semi"
     )
-    calls = m.groupBy(week_start("started_at").alias("week"), "rep_key").agg(F.count(F.lit(1)).alias("sales_calls"))
+    calls = by_user(m, "rep_key").groupBy(week_start("started_at").alias("week"), "rep_key").agg(F.count(F.lit(1)).alias("sales_calls"))
     wins = opportunities.where((F.col("status") == "won") & F.col("owner_id").isNotNull()).groupBy(
         week_start(F.coalesce("last_status_change_at", "updated_at")).alias("week"), F.col("owner_id").alias("rep_key")
     ).agg(F.count(F.lit(1)).alias("wins"), F.sum(F.coalesce("amount", F.lit(0.0))).alias("won_value"))

@@ -250,7 +250,7 @@ def test_identity_gaps_causes_and_shares(spark):
     # Payer emails and phones are made up for the test.
     rows = [
         ("card", "p1", T0, True, Decimal("10.00"), "a@x.com", None, "matched", "exact_email"),
-        ("card", "p2", T0, True, Decimal("20.00"), "b@x.com", None, "unmatched", "unmatched"),
+        ("card", "p2", T0, True, Decimal("20.00"), "b@x.com", None, "matched", "email_only"),
         ("card", "p3", T0, True, Decimal("5.00"), " ", "(555) 010-0000", "unmatched", "unmatched"),
         ("card", "p4", T0, True, Decimal("5.00"), None, "--", "unmatched", "unmatched"),
         ("card", "p5", T0, False, Decimal("99.00"), None, None, "unmatched", "unmatched"),

@@ -69,14 +69,15 @@ def test_rep_identity_coverage_adds_all_scope(spark):
         ("booking", "t1", T0, "x1"), ("booking", "t2", T0, "x2"), ("form_fill", "t3", T0, "x3"),
         ("form_fill", "t4", T0, None), ("booking", "t5", T0 + dt.timedelta(days=1), "x5"),
     ]
-    setters = [("booking", "t1", "u1", "touch"), ("booking", "t2", None, "unknown"), ("form_fill", "t3", "auto", "automation")]
+    setters = [("booking", "t1", "u1", "touch"), ("booking", "t2", "gone", "touch"), ("form_fill", "t3", "automation", "automation")]
+    users = spark.createDataFrame([("u1", "u1@x.com"), ("u2", None)], "user_id string, email string")
     sdf = spark.createDataFrame(speed, "trigger_type string, trigger_id string, trigger_at timestamp, touch_id string")
     adf = spark.createDataFrame(setters, "trigger_type string, trigger_id string, setter_key string, setter_source string")
-    got = {(str(r["day"]), r["scope"]): (r["touched"], r["resolved"], r["resolved_share"]) for r in S.rep_identity_coverage(sdf, adf).collect()}
+    got = {(str(r["day"]), r["scope"]): (r["touched"], r["resolved"], r["resolved_share"]) for r in S.rep_identity_coverage(sdf, adf, users).collect()}
     assert got == {
         ("2025-03-03", "booking"): (2, 1, 0.5),
-        ("2025-03-03", "form_fill"): (1, 1, 1.0),
-        ("2025-03-03", "all"): (3, 2, 2 / 3),
+        ("2025-03-03", "form_fill"): (1, 0, 0.0),
+        ("2025-03-03", "all"): (3, 1, 1 / 3),
         ("2025-03-04", "booking"): (1, 0, 0.0),
         ("2025-03-04", "all"): (1, 0, 0.0),
     }
