@@ -8,7 +8,7 @@ under the session's table root (see ``leadspark.session.table_root``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 import datetime as dt
 
@@ -385,10 +385,15 @@ def stage_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def user_history_scd2(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type-2 history of CRM users built from every directory snapshot, stored as a table version."""
-    wh = _wh(spark, raw_dir)
-    built = history.user_history(history.user_snapshots(wh.crm_raw))
-    return VersionedTable(spark, _path(spark, raw_dir, "user_history")).commit(built)
+    """Type-2 history of CRM users: directory snapshots not applied yet are merged into the stored history."""
+    snapshots = history.user_snapshots(_wh(spark, raw_dir).crm_raw)
+    table = VersionedTable(spark, _path(spark, raw_dir, "user_history"))
+    stored = table.read()
+    if stored is None:
+        return table.commit(history.user_history(snapshots))
+    applied = stored.agg(F.max("last_seen_at")).first()[0]
+    fresh = snapshots if applied is None else snapshots.where(F.col("snapshot_at") > F.lit(applied))
+    return stored if fresh.isEmpty() else table.commit(history.merge_user_history(stored, fresh))
 
 
 def volume_history(spark: SparkSession, raw_dir: str, as_of_day: dt.date | None = None) -> DataFrame:
@@ -468,19 +473,25 @@ def load_audit(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = No
     return quality.load_audit(wh.load_ledger, wh.booking_raw, wh.as_of)
 
 
+def _published_at(spark: SparkSession, raw_dir: str) -> Column:
+    """When the marts were last published (the oldest of them), NULL if one never was."""
+    times = [VersionedTable(spark, _path(spark, raw_dir, f"published/{name}")).committed_at() for name in PUBLISHED["mart"]]
+    return F.lit(None if None in times else min(times)).cast("timestamp")
+
+
 def operations_panel(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Freshness, 7- and 30-day row counts and raw-to-mart lag per landing table."""
     wh = _wh(spark, raw_dir, as_of)
-    return quality.operations_panel(_landing(wh), F.current_timestamp(), wh.as_of)
+    return quality.operations_panel(_landing(wh), _published_at(spark, raw_dir), wh.as_of)
 
 
 def release_gate(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Pass / warn / fail release gates; only hard failures block publishing."""
-    wh = _wide(spark, raw_dir, as_of)
+    """Pass / warn / fail release gates over the published marts, else over marts built here; only hard failures block."""
+    wh = published_warehouse(spark, raw_dir, as_of, reuse=True)
     fresh = quality.source_freshness(_landing(wh), wh.as_of)
     return quality.release_gate(
         wh.payments_fact, wh.revenue_detail, wh.payment_contact_bridge, wh.invitee_contact_match, wh.speed_to_lead,
-        fresh, wh.as_of,
+        fresh, wh.as_of, _published_at(spark, raw_dir),
     )
 
 
@@ -665,8 +676,8 @@ def rep_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def follow_up_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per trigger: first attempt, first connection, first human response and automated touch."""
-    return _wh(spark, raw_dir).follow_up
+    """Per trigger: first attempt, connection, human response and automated touch, beside its type's counts and rates."""
+    return wide.follow_up_quality(materialize(_wh(spark, raw_dir).follow_up))
 
 
 # ------------------------------------------------------------------ dashboard cuts
@@ -995,6 +1006,12 @@ PUBLISHED = {
 }
 
 
+def expected_totals_check(spark: SparkSession, raw_dir: str, expected: DataFrame) -> DataFrame:
+    """Leads, applicants and revenue of the marts against ``expected`` totals (metric, expected) kept elsewhere."""
+    wh = _wide(spark, raw_dir)
+    return integrity.expected_totals_check(integrity.mart_totals(wh.contacts, wh.survey_contact_match, wh.revenue_detail), expected)
+
+
 def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish current, then staging, then mart tables from one reading of the landed rows; returns each table's rows.
 
@@ -1014,9 +1031,9 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "layer string, table_name string, row_count long")
 
 
-def published_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
+def published_warehouse(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None, reuse: bool = False) -> Warehouse:
     """A warehouse that reads the tables of the last refresh and derives all others from them."""
-    wh = _wh(spark, raw_dir)
+    wh = Warehouse(spark, raw_dir, as_of, reuse=reuse)
     for tables in PUBLISHED.values():
         for name, attribute in tables.items():
             stored = VersionedTable(spark, _path(spark, raw_dir, f"published/{name}")).read()

@@ -1,24 +1,24 @@
 """As-of and nearest-in-time joins without pair explosion.
 
 Spark has no native as-of join, and the textbook rewrite (join every later pair,
-then rank) is quadratic per key. Here both sides are unioned and a running
-``min``/``max`` of a struct ``(ts, tie-breaks..., payload...)`` is taken over a
-window, in two levels so a key holding a large share of the rows cannot
-overload one task:
+then rank) is quadratic per key. Here both sides are unioned once and a running
+``min``/``max`` of a struct ``(ts, tie-breaks..., payload...)`` is taken over
+windows, so that a key holding a large share of either side cannot overload one task:
 
 1. Within ``(key, time bucket)``: the exact answer when a match lies in the same
-   bucket as the left row. A partition holds one key's rows of one bucket only,
-   so a key with millions of right rows is spread over its buckets.
-2. Per key, over per-bucket summaries ``(key, bucket, best right row)`` built
-   with a partial aggregate, plus the left rows: the answer from a later
-   (forward) or earlier (backward) bucket. The right side contributes at most
-   one row per bucket of the key's time span, so its share of a partition
-   depends on the span, not on the data volume.
+   bucket as the left row. The last row of a bucket has seen all of its right rows
+   and so yields the bucket's best one.
+2. Per key, over one best right row and one left row a bucket: the answer from a
+   later (forward) or earlier (backward) bucket. A partition grows with the key's
+   span of time, not with its rows.
+3. Within ``(key, time bucket)`` again, that answer reaches the bucket's other left rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,66 +50,75 @@ def asof_join(
     unmatched ones get NULL match columns. Output: left columns plus ``prefix + ts`` and
     ``prefix + c`` for each payload column.
     """
+    picks = {prefix: (F.lit(True), payload)}
+    return asof_join_each(left, right, by, left_ts, right_ts, picks, direction, tie, bucket_seconds)
+
+
+def asof_join_each(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_ts: str,
+    right_ts: str,
+    picks: Mapping[str, tuple[Column, Sequence[str]]],
+    direction: str = "forward",
+    tie: Sequence[Column] = (),
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Several as-of joins with the same sides in one pass, each among the right rows that meet its condition.
+
+    ``picks`` maps a column prefix to (condition on right rows, payload columns); otherwise as ``asof_join``.
+    """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
     by = list(by)
     forward = direction == "forward"
     pick = F.min if forward else F.max
+    n = range(len(picks))
 
     tie_cols = [t.alias(f"_tie{i}") for i, t in enumerate(tie)]
-    match = F.struct(F.col(right_ts).alias("ts"), *tie_cols, *[F.col(c).alias(c) for c in payload])
-    r = right.where(F.col(right_ts).isNotNull())
-    for k in by:
-        r = r.where(F.col(k).isNotNull())
-    r = r.select(*[F.col(k) for k in by], F.col(right_ts).alias("_ts"), match.alias("_m"))
-    r = r.withColumn("_b", _bucket(F.col("_ts"), bucket_seconds))
-    match_type = r.schema["_m"].dataType
-
-    # One chain over the union of left rows (kind 1), right rows (kind 0) and per-bucket
-    # right summaries (kind 2), so the left input is referenced once and nested as-of
-    # joins keep a linear plan.
-    l = (
-        left.withColumn("_ts", F.col(left_ts))
-        .withColumn("_b", _bucket(F.col(left_ts), bucket_seconds))
-        .withColumn("_kind", F.lit(1))
-        .withColumn("_m", F.lit(None).cast(match_type))
-    )
-    summary = r.groupBy(*by, "_b").agg(pick("_m").alias("_m")).withColumn("_kind", F.lit(2))
-    both = l.unionByName(r.withColumn("_kind", F.lit(0)), allowMissingColumns=True).unionByName(
-        summary, allowMissingColumns=True
-    )
-    is_left = F.col("_kind") == 1
-
-    # Level 1: same key and bucket. Right rows sort before left rows at equal times so
-    # that an equal timestamp counts as a match in both directions. Summary rows sit in
-    # partitions of their own here.
-    ts_order = F.col("_ts").desc() if forward else F.col("_ts").asc()
-    w1 = (
-        Window.partitionBy(*by, "_b", F.col("_kind") == 2)
-        .orderBy(ts_order, F.col("_kind").asc())
+    matches = [
+        F.when(cond, F.struct(F.col(right_ts).alias("ts"), *tie_cols, *[F.col(c).alias(c) for c in payload])).alias(f"_m{i}")
+        for i, (cond, payload) in enumerate(picks.values())
+    ]
+    r = right.dropna(subset=[*by, right_ts]).select(*by, F.col(right_ts).alias("_ts"), *matches, F.lit(False).alias("_left"))
+    r = r.where(reduce(or_, [F.col(f"_m{i}").isNotNull() for i in n]))
+    l = left.withColumns({"_ts": F.col(left_ts), "_left": F.lit(True)})
+    both = l.unionByName(r, allowMissingColumns=True).withColumn("_b", _bucket(F.col("_ts"), bucket_seconds))
+
+    # Level 1. At equal times right rows come first, so that an equal timestamp is a match in both directions.
+    direct = Window.partitionBy(*by, "_b").orderBy(F.col("_ts").desc() if forward else F.col("_ts").asc(), "_left")
+    running = direct.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = both.withColumns({
+        **{f"_n{i}": pick(f"_m{i}").over(running) for i in n},
+        "_nth": F.count_if("_left").over(running),
+        "_last": F.lead(F.lit(True)).over(direct).isNull(),
+    })
+    found_any = reduce(or_, [F.col(f"_n{i}").isNotNull() for i in n])
+    # A row goes on as itself (1) if it is a left row, and as its bucket's best right row (2) if it is the last.
+    roles = F.array_compact(F.array(F.when(F.col("_left"), 1), F.when(F.col("_last") & found_any, 2)))
+    near = near.withColumn("_role", F.explode(roles))
+
+    # Level 2. Of a bucket's left rows the first stands for all: if it has a match in the bucket, so have the others.
+    # It sorts before its own bucket's best, which therefore does not count.
+    stands = (F.col("_role") == 2) | ((F.col("_nth") == 1) & F.col("_ts").isNotNull())
+    near = near.withColumn("_stands", stands)
+    across = (
+        Window.partitionBy(*by, "_stands", F.when(~F.col("_stands"), F.col("_b")))
+        .orderBy(F.col("_b").desc() if forward else F.col("_b").asc(), "_role")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    level1 = both.withColumn("_m1", F.when(is_left & F.col("_ts").isNotNull(), pick("_m").over(w1))).where(
-        F.col("_kind") != 0
-    )
+    far = near.withColumns({f"_f{i}": pick(F.when(F.col("_role") == 2, F.col(f"_n{i}"))).over(across) for i in n})
 
-    # Level 2: left rows without a same-bucket match take the best summary of the nearest
-    # strictly later (forward) or earlier (backward) bucket. Left rows sort before the
-    # summary of their own bucket, which therefore is not counted.
-    b_order = F.col("_b").desc() if forward else F.col("_b").asc()
-    w2 = (
-        Window.partitionBy(*by)
-        .orderBy(b_order, F.col("_kind").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Level 3.
+    bucket = Window.partitionBy(*by, "_b")
+    found = far.where(F.col("_role") == 1).withColumns(
+        {f"_r{i}": F.coalesce(F.col(f"_n{i}"), pick(f"_f{i}").over(bucket)) for i in n}
     )
-    need = is_left & F.col("_m1").isNull() & F.col("_ts").isNotNull()
-    level2 = level1.withColumn("_m2", F.when(need, pick("_m").over(w2))).where(is_left)
-
-    best = F.coalesce(F.col("_m1"), F.col("_m2"))
     out_cols = [F.col(c) for c in left.columns]
-    out_cols.append(best["ts"].alias(f"{prefix}ts"))
-    out_cols += [best[c].alias(f"{prefix}{c}") for c in payload]
-    return level2.select(*out_cols)
+    for i, (prefix, (_, payload)) in enumerate(picks.items()):
+        out_cols += [F.col(f"_r{i}")[c].alias(f"{prefix}{c}") for c in ("ts", *payload)]
+    return found.select(*out_cols)
 
 
 def nearest_join(

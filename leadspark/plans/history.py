@@ -247,39 +247,16 @@ def user_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def scd2_merge(history: DataFrame, snapshot: DataFrame, snapshot_at: Column) -> DataFrame:
-    """Apply one directory snapshot to a type-2 history (the incremental form of ``user_history``).
+def merge_user_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Apply directory snapshots newer than any that ``history`` has seen; closed versions stay as they are.
 
-    Changed users get their open version closed at ``snapshot_at`` and a new one
-    opened; new users open a version; unchanged users refresh ``last_seen_at``;
-    absent users stay open. Applying the same snapshot again changes nothing.
+    An open version takes part as two sightings of its user, at its start and when last seen, so the new
+    snapshots extend or close it just as if all snapshots had been applied at once.
     """
-    open_v = history.where(F.col("is_current"))
-    closed = history.where(~F.col("is_current"))
-    snap = snapshot.select("user_id", *USER_TRACKED)
-    same = F.lit(True)
-    for c in USER_TRACKED:
-        same = same & F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}"))
-    seen = snap.select("user_id", F.lit(True).alias("_seen"))
-    j = open_v.alias("h").join(seen, "user_id", "full").join(snap.alias("s"), "user_id", "left")
-    has_open = F.col("h.valid_from").isNotNull()
-    in_snap = F.coalesce(F.col("_seen"), F.lit(False))
-    unchanged = has_open & in_snap & same
-    kept = j.where(has_open & (~in_snap | same)).select(
-        "user_id", *[F.col(f"h.{c}").alias(c) for c in USER_TRACKED], F.col("h.valid_from"), F.col("h.valid_to"),
-        F.col("h.is_current"),
-        F.when(unchanged, F.greatest(F.col("h.last_seen_at"), snapshot_at)).otherwise(F.col("h.last_seen_at")).alias("last_seen_at"),
-    )
-    closing = j.where(has_open & in_snap & ~same).select(
-        "user_id", *[F.col(f"h.{c}").alias(c) for c in USER_TRACKED], F.col("h.valid_from"),
-        snapshot_at.alias("valid_to"), F.lit(False).alias("is_current"), F.col("h.last_seen_at"),
-    )
-    opening = j.where(in_snap & (~has_open | ~same)).select(
-        "user_id", *[F.col(f"s.{c}").alias(c) for c in USER_TRACKED], snapshot_at.alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"), snapshot_at.alias("last_seen_at"),
+    sightings = history.where("is_current").select(
+        "user_id", F.explode(F.array_distinct(F.array("valid_from", "last_seen_at"))).alias("snapshot_at"), *USER_TRACKED
     )
-    cols = ["user_id", *USER_TRACKED, "valid_from", "valid_to", "is_current", "last_seen_at"]
-    return closed.select(*cols).unionByName(kept.select(*cols)).unionByName(closing.select(*cols)).unionByName(opening.select(*cols))
+    return history.where("not is_current").unionByName(user_history(sightings.unionByName(snapshots)))
 
 
 # ------------------------------------------------------------------ volume

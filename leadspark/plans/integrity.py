@@ -93,3 +93,39 @@ def refund_parity(checkout: DataFrame, checkout_refunds: DataFrame, card: DataFr
     parity = F.when(F.col("marked").isNull(), "orphan_refund_no_parent").when(F.col("refund_count").isNull(), "parent_marked_refunded_no_event").otherwise("both")
     return both.select("platform", "payment_id", parity.alias("parity"), F.coalesce("refund_count", F.lit(0)).cast("long").alias("refund_count"),
                        F.coalesce("refund_amount", F.lit(0)).cast(MONEY).alias("refund_amount"))
+
+
+# The largest deviation of a total from the expected one, as a share of it.
+TOTAL_LIMITS = {"leads": 0.05, "applicants": 0.10, "revenue": 0.05}
+UNMATCHED_REVENUE_LIMIT = 0.10
+
+
+def mart_totals(contacts: DataFrame, survey_matches: DataFrame, revenue: DataFrame) -> DataFrame:
+    """``metric, actual``: leads, contacts who applied by survey, paid net revenue, and its share without a contact."""
+    net = F.coalesce(F.sum("net_amount"), F.lit(0)).cast("double")
+    unmatched = F.sum(F.when(F.col("contact_id").isNull(), F.col("net_amount"))).cast("double")
+    totals = {
+        "leads": contacts.select(*CONTACT).distinct().agg(F.count(F.lit(1)).cast("double").alias("actual")),
+        "applicants": survey_matches.select(*CONTACT).dropna().distinct().agg(F.count(F.lit(1)).cast("double").alias("actual")),
+        "revenue": revenue.agg(net.alias("actual")),
+        "unmatched_revenue_share": revenue.agg(F.coalesce(F.try_divide(unmatched, net), F.lit(0.0)).alias("actual")),
+    }
+    return reduce(DataFrame.unionByName, [t.select(F.lit(name).alias("metric"), "actual") for name, t in totals.items()])
+
+
+def expected_totals_check(totals: DataFrame, expected: DataFrame) -> DataFrame:
+    """Every total beside its expected value: PASS within its limit, else FAIL; NO_EXPECTED if none is given.
+
+    The share of unmatched revenue has a fixed limit instead of an expected value.
+    """
+    limit = F.coalesce(*[F.when(F.col("metric") == name, F.lit(share)) for name, share in TOTAL_LIMITS.items()])
+    is_share = F.col("metric") == "unmatched_revenue_share"
+    gap = F.abs(F.col("actual") - F.col("expected"))
+    deviation = F.when(is_share, F.col("actual")).when(gap == 0, F.lit(0.0)).otherwise(F.try_divide(gap, F.abs(F.col("expected"))))
+    rows = totals.join(expected.groupBy("metric").agg(F.max("expected").cast("double").alias("expected")), "metric", "left")
+    rows = rows.withColumns({"deviation": deviation, "max_deviation": F.when(is_share, F.lit(UNMATCHED_REVENUE_LIMIT)).otherwise(limit)})
+    status = (
+        F.when(~is_share & F.col("expected").isNull(), "NO_EXPECTED")
+        .when(F.col("deviation") <= F.col("max_deviation"), "PASS").otherwise("FAIL")
+    )
+    return rows.select("metric", "expected", "actual", "deviation", "max_deviation", status.alias("status"))

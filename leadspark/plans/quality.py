@@ -136,8 +136,7 @@ def load_audit(ledger: DataFrame, booking_raw: DataFrame, as_of: Column, idle_mi
 def operations_panel(tables: dict[str, DataFrame], published_at: Column, as_of: Column) -> DataFrame:
     """Long-form panel per landing table: freshness, 7- and 30-day row counts, raw-to-mart lag.
 
-    ``published_at`` is the time the marts built from these tables are stamped with,
-    so the lag is measured at publish time rather than at read time.
+    ``published_at`` is when the marts were last published; NULL, and so is the lag, if they never were.
     """
     out = None
     for name, df in tables.items():
@@ -175,12 +174,13 @@ def release_gate(
     speed: DataFrame,
     freshness: DataFrame,
     as_of: Column,
+    published_at: Column,
     window_days: int = 30,
 ) -> DataFrame:
     """Pass / warn / fail gates; only a hard FAIL blocks publishing.
 
     Hard: revenue gap between the payments fact and revenue detail (share and rows),
-    source lag, deterministic-match revenue share, ambiguous revenue share, no
+    mart age (0 if ``published_at`` is NULL: the marts are built for this check), source lag, deterministic-match revenue share, ambiguous revenue share, no
     unapproved match methods. Soft: invitee link rate, touch coverage of triggers.
     Revenue and rates use the last ``window_days`` days.
     """
@@ -219,9 +219,11 @@ def release_gate(
             F.lit(float(pass_at)).alias("pass_limit"), F.lit(float(warn_at)).alias("warn_limit"), status.alias("status"),
         )
 
+    mart_age = F.greatest(F.lit(0), F.timestamp_diff("MINUTE", published_at, as_of))
     gates = F.array(
         gate("revenue_gap_share", "hard", F.coalesce(gap, F.lit(0.0)), 0.0001, 0.001),
         gate("revenue_gap_rows", "hard", F.abs(F.col("fact_rows") - F.col("rev_rows")), 0, 1),
+        gate("mart_age_minutes", "hard", mart_age, 61, 90),
         gate("source_lag_minutes", "hard", F.col("lag_minutes"), 61, 75),
         gate("deterministic_revenue_share", "hard", F.coalesce(F.try_divide(F.col("det_net"), F.col("fact_net")), F.lit(1.0)), 0.95, 0.90, True),
         gate("ambiguous_revenue_share", "hard", F.coalesce(F.try_divide(F.col("amb_net"), F.col("fact_net")), F.lit(0.0)), 0.01, 0.02),

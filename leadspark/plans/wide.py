@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadspark.functions import cleaning as C
 from leadspark.functions.times import week_start
-from leadspark.operators.asof import asof_join
+from leadspark.operators.asof import asof_join, asof_join_each
 from leadspark.plans.reports import attendance_bucket, scheduling_setter
 
 CONTACT = ["location_id", "contact_id"]
@@ -409,21 +409,18 @@ def rep_scorecard(speed: DataFrame, setters: DataFrame, meetings: DataFrame, rul
 DELIVERED_STATUSES = ("delivered", "sent", "completed", "read")
 
 
-def follow_up_quality(triggers: DataFrame, touches: DataFrame) -> DataFrame:
+def follow_up_steps(triggers: DataFrame, touches: DataFrame) -> DataFrame:
     """Per trigger: first attempt, first connection, first human response and first automated touch."""
     t = touches.withColumn("automated", F.coalesce(F.lower(C.strip_all("source")) == "workflow", F.lit(False)))
     human_response = ~F.col("automated") & (F.col("connected") | ((F.col("channel") != "call") & F.col("status").isin(*DELIVERED_STATUSES)))
     kinds = {
-        "attempt": F.lit(True),
-        "connection": F.col("connected"),
-        "human": human_response,
-        "automated": F.col("automated"),
+        "attempt": (F.lit(True), ["channel", "user_id"]),
+        "connection": (F.col("connected"), ["user_id"]),
+        "human": (human_response, []),
+        "automated": (F.col("automated"), []),
     }
-    out = triggers
-    for name, cond in kinds.items():
-        right = t.where(cond).select("location_id", "contact_id", "touch_at", "touch_id", "channel", "user_id", "channel_rank")
-        out = asof_join(out, right, CONTACT, "trigger_at", "touch_at", ["touch_id", "channel", "user_id"], "forward",
-                        [F.col("channel_rank"), F.col("touch_id")], f"{name}_")
+    out = asof_join_each(triggers, t, CONTACT, "trigger_at", "touch_at", {f"{n}_": k for n, k in kinds.items()}, "forward",
+                         [F.col("channel_rank"), F.col("touch_id")])
     mins = {n: F.timestamp_diff("SECOND", F.col("trigger_at"), F.col(f"{n}_ts")) / 60.0 for n in kinds}
     return out.select(
         "trigger_type", "trigger_id", *CONTACT, "trigger_at",
@@ -436,3 +433,14 @@ def follow_up_quality(triggers: DataFrame, touches: DataFrame) -> DataFrame:
         F.col("attempt_ts").isNotNull().alias("attempted"), F.col("connection_ts").isNotNull().alias("connected"),
         F.col("human_ts").isNotNull().alias("human_responded"), F.col("automated_ts").isNotNull().alias("automated"),
     )
+
+
+def follow_up_quality(steps: DataFrame) -> DataFrame:
+    """Every trigger's follow-up steps beside the number of triggers of its type and the share that reached each step."""
+    reached = ["attempted", "connected", "human_responded", "automated"]
+    rates = steps.groupBy("trigger_type").agg(
+        F.count(F.lit(1)).alias("type_triggers"),
+        *[F.count_if(c).alias(f"type_{c}") for c in reached],
+        *[F.avg(F.col(c).cast("int")).alias(f"type_{c}_rate") for c in reached],
+    )
+    return steps.join(rates, "trigger_type").select(*steps.columns, *rates.columns[1:])

@@ -10,6 +10,7 @@ changes nothing, and an old version landing late never beats a newer one.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -67,6 +68,11 @@ class VersionedTable:
             return None
         return int(row["v"]["version"]), row["v"]["path"]
 
+    def committed_at(self) -> dt.datetime | None:
+        """When the newest version was committed, or None."""
+        log = self._log()
+        return None if log is None else log.agg(F.max_by("committed_at", "version")).first()[0]
+
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         latest = self.latest()
         if latest is None:

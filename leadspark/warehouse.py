@@ -339,7 +339,7 @@ class Warehouse:
     @cached_property
     def follow_up(self) -> DataFrame:
         """Per trigger: first attempt, first connection, first human response and first automated touch."""
-        return wide.follow_up_quality(self.lead_triggers, self.touches)
+        return wide.follow_up_steps(self.lead_triggers, self.touches)
 
     @cached_property
     def setter_attribution(self) -> DataFrame:

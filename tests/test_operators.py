@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from leadspark.operators.asof import asof_join, nearest_join
+from leadspark.operators.asof import asof_join, asof_join_each, nearest_join
 from leadspark.operators.matching import Tier, tiered_match, unique_key_map
 from leadspark.operators.ranking import earliest_by_key, latest_by_key
 
@@ -76,6 +76,20 @@ def test_asof_with_small_buckets_crosses_many_buckets(spark):
     assert {r["lid"]: r["m_rid"] for r in got} == _brute_asof(left, right, True)
 
 
+def test_several_asof_joins_in_one_pass_match_brute_force(spark):
+    left, right = _random_sides(5)
+    ldf = spark.createDataFrame(left, "lid string, k string, lt timestamp")
+    rdf = spark.createDataFrame(right, "rid string, k string, rt timestamp")
+    tests = {"all_": lambda rid: True, "even_": lambda rid: int(rid[1:]) % 2 == 0, "none_": lambda rid: False}
+    number = F.substring("rid", 2, 9).cast("int")
+    conditions = {"all_": F.lit(True), "even_": number % 2 == 0, "none_": number < 0}
+    for forward in (True, False):
+        got = asof_join_each(ldf, rdf, ["k"], "lt", "rt", {p: (c, ["rid"]) for p, c in conditions.items()},
+                             "forward" if forward else "backward", [F.col("rid")]).collect()
+        for prefix, holds in tests.items():
+            assert {r["lid"]: r[f"{prefix}rid"] for r in got} == _brute_asof(left, [r for r in right if holds(r[0])], forward)
+
+
 def _brute_nearest(left, right, tolerance):
     out = {}
     for lid, key, lt in left:
