@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,52 @@ class VersionedTable:
         return self.spark.read.schema(df.schema).parquet(data_path)
 
 
+class BucketedTable:
+    """A table split by a hash of its key, of which a merge rewrites only the buckets its rows fall into.
+
+    Its log names the folder of every bucket written; the newest one of a bucket counts. The number of
+    buckets stays as it was when the table was begun.
+    """
+
+    LOG_SCHEMA = "version long, bucket int, path string"
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 256):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log_path = f"{self.path}/_buckets"
+        self.bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+    def _newest(self) -> dict[int, tuple[int, str]]:
+        """(version, folder) of every bucket written so far."""
+        log = read_if_exists(self.spark, self.log_path)
+        if log is None:
+            return {}
+        newest = log.groupBy("bucket").agg(F.max(F.struct("version", "path")).alias("v"))
+        return {r["bucket"]: tuple(r["v"]) for r in newest.collect()}
+
+    def read(self, schema: T.StructType | str) -> DataFrame:
+        folders = [path for _, path in self._newest().values()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets of ``batch`` by ``combine`` of their stored rows and the batch's.
+
+        ``combine`` keeps the columns and leaves a row of every key.
+        """
+        touched = [r[0] for r in batch.select(self.bucket).distinct().collect()]
+        if not touched:
+            return
+        stored = self._newest()
+        folders = [stored[b][1] for b in touched if b in stored]
+        rows = batch.unionByName(self.spark.read.schema(batch.schema).parquet(*folders)) if folders else batch
+        version = 1 + max((v for v, _ in stored.values()), default=0)
+        target = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing gives a bucket few files, and splits one that is too large for a task.
+        combine(rows).withColumn("bucket", self.bucket).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(target)
+        written = [(version, b, f"{target}/bucket={b}") for b in touched]
+        self.spark.createDataFrame(written, self.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+
 def upsert_current(
     spark: SparkSession, table: RawTable, batch: DataFrame, path: str, partition_by: tuple[str, ...] = ()
 ) -> DataFrame:
