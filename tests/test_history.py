@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadspark.plans.history import merge_user_history, user_history
 from leadspark.plans.integrity import expected_totals_check, mart_totals
-from leadspark.plans.quality import operations_panel
+from leadspark.plans.quality import operations_panel, release_gate
 from leadspark.plans.wide import follow_up_quality, follow_up_steps
 
 SNAPSHOT = "user_id string, snapshot_at timestamp, name string, email string, role string, is_active boolean"
@@ -69,3 +69,18 @@ def test_follow_up_steps_and_their_rates(spark):
     assert (first.minutes_to_attempt, first.first_attempt_channel, first.minutes_to_connection, first.minutes_to_human_response) == (60, "sms", 120, 120)
     assert first.automated and not rows["t2"].attempted
     assert {(r.type_triggers, r.type_attempted, r.type_connected_rate) for r in rows.values()} == {(2, 1, 0.5)}
+
+
+def test_an_old_mart_blocks_a_release(spark):
+    paid = spark.createDataFrame([("card", "p1", True, day(8), 5.0, "matched", "exact_email")],
+                                 "platform string, payment_id string, is_paid boolean, paid_at timestamp, net_amount double, match_status string, match_method string")
+    invitees = spark.createDataFrame([("c1",)], "contact_id string")
+    speed = spark.createDataFrame([(day(8), "t1")], "trigger_at timestamp, touch_id string")
+    fresh = spark.createDataFrame([(5,)], "age_minutes long")
+
+    def blocking(published):
+        gates = release_gate(paid.drop("match_method"), paid, paid, invitees, speed, fresh, F.lit(day(9, 12)), F.lit(published).cast("timestamp"))
+        return [r.gate for r in gates.where("blocking").collect()]
+
+    assert blocking(day(9, 11)) == [] and blocking(None) == []
+    assert blocking(day(9, 9)) == ["mart_age_minutes"]
