@@ -83,12 +83,16 @@ def lead_magnet_activity(submissions: DataFrame, bookings: DataFrame) -> DataFra
 def lead_magnet_detail(
     opportunities: DataFrame, outreach: DataFrame, bookings: DataFrame, payments: DataFrame, taxonomy: DataFrame
 ) -> DataFrame:
-    """Touches, bookings and paid net revenue inside each opportunity's window until the contact's next one."""
-    o = opportunities.where(F.col("contact_id").isNotNull() & F.col("created_at").isNotNull()).select(
-        *CONTACT, "opportunity_id", "pipeline_id", "created_at"
-    )
-    w = Window.partitionBy(*CONTACT).orderBy("created_at", "opportunity_id")
-    windows = o.withColumn("seq", F.row_number().over(w).cast("int")).withColumn("window_end", F.lead("created_at").over(w))
+    """Touches, bookings and paid net revenue inside each opportunity's window until the contact's next one.
+
+    Every opportunity has a row. One without a contact or a creation time has no window: its ``seq`` and
+    ``window_end`` are NULL, its counts and revenue zero, and it does not end another's window.
+    """
+    o = opportunities.select(*CONTACT, "opportunity_id", "pipeline_id", "created_at")
+    has_window = F.col("contact_id").isNotNull() & F.col("created_at").isNotNull()
+    # Opportunities without a window are partitions of their own, so that those without a contact don't meet in one task.
+    w = Window.partitionBy(*CONTACT, F.when(~has_window, F.col("opportunity_id"))).orderBy("created_at", "opportunity_id")
+    windows = o.withColumn("seq", F.when(has_window, F.row_number().over(w)).cast("int")).withColumn("window_end", F.lead("created_at").over(w))
     events = (
         outreach.select(*CONTACT, F.col("touch_at").alias("ts"), F.lit("touch").alias("kind"), F.lit(None).cast(MONEY).alias("amount"))
         .unionByName(bookings.select(*CONTACT, F.col("created_at").alias("ts"), F.lit("booking").alias("kind"), F.lit(None).cast(MONEY).alias("amount")))

@@ -10,7 +10,7 @@ from leadspark.functions.times import parse_event_time
 from leadspark.operators.ranking import global_rank
 from leadspark.plans.attribution import deal_attribution, offer_resolution
 from leadspark.plans.identity import meeting_participant_match
-from leadspark.plans.marts import rep_directory
+from leadspark.plans.marts import lead_magnet_detail, rep_directory
 
 
 def test_global_rank_keeps_every_row_over_many_partitions(spark):
@@ -65,3 +65,21 @@ def test_roster_role_and_presence(spark):
     meetings = spark.createDataFrame([], "recorder_email string, recorder_name string")
     got = {r.rep_key: (r.role, r.in_roster) for r in rep_directory(users, roster, keys, meetings).collect()}
     assert got == {"u1": ("SDR", True), "u2": ("unknown", True), "u3": ("unknown", False)}
+
+
+def test_opportunities_without_a_contact_or_a_time_keep_their_row(spark):
+    at = lambda n: datetime(2025, 1, n)
+    opportunities = spark.createDataFrame(
+        [("l", "c", "o1", "p", at(1)), ("l", "c", "o2", "p", at(5)), ("l", "c", "o3", "p", None), ("l", None, "o4", "p", at(2)), ("l", None, "o5", "q", at(3))],
+        "location_id string, contact_id string, opportunity_id string, pipeline_id string, created_at timestamp")
+    touches = spark.createDataFrame([("l", "c", at(2)), ("l", "c", at(6)), ("l", "c", at(7)), ("l", None, at(4))], "location_id string, contact_id string, touch_at timestamp")
+    bookings = spark.createDataFrame([("l", "c", at(3))], "location_id string, contact_id string, created_at timestamp")
+    payments = spark.createDataFrame([("l", "c", at(8), 5.0, True), ("l", None, at(8), 7.0, True)],
+                                     "location_id string, contact_id string, paid_at timestamp, net_amount double, is_paid boolean")
+    taxonomy = spark.createDataFrame([("p", "guide", "free")], "pipeline_id string, lead_magnet_category string, lead_magnet_offer_type string")
+    rows = lead_magnet_detail(opportunities, touches, bookings, payments, taxonomy).collect()
+    got = sorted((r.opportunity_id, r.window_start, r.window_end, r.seq, r.touches, r.bookings, float(r.net_revenue), r.lead_magnet_category) for r in rows)
+    assert got == [
+        ("o1", at(1), at(5), 1, 1, 1, 0.0, "guide"), ("o2", at(5), None, 2, 2, 0, 5.0, "guide"), ("o3", None, None, None, 0, 0, 0.0, "guide"),
+        ("o4", at(2), None, None, 0, 0, 0.0, "guide"), ("o5", at(3), None, None, 0, 0, 0.0, None),
+    ]
