@@ -74,10 +74,13 @@ def codec(model: bytes) -> Codec:
 
 
 def borders(text: str, size: int) -> list[int]:
-    """Chunk borders, each where white space begins if the last half of a chunk has such a place."""
+    """Chunk borders, each where white space begins if the last half of a chunk has such a place.
+
+    The last chunk has two characters or more: the model gives no piece for a single space encoded alone.
+    """
     cuts = [0]
     while len(text) - cuts[-1] > size:
-        end = at = cuts[-1] + size
+        end = at = min(cuts[-1] + size, len(text) - 2)
         while at > end - size // 2 and not (text[at] == " " and text[at - 1] not in SPACES):
             at -= 1
         cuts.append(at if at > end - size // 2 else end)

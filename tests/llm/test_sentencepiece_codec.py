@@ -21,7 +21,7 @@ def texts():
     rng = random.Random(6)
     words = ["the", "internationalization", "  ", "été", "漢字仮名", "🙂", "x\n", "\t", "don't", "▁", "a" * 30, "0123456789"]
     rows = [rng.choice([" ", "", "  "]).join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(120)]
-    return [*rows, "unbrokenrunofletters" * 20, "漢字仮名交じり文" * 30, " " * 300, "aaaa" * 80, "\n" * 99, " lead", "trail "]
+    return [*rows, "unbrokenrunofletters" * 20, "漢字仮名交じり文" * 30, " " * 300, "aaaa" * 80, "\n" * 99, " lead", "trail ", *("ab" * (n // 2) + " " for n in (40, 64, 200))]
 
 
 def test_chunks_join_to_the_whole(model):
