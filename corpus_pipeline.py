@@ -30,9 +30,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Rows with a null id all stay, as no group can name them. Rows of the same id and text become one (the smallest
+    by the other columns); different texts under one id are judged each by itself.
+    """
+    text_key = F.xxhash64("text").alias("text_key")
+    near = near_duplicates(docs, extra=[text_key]).where("doc_id = component_id")
+    first = materialize(near.groupBy("doc_id", "text_key").count())
+    chosen = lambda which: docs.select("*", text_key).join(first.where(which), ["doc_id", "text_key"], "left_semi")
+    repeated = chosen("count > 1").groupBy("doc_id", "text_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return chosen("count = 1").select(*docs.columns).unionByName(repeated).unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

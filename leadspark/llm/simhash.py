@@ -16,7 +16,7 @@ forest of its links, not all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -167,17 +167,18 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4, extra: Sequence[Column] = ()) -> DataFrame:
     """Each document's fingerprint and group: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
 
     ``component_id`` is the smallest id that a path of links reaches, the document's own included. Texts
     without words (null and empty ones too) have fingerprint zero and link like any other. A repeated id
     keeps all of its rows, each in the group of its own text; rows with a null id are left out, as they
-    can't be named. Other columns are ignored.
+    can't be named. Of other columns only those of ``extra`` are added.
     """
-    prints = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc_id"), fingerprint_column(text, shingle).alias("print"))
+    prints = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc_id"), fingerprint_column(text, shingle).alias("print"), *extra)
     prints = materialize(prints)
     distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("vertex")))
     groups = components(fingerprint_links(distinct, radius))
     labelled = distinct.join(groups, "vertex", "left").select("print", F.coalesce("component", "vertex").alias("component_id"))
-    return prints.join(labelled, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    added = [c for c in prints.columns if c not in ("doc_id", "print")]
+    return prints.join(labelled, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", *added)
