@@ -385,15 +385,22 @@ def stage_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def user_history_scd2(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type-2 history of CRM users: directory snapshots not applied yet are merged into the stored history."""
+    """Type-2 history of CRM users: directory snapshots not applied yet are merged into the stored history.
+
+    Applied snapshots are stored beside it, so that rows which land late count whatever their ingest time. They are
+    stored after the history: a run that stops in between applies the same snapshots again, which changes nothing.
+    """
     snapshots = history.user_snapshots(_wh(spark, raw_dir).crm_raw)
     table = VersionedTable(spark, _path(spark, raw_dir, "user_history"))
-    stored = table.read()
-    if stored is None:
-        return table.commit(history.user_history(snapshots))
-    applied = stored.agg(F.max("last_seen_at")).first()[0]
-    fresh = snapshots if applied is None else snapshots.where(F.col("snapshot_at") > F.lit(applied))
-    return stored if fresh.isEmpty() else table.commit(history.merge_user_history(stored, fresh))
+    log = VersionedTable(spark, _path(spark, raw_dir, "user_snapshots"))
+    stored, applied = table.read(), log.read()
+    fresh = materialize(snapshots if applied is None else snapshots.subtract(applied))
+    if stored is not None and fresh.isEmpty():
+        return stored
+    known = fresh if applied is None else applied.join(fresh, ["user_id", "snapshot_at"], "left_anti").unionByName(fresh)
+    result = table.commit(history.user_history(known) if stored is None else history.apply_user_snapshots(stored, fresh, known))
+    log.commit(known)
+    return result
 
 
 def volume_history(spark: SparkSession, raw_dir: str, as_of_day: dt.date | None = None) -> DataFrame:

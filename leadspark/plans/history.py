@@ -259,6 +259,18 @@ def merge_user_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     return history.where("not is_current").unionByName(user_history(sightings.unionByName(snapshots)))
 
 
+def apply_user_snapshots(history: DataFrame, fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """``history`` after ``fresh`` snapshots in any order; ``known`` are all snapshots, the fresh ones included.
+
+    Users with a fresh snapshot no later than their last sighting are built anew from all of theirs.
+    """
+    seen = history.groupBy("user_id").agg(F.max("last_seen_at").alias("_seen"))
+    late = fresh.join(seen, "user_id").where("snapshot_at <= _seen").select("user_id").distinct()
+    others = lambda df: df.join(late, "user_id", "left_anti")
+    merged = merge_user_history(others(history), others(fresh))
+    return merged.unionByName(user_history(known.join(late, "user_id", "left_semi")))
+
+
 # ------------------------------------------------------------------ volume
 def daily_volume(tables: dict[str, DataFrame], as_of_day: Column) -> DataFrame:
     """Rows ingested per table and UTC day, up to and including ``as_of_day``."""

@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from leadspark.plans.history import merge_user_history, user_history
+from leadspark import jobs
+from leadspark.plans.history import merge_user_history, user_history, user_snapshots
 from leadspark.plans.integrity import expected_totals_check, mart_totals
 from leadspark.plans.quality import operations_panel, release_gate
 from leadspark.plans.wide import follow_up_quality, follow_up_steps
@@ -40,6 +41,19 @@ def test_merging_snapshots_one_by_one_equals_applying_all_at_once(spark):
     assert sorted(map(str, merged.collect())) == sorted(map(str, user_history(rows).select(*merged.columns).collect()))
 
 
+def test_snapshots_that_land_late_are_applied(spark, tiny, scratch_dir):
+    users = spark.read.parquet(f"{tiny}/crm_raw.parquet").where("entity_type = 'user'")
+    late = F.pmod(F.xxhash64("entity_id", "ingested_at"), F.lit(3)) == 0
+    rows = lambda df: sorted(str(r.asDict()) for r in df.collect())
+    seen = []
+    for part in (~late, late, F.lit(False)):
+        users.where(part).write.mode("append").parquet(f"{scratch_dir}/crm_raw.parquet")
+        seen.append(rows(jobs.user_history_scd2(spark, scratch_dir)))
+        landed = spark.read.parquet(f"{scratch_dir}/crm_raw.parquet")
+        assert seen[-1] == rows(user_history(user_snapshots(landed)))
+    assert seen[0] != seen[1] == seen[2]
+
+
 def test_totals_beyond_their_limits_fail(spark):
     contacts = spark.createDataFrame([("l", f"c{i}") for i in range(20)], "location_id string, contact_id string")
     applied = spark.createDataFrame([("l", "c1"), ("l", "c1"), ("l", "c2"), (None, None)], "location_id string, contact_id string")
