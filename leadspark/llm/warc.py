@@ -44,13 +44,19 @@ def url_key(url: str) -> str:
         return url.strip().lower()
 
 
-def record(page_id: int, url: str | None, captured: str, html: str | None, refers_to: int | None) -> str:
+def by_key(row: tuple) -> tuple:
+    """An index entry's place in order: URL key, time and page id, null ids first."""
+    return (*row[:2], row[2] is not None, row[2] or 0)
+
+
+def record(page_id: str | None, url: str | None, captured: str, html: str | None, refers_to: str | None) -> str:
     """One WARC record. A revisit has the response's headers only, and so still tells the payload's length."""
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{PAGE}{page_id}"
     payload = (html or "").encode("utf-8", "replace")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     revisit = refers_to is not None
     body = http if revisit else http + payload.decode()
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{PAGE}{page_id}>", f"WARC-Date: {captured}",
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {captured}",
              f"WARC-Target-URI: {' '.join((url or '').split())}", f"WARC-Payload-Digest: sha1:{base32_sha1(payload)}"]
     if revisit:
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <{PAGE}{refers_to}>"]
@@ -102,23 +108,29 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Write ``pages(page_id, url, html, captured)`` as compressed WARC files to the new folder ``path``.
 
     Payloads of fewer than ``min_bytes`` are always stored. Null pages have an empty payload; ``captured`` is a
-    timestamp in UTC, null for unknown times (written as 1970). Page ids are unique and not null.
+    timestamp in UTC, null for unknown times (written as 1970). Every row becomes one record, repeated rows too. Pages
+    with a null id are stored with their payload, under a record id of their own, and are never referred to.
     """
     html = F.coalesce("html", F.lit(""))
     sizes = materialize(pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).cast("long").alias("size")))
     stored = sizes.where(F.col("size") >= min_bytes).groupBy("digest", "size").agg(F.max("page_id").alias("response"))
-    plan = sizes.join(stored, ["digest", "size"], "left").select(F.col("page_id").alias("_id"), F.when(F.col("response") != F.col("page_id"), F.col("response")).alias("refers_to"))
+    refers_to = F.when(F.col("response") != F.col("page_id"), F.col("response")).cast("string").alias("refers_to")
+    named = sizes.where("page_id is not null").distinct()
+    plan = named.join(stored, ["digest", "size"], "left").select(F.col("page_id").alias("_id"), F.col("digest").alias("_of"), refers_to)
     archives = max(1, -(-(sizes.agg(F.sum("size")).first()[0] or 0) // ARCHIVE_BYTES))
 
     @F.pandas_udf("string")
     def written(ids: pd.Series, urls: pd.Series, times: pd.Series, htmls: pd.Series, refers: pd.Series) -> pd.Series:
         rows = zip(ids, urls, times, htmls, refers)
-        return pd.Series([record(i, u, t, h, None if pd.isna(r) else int(r))[:-1] for i, u, t, h, r in rows], dtype=object)
+        return pd.Series([record(i, u, t, h, r)[:-1] for i, u, t, h, r in rows], dtype=object)
 
     time = F.date_format(F.coalesce("captured", F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    # Both sides are dealt by id into as many parts as there are archives, so the pages move only once.
-    rows = pages.repartition(int(archives), "page_id").join(plan.repartition(int(archives), "_id"), F.col("page_id") == F.col("_id"))
-    rows.select(written("page_id", "url", time, "html", "refers_to")).write.option("compression", "gzip").text(path)
+    # Both sides are dealt by id and payload into as many parts as there are archives, so the pages move only once.
+    # Pages without an id are dealt by their URL and time.
+    keyed = pages.withColumns({"_key": F.coalesce(F.col("page_id").cast("long"), F.xxhash64("url", "captured")), "_digest": F.sha1(html)})
+    same = (F.col("_key") == F.col("_id")) & (F.col("_digest") == F.col("_of")) & F.col("page_id").isNotNull()
+    rows = keyed.repartition(int(archives), "_key", "_digest").join(plan.repartition(int(archives), "_id", "_of"), same, "left")
+    rows.select(written(F.col("page_id").cast("string"), "url", time, "html", "refers_to")).write.option("compression", "gzip").text(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -130,28 +142,29 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
                 rows = []
                 for offset, head, block in records(gzip.decompress(content)):
                     http, payload = block.split(b"\r\n\r\n", 1)
-                    number = lambda field, head=head: int(head[field].strip("<>").removeprefix(PAGE))
+                    number = lambda field, head=head: int(head[field].strip("<>").removeprefix(PAGE)) if PAGE in head[field] else None
                     revisit = head["WARC-Type"] == "revisit"
                     size = int(http.rsplit(b"Content-Length: ", 1)[1]) if revisit else len(payload)
                     digest = head["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else base32_sha1(payload)
                     url = head["WARC-Target-URI"]
                     rows.append((url_key(url), head["WARC-Date"], number("WARC-Record-ID"), url, head["WARC-Type"], number("WARC-Refers-To") if revisit else None,
                                  digest, size, name.rsplit("/", 1)[-1], offset))
-                yield frame(sorted(rows, key=lambda r: r[:3]))
+                yield frame(sorted(rows, key=by_key))
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        out = pd.DataFrame(rows, columns=[c.split()[0] for c in ENTRY.split(", ")])
-        return out.astype({"refers_to": "Int64"})
+        out = pd.DataFrame(rows, columns=[c.split()[0] for c in ENTRY.split(", ")], dtype=object)  # not floats, where ids are null
+        return out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, list[tuple]] = {}
         for batch in batches:
             batch = batch.astype(object).where(batch.notna(), None)
             for row in batch.itertuples(index=False, name=None):
+                row = tuple(int(v) if i in (2, 5) and v is not None else v for i, v in enumerate(row))
                 found.setdefault(row[8], []).append(row)
-        ordered = [sorted(run, key=lambda r: r[:3]) for run in found.values()]  # a run's parts may arrive in any order
+        ordered = [sorted(run, key=by_key) for run in found.values()]  # a run's parts may arrive in any order
         out = []
-        for row in merged([[(*r[:3], i, r) for i, r in enumerate(run)] for run in ordered]):
+        for row in merged([[(*by_key(r), i, r) for i, r in enumerate(run)] for run in ordered]):
             out.append(row[-1])
             if len(out) == 10_000:
                 yield frame(out)
@@ -161,7 +174,9 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     entries = materialize(files.mapInPandas(runs, ENTRY))
     ranges = 1 + entries.count() // RANGE_ENTRIES
-    return entries.repartitionByRange(ranges, "url_key", "captured", "page_id").mapInPandas(merge, ENTRY)
+    ranged = entries.repartitionByRange(ranges, "url_key", "captured", "page_id")
+    # As text, ids reach pandas exactly even where some are null.
+    return ranged.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}).mapInPandas(merge, ENTRY)
 
 
 def archive(pages: DataFrame, min_bytes: int = 0) -> DataFrame:

@@ -41,5 +41,15 @@ def test_pages_come_back(spark, monkeypatch):
     assert "com,example,h1)/1" in {k[0] for k in keys}
 
 
+def test_null_and_repeated_ids(spark):
+    big = 2**60 + 1
+    pages = [(big, "http://a.com/", "same"), (big, "http://a.com/", "same"), (big, "http://a.com/", "other"), (7, "http://a.com/", "same"), (None, "http://a.com/", "same"), (None, None, "lone")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("captured", F.timestamp_seconds(F.lit(0)))
+    got = [(r.page_id, r.url, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive(df).collect()]
+    a = "http://a.com/"
+    want = [(big, a, 4, "response", None)] * 2 + [(big, a, 5, "response", None), (7, a, 4, "revisit", big), (None, a, 4, "response", None), (None, "", 4, "response", None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_empty_table(spark):
     assert warc.archive(spark.createDataFrame([], "page_id long, url string, html string, captured timestamp")).collect() == []
