@@ -21,8 +21,7 @@ from leadspark.session import materialize
 SHARD = 16_384  # vectors of a shard
 BLOCK = 1_024  # queries of a block
 LEAF = 128
-LARGEST = 1 << 22  # of a quantised component, so that scores of up to 512 dimensions are exact
-FOUND = "query_id long, vec_id long, score long"
+FOUND = "query_id long, width int, vec_id long, score long"
 
 
 def build(ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
@@ -44,10 +43,18 @@ def build(ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def search(tree: dict[str, np.ndarray], ids: np.ndarray, queries: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each query's ``k`` best vectors, its own id left out; only scores of ``floor`` or more matter."""
-    queries = queries.astype(float)
+    """Scores and ids of each query's ``k`` best vectors, its own id left out; only scores of ``floor`` or more matter.
+
+    Products are summed as doubles where these are exact, else as 64-bit integers.
+    """
+    whole, queries = queries.astype(np.int64), queries.astype(float)
+    widest = np.maximum(np.abs(tree["low"].astype(float)), np.abs(tree["high"].astype(float)))
+    large = np.abs(queries).max() * widest.max() * queries.shape[1] >= 2.0**53
     bound = np.maximum(queries, 0) @ tree["high"].T.astype(float) + np.minimum(queries, 0) @ tree["low"].T.astype(float)
-    score = np.full((len(ids), k), -np.inf)
+    if large:  # room for rounding
+        bound += np.abs(queries) @ widest.T * 2.0**-40
+    none = np.iinfo(np.int64).min if large else -np.inf
+    score = np.full((len(ids), k), none)
     found = np.full((len(ids), k), np.iinfo(np.int64).max)
     last = floor.astype(float)
     heap = [(0.0, 0)]
@@ -61,18 +68,28 @@ def search(tree: dict[str, np.ndarray], ids: np.ndarray, queries: np.ndarray, k:
             for c in (int(child), int(child) + 1):
                 heapq.heappush(heap, (-float((bound[open_, c] - np.maximum(last[open_], -1e18)).max()), c))
             continue
-        near = queries[open_] @ tree["vectors"][start:end].T.astype(float)
-        near[ids[open_, None] == tree["ids"][None, start:end]] = -np.inf
+        part = tree["vectors"][start:end].T
+        near = queries[open_] @ part.astype(float)
+        if large:
+            if (np.abs(queries[open_]) @ np.abs(part.astype(float))).max() >= 2.0**63:
+                raise OverflowError("an inner product exceeds 64 bits")
+            near = whole[open_] @ part.astype(np.int64)
+        near[ids[open_, None] == tree["ids"][None, start:end]] = none
         better = near.max(axis=1) >= last[open_]
         open_, near = open_[better], near[better]
         both = np.concatenate([score[open_], near], axis=1)
         names = np.concatenate([found[open_], np.broadcast_to(tree["ids"][start:end], near.shape)], axis=1)
-        best = np.lexsort((names, -both), axis=-1)[:, :k]
+        best = np.lexsort((names, ~both if large else -both), axis=-1)[:, :k]
         score[open_], found[open_] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
         last[open_] = np.maximum(last[open_], score[open_, -1])
     return score, found
 
 
+def _stacked(vectors: pd.Series) -> np.ndarray:
+    v = np.stack(vectors.to_list())
+    return v.astype(np.int32) if -(2**31) <= v.min() and v.max() < 2**31 else v
+
+
 def _packed(**arrays: np.ndarray) -> bytes:
     out = io.BytesIO()
     np.savez(out, **arrays)
@@ -87,40 +104,45 @@ def _unpacked(data: bytes) -> dict[str, np.ndarray]:
 def top_products(vectors: DataFrame, k: int, every: int, id_column: str = "vec_id", vector: str = "embedding", scale: int = 64) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest integer products for each vector whose id ``every`` divides.
 
-    Components become floor(``scale`` * x), cut off at ``LARGEST``. Ties go to the smaller id; a query meets every
-    vector but those of its own id. Vectors that are null, empty or of another length than most, or have null or
-    non-finite components, take no part, nor do null ids.
+    Components become floor(``scale`` * x). Ties go to the smaller id; a query meets every vector of its own length
+    but those of its own id. Vectors that are null or empty, or have null or non-finite components, take no part, nor
+    do null ids. A product too large for a long is an error.
     """
     x = F.col(vector)
     whole = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    step = lambda v: F.greatest(F.least(F.floor(v.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int")
+    step = lambda v: F.floor(v.cast("double") * scale)
     rows = materialize(vectors.where(F.col(id_column).isNotNull() & x.isNotNull() & whole & (F.size(x) > 0))
                        .select(F.col(id_column).cast("long").alias("id"), F.transform(x, step).alias("v")))
-    usual = rows.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    width, n = (usual["d"], usual["count"]) if usual else (0, 0)
-    rows = rows.where(F.size("v") == width)
-    shards = -(-n // SHARD) or 1
-    queries = rows.where(F.col("id") % every == 0)
-    blocks = -(-queries.count() // BLOCK) or 1
+    asks = F.col("id") % every == 0
+    # Each length has shards and blocks of its own, numbered on from those of the lengths before.
+    spans, first, first_block = [], 0, 0
+    for width, n, asking in rows.groupBy(F.size("v")).agg(F.count("*"), F.count_if(asks)).collect():
+        shards, blocks = -(-n // SHARD), -(-asking // BLOCK) or 1
+        spans.append((width, first, shards, first_block, blocks))
+        first, first_block = first + shards, first_block + blocks
+    lengths = vectors.sparkSession.createDataFrame(spans, "width int, first int, shards int, first_block int, blocks int")
+    rows = rows.join(F.broadcast(lengths), F.size("v") == F.col("width"))
+    shard = (F.col("first") + F.pmod(F.xxhash64("id"), "shards")).cast("int")
+    block = (F.col("first_block") + F.pmod(F.xxhash64(F.lit(1), "id"), "blocks")).cast("int")
 
     def plant(part: pd.DataFrame) -> pd.DataFrame:
-        tree = build(part["id"].to_numpy(), np.stack(part["v"].to_list()).astype(np.int32))
+        tree = build(part["id"].to_numpy(), _stacked(part["v"]))
         return pd.DataFrame({"shard": [part["shard"].iloc[0]], "tree": [_packed(**tree)]})
 
     def gather(part: pd.DataFrame) -> pd.DataFrame:
-        packed = _packed(ids=part["id"].to_numpy(), queries=np.stack(part["v"].to_list()).astype(np.int32), floor=np.full(len(part), -np.inf))
-        return pd.DataFrame({"block": [part["block"].iloc[0]], "queries": [packed]})
+        packed = _packed(ids=part["id"].to_numpy(), queries=_stacked(part["v"]), floor=np.full(len(part), -np.inf))
+        return part[["block", "first", "shards"]].head(1).assign(queries=[packed])
 
-    trees = materialize(rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).groupBy("shard").applyInPandas(plant, "shard int, tree binary"))
-    asked = materialize(queries.withColumn("block", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks)).cast("int")).groupBy("block").applyInPandas(gather, "block int, queries binary"))
+    trees = materialize(rows.select("id", "v", shard.alias("shard")).groupBy("shard").applyInPandas(plant, "shard int, tree binary"))
+    asked = materialize(rows.where(asks).select("id", "v", "first", "shards", block.alias("block")).groupBy("block").applyInPandas(gather, "block int, first int, shards int, queries binary"))
 
     def visit(tree_rows: pd.DataFrame, query_rows: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"block": [], "shard": [], "queries": [], "found": []})]
         for tree, (block, shard, packed) in ((t, q) for t in tree_rows["tree"] for q in query_rows[["block", "shard", "queries"]].itertuples(index=False)):
             q = _unpacked(packed)
             score, ids = search(_unpacked(tree), q["ids"], q["queries"], k, q["floor"])
-            hit = score > -np.inf
-            rows = _packed(query=np.repeat(q["ids"], hit.sum(axis=1)), vec=ids[hit], score=score[hit].astype(np.int64))
+            hit = score > (-np.inf if score.dtype == float else np.iinfo(np.int64).min)
+            rows = _packed(query=np.repeat(q["ids"], hit.sum(axis=1)), width=np.full(hit.sum(), q["queries"].shape[1]), vec=ids[hit], score=score[hit].astype(np.int64))
             known = _packed(ids=q["ids"], queries=q["queries"], floor=np.maximum(q["floor"], score[:, -1]))
             out.append(pd.DataFrame({"block": [block], "shard": [shard], "queries": [known], "found": [rows]}))
         return pd.concat(out[1:] or out)
@@ -131,15 +153,16 @@ def top_products(vectors: DataFrame, k: int, every: int, id_column: str = "vec_i
         wanted = trees.join(pairs, F.col("shard") == F.col("at")).select("at", "for", "tree").groupBy("at", "for")
         return materialize(wanted.cogroup(blocks_at.groupBy("shard", "block")).applyInPandas(visit, "block int, shard int, queries binary, found binary"))
 
-    home = meet(asked.withColumn("shard", F.pmod("block", F.lit(shards))))
-    others = home.select("block", "queries", F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("shard"))).alias("shard"))
+    home = meet(asked.select("block", "queries", (F.col("first") + F.pmod("block", "shards")).alias("shard")))
+    every_shard = F.sequence("first", F.col("first") + F.col("shards") - 1)
+    others = home.join(asked.select("block", "first", "shards"), "block").select("block", "queries", F.explode(F.filter(every_shard, lambda s: s != F.col("shard"))).alias("shard"))
 
     def unpack(batches):
         for batch in batches:
             for packed in batch["found"]:
                 part = _unpacked(packed)
-                yield pd.DataFrame({"query_id": part["query"], "vec_id": part["vec"], "score": part["score"]})
+                yield pd.DataFrame({"query_id": part["query"], "width": part["width"], "vec_id": part["vec"], "score": part["score"]})
 
     found = home.select("found").union(meet(others).select("found")).mapInPandas(unpack, FOUND)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "width").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

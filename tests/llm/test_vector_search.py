@@ -26,6 +26,15 @@ def test_all_products_agree(spark, monkeypatch):
     assert {tuple(r) for r in vs.top_products(df, k=20, every=20).collect()} == want
 
 
+def test_lengths_apart_and_large_components(spark, monkeypatch):
+    monkeypatch.setattr(vs, "SHARD", 2)
+    big = 2.0**21
+    rows = [(i, [float(i), 1.0]) for i in range(5)] + [(20, [big, 1.0, 0.0]), (21, [big, 0.0, 1.0]), (22, [big, 1.0, 0.0]), (23, [-big, 0.0, 0.0])]
+    got = {tuple(r) for r in vs.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=3, every=20).collect()}
+    top = (64 * 2**21) ** 2
+    assert got == {(0, 1, 1, 4096), (0, 2, 2, 4096), (0, 3, 3, 4096), (20, 1, 22, top + 4096), (20, 2, 21, top), (20, 3, 23, -top)}
+
+
 def test_fewer_than_k_and_none(spark):
     schema = "vec_id long, embedding array<float>"
     rows = [(0, [1.0, 0.0]), (20, [0.5, 0.0]), (3, [-1.0, 9.0])]
