@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.llm.common import table, tokenizer_file
+from leadspark.llm.hash_search import nearest_by_codes
 from leadspark.llm.line_dedup import drop_common_lines
 from leadspark.llm.mixing import mix
 from leadspark.llm.quality_classifier import fit_classifier, held_out, quality
@@ -66,6 +67,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_products(table(spark, folder, "embeddings"), k=20, every=20)
 
 
+def hashed_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 vectors of largest inner product for every 20th vector, found by binary codes."""
+    return nearest_by_codes(table(spark, folder, "embeddings"), k=20, every=20)
+
+
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record as read back from WARC archives. The table has no capture times; ids stand in as seconds of 2025."""
     captured = F.timestamp_seconds(F.lit(1_735_689_600) + F.pmod("page_id", F.lit(10**9)))
