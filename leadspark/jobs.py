@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from leadspark.plans import campaigns, crm, dashboards, integrity, links, payments, routing, scorecards, surveys, marts, wide, attribution, history, meetings, quality, reports, revenue, speed
+from leadspark.plans import appointments, campaigns, crm, dashboards, integrity, links, payments, routing, scorecards, surveys, marts, wide, attribution, history, meetings, quality, reports, response_ranges, revenue, speed
 from leadspark.session import materialize
 from leadspark.sources import raw as R
 from leadspark.sources.current import VersionedTable, append_version_log, read_if_exists, upsert_current, warehouse_dir
@@ -889,9 +889,22 @@ def qualified_appointments(spark: SparkSession, raw_dir: str, as_of: dt.datetime
 
 
 def pre_appointment_outreach(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Per booking week and host: appointments reached before their start, and show rates reached or not."""
-    wh = _wh(spark, raw_dir, as_of)
-    return dashboards.pre_appointment_outreach(wh.matched_bookings, wh.touches, wh.as_of)
+    """Per booking week and host: calls and texts before past appointments, and show rates reached or not."""
+    wh = _wide(spark, raw_dir, as_of)
+    return appointments.pre_appointment_outreach(wh.matched_bookings, wh.calls, wh.messages, wh.as_of)
+
+
+def appointment_touches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How well each appointment was prepared: calls and texts to its contact between booking and start."""
+    wh = _wide(spark, raw_dir)
+    return appointments.appointment_touches(wh.invitee_contact_match, wh.invitees, wh.calls, wh.messages)
+
+
+def response_time_ranges(spark: SparkSession, raw_dir: str, as_of: dt.datetime = dt.datetime(2026, 6, 1)) -> DataFrame:
+    """Response times for today, 7, 30, 90, 180 days and all time up to ``as_of`` (UTC), from stored daily summaries."""
+    now = F.lit(as_of).cast("timestamp")
+    days = VersionedTable(spark, _path(spark, raw_dir, "response_days")).commit(response_ranges.daily_responses(_wh(spark, raw_dir).speed_to_lead, now))
+    return response_ranges.response_time_ranges(days, now)
 
 
 def dim_users(spark: SparkSession, raw_dir: str) -> DataFrame:

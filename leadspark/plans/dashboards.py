@@ -434,36 +434,6 @@ def qualified_appointments(attendance: DataFrame, as_of: Column) -> DataFrame:
     return g.withColumn("spend", F.lit(None).cast("double")).withColumn("cost_per_appointment", F.lit(None).cast("double"))
 
 
-def pre_appointment_outreach(bookings: DataFrame, touches: DataFrame, as_of: Column) -> DataFrame:
-    """Per booking week and host: past appointments, those reached between booking and start, and show rates when reached and when not.
-
-    Reached means the contact's first outbound touch at or after the booking came
-    before the appointment start (an as-of join; any text counts).
-    """
-    b = bookings.where(
-        F.col("contact_id").isNotNull() & F.col("created_at").isNotNull() & F.col("start_time").isNotNull()
-        & (F.col("start_time") < as_of) & F.col("invitee_status").isNotNull()
-    ).select(*CONTACT, "invitee_id", "created_at", "start_time", "invitee_status", "rescheduled", "host_user_uri")
-    t = touches.select(*CONTACT, "touch_id", "touch_at")
-    j = asof_join(b, t, CONTACT, "created_at", "touch_at", ["touch_id"], "forward", [F.col("touch_id")], "ft_")
-    reached = F.coalesce(F.col("ft_ts") < F.col("start_time"), F.lit(False))
-    showed = (F.col("invitee_status") == "active") & ~F.coalesce(F.col("rescheduled"), F.lit(False))
-    held = F.col("invitee_status") != "canceled"
-    g = j.groupBy(week_start("created_at").alias("week"), F.coalesce("host_user_uri", F.lit("unknown")).alias("host")).agg(
-        F.count_if(held).alias("appointments"),
-        F.count_if(held & reached).alias("reached_before"),
-        F.count_if(held & reached & showed).alias("_sr"),
-        F.count_if(held & ~reached).alias("_nr"),
-        F.count_if(held & ~reached & showed).alias("_sn"),
-    )
-    return g.select(
-        "week", "host", "appointments", "reached_before",
-        _rate(F.col("reached_before"), F.col("appointments")).alias("reached_share"),
-        _rate(F.col("_sr"), F.col("reached_before")).alias("show_rate_reached"),
-        _rate(F.col("_sn"), F.col("_nr")).alias("show_rate_not_reached"),
-    )
-
-
 def identity_gaps(payments: DataFrame) -> DataFrame:
     """Per payment week, platform, match status, method and gap cause: paid lines, net revenue, key availability and share of the week.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadspark.functions import cleaning as C
 from leadspark.operators.matching import Tier, tiered_match, unique_key_map
+from leadspark.operators.containment import names_within
 from leadspark.operators.ranking import earliest_by_key
 
 MONEY = "decimal(18,2)"
@@ -153,9 +154,7 @@ def meeting_participant_match(
     Tiers: exact email 1.00, canonical 0.95, same non-free domain and equal first
     name 0.75, same non-free domain and the contact's full name inside the
     participant name 0.60. ``candidate_count`` counts distinct contacts over all
-    tiers. The name-inside-name tier joins on (domain, name) pairs built from every
-    substring of the participant name, an exact equi-join instead of a domain-wide
-    nested loop.
+    tiers.
     """
     free = [d.lower() for d in free_domains]
     parts = (
@@ -181,22 +180,9 @@ def meeting_participant_match(
     t3 = parts.join(
         cons, (parts["_corp"] == cons["c_domain"]) & (parts["_first"] == cons["c_first"])
     ).select(*key, "location_id", "contact_id", "last_seen_at", F.lit(3).alias("tier"))
-    grams = parts.where(F.col("_corp").isNotNull() & F.col("_pname").isNotNull()).select(
-        *key, "_corp", "_pname",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.length("_pname") * F.length("_pname") - 1),
-                lambda i: F.substring(
-                    F.col("_pname"),
-                    (F.floor(i / F.length("_pname")) + 1).cast("int"),
-                    (i % F.length("_pname") + 1).cast("int"),
-                ),
-            )
-        ).alias("_gram"),
-    ).distinct()
-    t4 = grams.join(
-        cons.where(F.col("c_full").isNotNull()),
-        (grams["_corp"] == cons["c_domain"]) & (grams["_gram"] == cons["c_full"]),
+    named = names_within(parts.select(F.col("_corp").alias("within"), F.col("_pname").alias("text")), cons.select(F.col("c_domain").alias("within"), F.col("c_full").alias("name")))
+    t4 = parts.join(named, (parts["_corp"] == named["within"]) & (parts["_pname"] == named["text"])).join(
+        cons, (named["within"] == cons["c_domain"]) & (named["name"] == cons["c_full"])
     ).select(*key, "location_id", "contact_id", "last_seen_at", F.lit(4).alias("tier"))
     cands = t1.unionByName(t2).unionByName(t3).unionByName(t4)
     scores = F.create_map(F.lit(1), F.lit(1.00), F.lit(2), F.lit(0.95), F.lit(3), F.lit(0.75), F.lit(4), F.lit(0.60))

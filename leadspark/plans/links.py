@@ -9,6 +9,8 @@ from leadspark.functions import cleaning as C
 from leadspark.operators.asof import asof_join, nearest_join
 from leadspark.operators.components import components
 from leadspark.operators.matching import Tier, tiered_match
+from leadspark.operators.ranking import latest_by_key
+from leadspark.operators.versions import point_in_time_join
 from leadspark.plans.identity import contact_candidates, last_seen_first
 
 CONTACT = ["location_id", "contact_id"]
@@ -54,21 +56,18 @@ def form_attribution(submissions: DataFrame, contacts: DataFrame, opportunities:
 
 
 def opportunity_historical_owner(opportunities: DataFrame, crm_current: DataFrame, rep_history: DataFrame) -> DataFrame:
-    """Name, team and role each opportunity's owner had when it was last updated; gaps are filled from the owner's last version.
-
-    A rep's versions are one array, latest first, so an opportunity meets one row whatever overlaps.
-    """
+    """Name, team and role each opportunity's owner had when it was last updated; gaps are filled from the owner's last version."""
     same = lambda c: C.lower_trim(c)
-    version = F.struct("valid_from", "updated_at", "name", "team", "role", "valid_to")
-    reps = rep_history.groupBy(same("user_id").alias("_rep")).agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
+    order = ["valid_from", "updated_at", "name", "team", "role", "valid_to"]
+    versions = rep_history.select(same("user_id").alias("rep"), *order)
+    last = latest_by_key(versions.dropna(subset=["rep"]), ["rep"], order).select("rep", F.struct("name", "team", "role").alias("last"))
     at = entity_times(crm_current, "opportunity", "opportunity_id", F.col("ingested_at"))
-    deals = opportunities.select("location_id", "opportunity_id", "owner_id").join(at, ["location_id", "opportunity_id"])
-    then = F.get(F.filter("versions", lambda v: (v.valid_from <= F.col("at")) & (v.valid_to.isNull() | (F.col("at") < v.valid_to))), 0)
-    found = deals.join(reps, same("owner_id") == F.col("_rep"), "left").withColumns({"then": then, "last": F.get("versions", 0)})
-    value = lambda c: C.first_present(F.col(f"then.{c}"), F.col(f"last.{c}"))
-    source = F.when(F.col("then").isNotNull(), "scd2_point_in_time").when(F.col("last").isNotNull(), "current_bridge_fallback").otherwise("unresolved")
+    deals = opportunities.select("location_id", "opportunity_id", "owner_id", same("owner_id").alias("rep")).join(at, ["location_id", "opportunity_id"])
+    found = point_in_time_join(deals, versions, ["rep"], "at", "valid_from", "valid_to", ["name", "team", "role", "valid_from", "valid_to"], order[1:]).join(last, "rep", "left")
+    value = lambda c: C.first_present(F.col(f"v_{c}"), F.col(f"last.{c}"))
+    source = F.when(F.col("v_valid_from").isNotNull(), "scd2_point_in_time").when(F.col("last").isNotNull(), "current_bridge_fallback").otherwise("unresolved")
     return found.select("location_id", "opportunity_id", "owner_id", value("name").alias("rep_name"), value("team").alias("team_name"),
-                        value("role").alias("rep_role"), "then.valid_from", "then.valid_to", source.alias("attribution_source"))
+                        value("role").alias("rep_role"), F.col("v_valid_from").alias("valid_from"), F.col("v_valid_to").alias("valid_to"), source.alias("attribution_source"))
 
 
 def payment_lines(card: DataFrame, checkout: DataFrame, contacts: DataFrame, classes: DataFrame) -> DataFrame:

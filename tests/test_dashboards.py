@@ -225,27 +225,6 @@ def test_trailing_days_uses_local_calendar_days(spark):
     assert pick("all") == [True] * 6 + [False]
 
 
-def test_pre_appointment_outreach_reached_and_show_rates(spark):
-    as_of = T0 + dt.timedelta(days=10)
-    bookings = [
-        ("loc", "c1", "i1", T0, T0 + dt.timedelta(days=1), "active", False, "h1"),  # reached, showed
-        ("loc", "c2", "i2", T0, T0 + dt.timedelta(days=1), "active", False, "h1"),  # touch after start: not reached, showed
-        ("loc", "c3", "i3", T0, T0 + dt.timedelta(days=1), "active", True, "h1"),  # not reached, rescheduled
-        ("loc", "c4", "i4", T0, T0 + dt.timedelta(days=1), "canceled", False, "h1"),  # canceled: not held
-        ("loc", "c1", "i5", T0, T0 + dt.timedelta(days=20), "active", False, "h1"),  # in the future
-    ]
-    touches = [("loc", "c1", "x1", T0 + dt.timedelta(hours=2)), ("loc", "c2", "x2", T0 + dt.timedelta(days=2))]
-    bdf = spark.createDataFrame(
-        bookings,
-        "location_id string, contact_id string, invitee_id string, created_at timestamp, start_time timestamp, invitee_status string, rescheduled boolean, host_user_uri string",
-    )
-    tdf = spark.createDataFrame(touches, "location_id string, contact_id string, touch_id string, touch_at timestamp")
-    rows = D.pre_appointment_outreach(bdf, tdf, F.lit(as_of)).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r["appointments"], r["reached_before"], r["show_rate_reached"], r["show_rate_not_reached"]) == (3, 1, 1.0, 0.5)
-
-
 def test_identity_gaps_causes_and_shares(spark):
     # Payer emails and phones are made up for the test.
     rows = [
