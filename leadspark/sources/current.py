@@ -74,7 +74,7 @@ class VersionedTable:
         log = self._log()
         return None if log is None else log.agg(F.max_by("committed_at", "version")).first()[0]
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, schema: T.StructType | str | None = None) -> DataFrame | None:
         latest = self.latest()
         if latest is None:
             return None
@@ -99,50 +99,40 @@ class VersionedTable:
         return self.spark.read.schema(df.schema).parquet(data_path)
 
 
-class BucketedTable:
-    """A table split by a hash of its key, of which a merge rewrites only the buckets its rows fall into.
+class ChangeTable:
+    """A table kept as a base version and the rows that changed since, of which ``newest`` picks one for each key.
 
-    Its log names the folder of every bucket written; the newest one of a bucket counts. The number of
-    buckets stays as it was when the table was begun.
+    An append writes its own rows and nothing else, so it costs what a batch costs, however large the table. Appending
+    a row again changes nothing. ``fold`` writes a new base once changes outnumber the old one, so a read never sorts
+    much more than the table. One process writes at a time.
     """
 
-    LOG_SCHEMA = "version long, bucket int, path string"
+    def __init__(self, spark: SparkSession, path: str, newest: Callable[[DataFrame], DataFrame], partition_by: tuple[str, ...] = ()):
+        self.spark, self.newest, self.partition_by = spark, newest, partition_by
+        self.base = VersionedTable(spark, f"{path.rstrip('/')}/base")
+        self.changes = f"{path.rstrip('/')}/changes"
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 256):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_buckets"
-        self.bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    def _changes(self) -> str:
+        """The folder of what changed since the newest base; older folders are part of that base."""
+        latest = self.base.latest()
+        return f"{self.changes}/after-{latest[0] if latest else 0}"
 
-    def _newest(self) -> dict[int, tuple[int, str]]:
-        """(version, folder) of every bucket written so far."""
-        log = read_if_exists(self.spark, self.log_path)
-        if log is None:
-            return {}
-        newest = log.groupBy("bucket").agg(F.max(F.struct("version", "path")).alias("v"))
-        return {r["bucket"]: tuple(r["v"]) for r in newest.collect()}
+    def append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self._changes())
+
+    def rows(self, schema: T.StructType | str) -> DataFrame:
+        """Base and changes as stored; a key may have several rows."""
+        parts = [self.base.read(schema), read_if_exists(self.spark, self._changes(), schema)]
+        parts = [p for p in parts if p is not None] or [self.spark.createDataFrame([], schema)]
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def read(self, schema: T.StructType | str) -> DataFrame:
-        folders = [path for _, path in self._newest().values()]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets of ``batch`` by ``combine`` of their stored rows and the batch's.
-
-        ``combine`` keeps the columns and leaves a row of every key.
-        """
-        touched = [r[0] for r in batch.select(self.bucket).distinct().collect()]
-        if not touched:
-            return
-        stored = self._newest()
-        folders = [stored[b][1] for b in touched if b in stored]
-        rows = batch.unionByName(self.spark.read.schema(batch.schema).parquet(*folders)) if folders else batch
-        version = 1 + max((v for v, _ in stored.values()), default=0)
-        target = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gives a bucket few files, and splits one that is too large for a task.
-        combine(rows).withColumn("bucket", self.bucket).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(target)
-        written = [(version, b, f"{target}/bucket={b}") for b in touched]
-        self.spark.createDataFrame(written, self.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return self.newest(self.rows(schema))
+
+    def fold(self, schema: T.StructType | str) -> None:
+        changes, base = read_if_exists(self.spark, self._changes(), schema), self.base.read(schema)
+        if changes is not None and changes.count() > (base.count() if base is not None else 0):
+            self.base.commit(self.read(schema), self.partition_by)
 
 
 def upsert_current(
@@ -176,9 +166,9 @@ def version_log_entries(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return versions.withColumn("version_no", F.row_number().over(w).cast("int"))
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None

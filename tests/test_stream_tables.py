@@ -1,12 +1,20 @@
-"""Streams into bucketed tables: many batches, replays, and what a small batch rewrites."""
+"""Streams into change tables: many batches, replays, late rows, and how much a small batch writes."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
-from leadspark.sources.current import BucketedTable, current_versions
+from leadspark.sources.current import ChangeTable, current_versions
 from leadspark.sources.raw import CRM_RAW, read_raw
-from leadspark.streaming.ingest import WEBHOOK_SCHEMA, dedupe_deliveries, landing_stream, upsert_stream
+from leadspark.streaming.ingest import WEBHOOK_SCHEMA, earliest_deliveries, kept_deliveries, landing_stream, upsert_stream, webhook_dedupe_stream
+
+T0 = datetime(2025, 3, 3, 12)
+
+
+def stored_rows(spark, path) -> int:
+    return spark.read.parquet(f"{path}/changes/*").count()
 
 
 def test_stream_in_batches_and_replayed_equals_the_batch_result(spark, tiny, scratch_dir):
@@ -19,18 +27,48 @@ def test_stream_in_batches_and_replayed_equals_the_batch_result(spark, tiny, scr
         assert sorted(map(str, got.select(*raw.columns).collect())) == expected
 
 
-def test_a_merge_rewrites_only_the_buckets_of_its_rows(spark, scratch_dir):
-    table = BucketedTable(spark, f"{scratch_dir}/t", ["id"], buckets=8)
-    newest = lambda rows: rows.groupBy("id").agg(F.max("v").alias("v"))
-    table.merge(spark.range(100).withColumn("v", F.lit(1)), newest)
-    before = table._newest()
-    table.merge(spark.range(7, 8).withColumn("v", F.lit(2)), newest)
-    after = table._newest()
-    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
-    table.merge(spark.range(0).withColumn("v", F.lit(3)), newest)
-    assert table._newest() == after
-    rows = {r.id: r.v for r in table.read(spark.range(0).withColumn("v", F.lit(0)).schema).collect()}
-    assert rows == {i: 2 if i == 7 else 1 for i in range(100)}
+def test_a_batch_writes_only_what_it_changes(spark, tiny, scratch_dir):
+    land = lambda rows: rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/crm_raw.parquet")
+    run = lambda: upsert_stream(spark, landing_stream(spark, scratch_dir, "crm_raw"), CRM_RAW, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint")
+    raw = read_raw(spark, tiny, "crm_raw")
+    current = current_versions(raw, CRM_RAW)
+    land(raw)
+    before = run().count()
+    written = stored_rows(spark, f"{scratch_dir}/table")
+    newer = current.orderBy("entity_type", "entity_id", "location_id").limit(10).withColumn("updated_at_ts", F.lit(datetime(2030, 1, 1)))
+    land(newer)
+    land(raw.limit(50))  # repeats
+    late = current.where("updated_at_ts is not null").limit(20).withColumn("updated_at_ts", F.lit(datetime(2001, 1, 1)))
+    land(late)
+    after = run()
+    assert stored_rows(spark, f"{scratch_dir}/table") == written + 10
+    assert after.count() == before and after.where("updated_at_ts = '2030-01-01'").count() == 10
+
+
+def test_repeated_deliveries_are_never_stored(spark, scratch_dir):
+    # Made-up deliveries of three batches.
+    schema = "webhook_event_id string, webhook_event_type string, payload_json string, invitee_id string, delivery_ts timestamp"
+    batches = [
+        [("w3", "invitee.created", '{"a": 1, "b": 2}', "i", T0)],
+        [("w4", "invitee.created", '{"b": 2, "a": 1}', "i", T0 + timedelta(days=90)), ("w5", "invitee.canceled", "{}", "i", None)],
+        [("w2", "invitee.created", '{"b":2,"a":1}', "i", T0 - timedelta(days=1)), ("w1", "invitee.canceled", "{}", "i", None), ("w6", "routing.created", "{}", "i", T0)],
+    ]
+    for n, rows in enumerate(batches, 1):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/booking_webhooks.parquet")
+        got = webhook_dedupe_stream(spark, landing_stream(spark, scratch_dir, "booking_webhooks"), f"{scratch_dir}/t", f"{scratch_dir}/c")
+        ids = sorted(r["webhook_event_id"] for r in got.collect())
+        assert (ids, stored_rows(spark, f"{scratch_dir}/t")) == {1: (["w3"], 1), 2: (["w3", "w5"], 2), 3: (["w1", "w2"], 4)}[n]
+
+
+def test_changes_are_folded_into_the_base(spark, scratch_dir):
+    table = ChangeTable(spark, f"{scratch_dir}/t", lambda rows: rows.groupBy("id").agg(F.max("v").alias("v")))
+    read = lambda: {r["id"]: r["v"] for r in table.read("id long, v int").collect()}
+    assert read() == {}
+    table.append(spark.range(10).withColumn("v", F.lit(1)))
+    table.fold("id long, v int")
+    table.append(spark.range(3).withColumn("v", F.lit(2)))
+    table.fold("id long, v int")  # too few changes
+    assert table.base.latest()[0] == 1 and read() == {i: 2 if i < 3 else 1 for i in range(10)}
 
 
 def test_deliveries_of_one_content_and_of_broken_json(spark):
@@ -39,6 +77,6 @@ def test_deliveries_of_one_content_and_of_broken_json(spark):
             ("w3", "invitee.canceled", '{"a": '), ("w4", "routing.created", "{}"), ("w5", "invitee.created", None)]
     batch = spark.createDataFrame(rows, "webhook_event_id string, webhook_event_type string, payload_json string")
     batch = batch.withColumns({"invitee_id": F.lit("i"), "delivery_ts": F.lit(None).cast("timestamp")})
-    kept = dedupe_deliveries(batch)
+    kept = earliest_deliveries(kept_deliveries(batch))
     assert sorted(r.webhook_event_id for r in kept.collect()) == ["w1", "w3"]
     assert kept.columns == [c.split()[0] for c in WEBHOOK_SCHEMA.split(", ")]
