@@ -14,7 +14,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from leadspark.plans import appointments, campaigns, crm, dashboards, integrity, links, payments, routing, scorecards, surveys, marts, wide, attribution, history, meetings, quality, reports, response_ranges, revenue, speed
+from leadspark.plans import appointments, campaigns, crm, dashboards, integrity, links, payments, routing, scorecards, surveys, marts, wide, attribution, profiles, returns, timelines, history, meetings, quality, reports, response_ranges, revenue, speed
+from leadspark.operators.compare import compare_tables
 from leadspark.session import materialize
 from leadspark.sources import raw as R
 from leadspark.sources.current import VersionedTable, append_version_log, read_if_exists, upsert_current, warehouse_dir
@@ -358,12 +359,7 @@ def opportunity_daily_snapshot(spark: SparkSession, raw_dir: str, day: dt.date |
     day = day or _last_day(wh)
     snap = history.opportunity_daily_snapshot(wh.crm_raw, wh.funnel_stages, day)
     path = _path(spark, raw_dir, "opportunity_snapshots")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        snap.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
     stored = spark.read.parquet(path).where(F.col("snapshot_date") == F.lit(day))
     return stored.select(*snap.columns)
 
@@ -480,6 +476,10 @@ def load_audit(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = No
     return quality.load_audit(wh.load_ledger, wh.booking_raw, wh.as_of)
 
 
+def _clock(as_of: dt.datetime | None) -> Column:
+    return F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+
+
 def _published_at(spark: SparkSession, raw_dir: str) -> Column:
     """When the marts were last published (the oldest of them), NULL if one never was."""
     times = [VersionedTable(spark, _path(spark, raw_dir, f"published/{name}")).committed_at() for name in PUBLISHED["mart"]]
@@ -493,12 +493,16 @@ def operations_panel(spark: SparkSession, raw_dir: str, as_of: dt.datetime | Non
 
 
 def release_gate(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Pass / warn / fail release gates over the published marts, else over marts built here; only hard failures block."""
+    """Pass / warn / fail release gates over the published marts, else over marts built here; only hard failures block.
+
+    Ages count to ``as_of``, by default the current time, so that a full stop of loading shows.
+    """
     wh = published_warehouse(spark, raw_dir, as_of, reuse=True)
-    fresh = quality.source_freshness(_landing(wh), wh.as_of)
+    now = _clock(as_of)
+    fresh = quality.source_freshness(_landing(wh), now)
     return quality.release_gate(
         wh.payments_fact, wh.revenue_detail, wh.payment_contact_bridge, wh.invitee_contact_match, wh.speed_to_lead,
-        fresh, wh.as_of, _published_at(spark, raw_dir),
+        fresh, wh.as_of, _published_at(spark, raw_dir), now=now,
     )
 
 
@@ -840,13 +844,16 @@ def closer_effectiveness(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def healthcheck(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Warehouse health: landed tables at most 6 hours old, no ingestion parity failure, key marts non-empty."""
+    """Warehouse health: landed tables at most 6 hours old, no ingestion parity failure, key marts non-empty.
+
+    Ages count to ``as_of``, by default the current time, so that a full stop of loading shows.
+    """
     wh = _wh(spark, raw_dir, as_of)
     marts = {
         "speed_to_lead": wh.speed_to_lead, "payments_fact": wh.payments_fact, "stage_contacts": wh.stage_contacts,
         "stage_opportunities": wh.opportunities,
     }
-    return quality.healthcheck(quality.source_freshness(_landing(wh), wh.as_of), ingestion_parity(spark, raw_dir), marts)
+    return quality.healthcheck(quality.source_freshness(_landing(wh), _clock(as_of)), ingestion_parity(spark, raw_dir), marts)
 
 
 def revenue_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -1013,6 +1020,89 @@ def integrity_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
                                       wh.bookings_fact, wh.stage_bookings, wh.card_payments, wh.speed_to_lead)
 
 
+# ----------------------------------------------------------- returns, timelines, profiles
+def landing_page_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which landing pages and referrers bring leads that book and buy."""
+    wh = _wide(spark, raw_dir)
+    return returns.landing_page_results(wh.stage_form_submissions, wh.invitee_contact_match, wh.invitees, wh.revenue_detail, wh.payments)
+
+
+def multi_touch_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue per source and campaign by linear, first-touch and last-touch attribution."""
+    wh = _wide(spark, raw_dir)
+    return returns.multi_touch_revenue(wh.stage_form_submissions, wh.revenue_detail, wh.payments)
+
+
+def refund_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refunds and disputes as a share of sales by product, month of purchase and closer."""
+    wh = _wide(spark, raw_dir)
+    return returns.refund_risk(wh.revenue_detail, wh.payments, wh.card_payments, wh.card_disputes)
+
+
+def customer_retention(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Checkout customers month by month since their first purchase (default time: the newest landed checkout row)."""
+    wh = _wide(spark, raw_dir)
+    now = F.lit(as_of or wh.checkout_raw.agg(F.max("ingested_at")).first()[0]).cast("timestamp")
+    return returns.customer_retention(wh.checkout_transactions, wh.checkout_refunds, wh.payment_contact_bridge, wh.first_last_touch, now)
+
+
+def product_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every product sold through cards or checkout with its price and sales."""
+    wh = _wh(spark, raw_dir)
+    return returns.product_catalog(wh.card_current, wh.checkout_transactions)
+
+
+def meeting_contact_links(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Contacts that took part in each recorded meeting, with their latest deal."""
+    wh = _wide(spark, raw_dir)
+    return links.meeting_contact_links(wh.stage_meetings, wh.contacts, wh.opportunities)
+
+
+def contact_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Everything that happened with each contact, in order."""
+    wh = _wide(spark, raw_dir)
+    event = lambda rows, name, at: rows.select("location_id", "contact_id", F.col(name).alias("event_id"), F.col(at).alias("event_at"))
+    met = wh.meeting_participant_match.where(F.col("confidence").isin("high", "medium")).join(wh.meetings.groupBy("meeting_id").agg(F.min("started_at").alias("at")), "meeting_id")
+    answered = wh.survey_contact_match.join(wh.survey_responses.select("response_id", F.coalesce("submitted_at", "landed_at").alias("at")), "response_id")
+    paid = lambda platform: event(wh.payments.where(F.col("is_paid") & (F.col("platform") == platform)), "payment_id", "paid_at")
+    return timelines.contact_timeline({
+        "form": event(wh.stage_form_submissions, "submission_id", "submitted_at"), "call": event(wh.calls, "call_id", "called_at"), "message": event(wh.messages, "message_id", "sent_at"),
+        "booking": event(wh.invitee_contact_match.join(wh.invitees.select("invitee_id", "created_at"), "invitee_id"), "invitee_id", "created_at"),
+        "survey": event(answered, "response_id", "at"), "meeting": event(met, "meeting_id", "at").distinct(), "card_payment": paid("card"), "checkout_payment": paid("checkout"),
+        "deal": event(wh.opportunities, "opportunity_id", "created_at"),
+    })
+
+
+def stage_dwell(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """How long deals stay in each pipeline stage and how many wait there (default time: the newest landed CRM row)."""
+    wh = _wh(spark, raw_dir)
+    now = F.lit(as_of or wh.crm_raw.agg(F.max("ingested_at")).first()[0]).cast("timestamp")
+    return timelines.stage_dwell(wh.crm_raw, wh.opportunities, wh.funnel_stages, now)
+
+
+def no_show_rescue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebookings after missed appointments by the channel and speed of the first follow-up."""
+    wh = _wide(spark, raw_dir)
+    return timelines.no_show_rescue(wh.booking_webhooks, wh.invitee_contact_match, wh.invitees, wh.outreach_fact)
+
+
+def payload_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every field path of the landed payloads with its types and fill rate, to notice API changes."""
+    wh = _wh(spark, raw_dir)
+    return profiles.payload_profile({name: wh.raw(name) for name in profiles.KINDS})
+
+
+def refresh_changes(spark: SparkSession, raw_dir: str, before: dt.datetime = dt.datetime(2026, 5, 25), after: dt.datetime = dt.datetime(2026, 6, 1)) -> DataFrame:
+    """Rows of the marts that two refreshes, from what had landed ``before`` and ``after`` (UTC), don't have alike."""
+    landed = ("crm_raw", "booking_raw", "card_raw", "checkout_raw")
+    as_of = lambda time: Warehouse(spark, raw_dir, time, {n: R.read_raw(spark, raw_dir, n).where(F.col("ingested_at") <= F.lit(time).cast("timestamp")) for n in landed}, reuse=True)
+    old, new = as_of(before), as_of(after)
+    keys = {"payments_fact": ["platform", "payment_id"], "revenue_detail": ["platform", "payment_id"], "speed_to_lead": ["trigger_type", "trigger_id"]}
+    parts = [compare_tables(materialize(getattr(old, name)), materialize(getattr(new, name)), key).select(
+        F.lit(name).alias("table_name"), F.col(key[0]).alias("key_group"), F.col(key[1]).alias("key_id"), "change", "changed_columns") for name, key in keys.items()]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 # ------------------------------------------------------------------ published warehouse
 # Published tables by layer, each with the warehouse attribute that holds it.
 PUBLISHED = {

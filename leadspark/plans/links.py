@@ -11,7 +11,7 @@ from leadspark.operators.components import components
 from leadspark.operators.matching import Tier, tiered_match
 from leadspark.operators.ranking import latest_by_key
 from leadspark.operators.versions import point_in_time_join
-from leadspark.plans.identity import contact_candidates, last_seen_first
+from leadspark.plans.identity import FAR_FUTURE_MICROS, contact_candidates, last_seen_first
 
 CONTACT = ["location_id", "contact_id"]
 MONEY = "decimal(18,2)"
@@ -70,6 +70,16 @@ def opportunity_historical_owner(opportunities: DataFrame, crm_current: DataFram
                         value("role").alias("rep_role"), F.col("v_valid_from").alias("valid_from"), F.col("v_valid_to").alias("valid_to"), source.alias("attribution_source"))
 
 
+def meeting_contact_links(participants: DataFrame, contacts: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Contacts that took part in each meeting, by exact email, and the deal that each of them had last."""
+    order = F.struct(F.coalesce(-F.unix_micros("last_seen_at"), F.lit(FAR_FUTURE_MICROS)), F.coalesce(-F.unix_micros("first_seen_at"), F.lit(FAR_FUTURE_MICROS)), *CONTACT)
+    people = contacts.where("email_norm is not null").groupBy(F.col("email_norm").alias("participant_email")).agg(F.min_by(F.struct(*CONTACT), order).alias("c"))
+    present = participants.select("workspace_id", "meeting_id", "participant_email").distinct().join(people, "participant_email").select("workspace_id", "meeting_id", "c.*").distinct()
+    deals = opportunities.dropna(subset=["contact_id"]).select(*CONTACT, F.coalesce("updated_at", "created_at").alias("at"), "opportunity_id", "stage_name", "status", "amount")
+    return present.join(latest_by_key(deals, CONTACT, ["at", "opportunity_id"]).drop("at"), CONTACT, "left").select(
+        "workspace_id", "meeting_id", *CONTACT, "opportunity_id", "stage_name", "status", "amount")
+
+
 def payment_lines(card: DataFrame, checkout: DataFrame, contacts: DataFrame, classes: DataFrame) -> DataFrame:
     """Every paid payment with its payer matched to a contact, and that contact's campaign classes."""
     none = F.lit(None)

@@ -176,14 +176,16 @@ def release_gate(
     as_of: Column,
     published_at: Column,
     window_days: int = 30,
+    now: Column | None = None,
 ) -> DataFrame:
     """Pass / warn / fail gates; only a hard FAIL blocks publishing.
 
     Hard: revenue gap between the payments fact and revenue detail (share and rows),
     mart age (0 if ``published_at`` is NULL: the marts are built for this check), source lag, deterministic-match revenue share, ambiguous revenue share, no
     unapproved match methods. Soft: invitee link rate, touch coverage of triggers.
-    Revenue and rates use the last ``window_days`` days.
+    Revenue and rates use the last ``window_days`` days before ``as_of``; the age of marts counts to ``now``.
     """
+    now = as_of if now is None else now
     since = as_of - F.make_dt_interval(F.lit(window_days))
     recent = F.col("paid_at") > since
     fact = payments_fact.where(F.col("is_paid") & recent).join(
@@ -219,7 +221,7 @@ def release_gate(
             F.lit(float(pass_at)).alias("pass_limit"), F.lit(float(warn_at)).alias("warn_limit"), status.alias("status"),
         )
 
-    mart_age = F.greatest(F.lit(0), F.timestamp_diff("MINUTE", published_at, as_of))
+    mart_age = F.greatest(F.lit(0), F.timestamp_diff("MINUTE", published_at, now))
     gates = F.array(
         gate("revenue_gap_share", "hard", F.coalesce(gap, F.lit(0.0)), 0.0001, 0.001),
         gate("revenue_gap_rows", "hard", F.abs(F.col("fact_rows") - F.col("rev_rows")), 0, 1),
@@ -233,7 +235,7 @@ def release_gate(
     )
     rows = m.select(F.explode(gates).alias("g")).select("g.*")
     return rows.withColumn("blocking", (F.col("severity") == "hard") & (F.col("status") == "FAIL")).withColumn(
-        "evaluated_at", as_of
+        "evaluated_at", now
     )
 
 

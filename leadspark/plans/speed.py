@@ -122,10 +122,12 @@ def setter_attribution(speed: DataFrame, all_calls: DataFrame, meeting_contacts:
         F.col("key").alias("touch_from_last10"), F.col("value").alias("phone_user")
     )
     with_phone = touched.join(phone_owner, "touch_from_last10", "left")
+    known = F.coalesce("touch_user_id", "phone_user").isNotNull()
     near = nearest_join(
-        with_phone, meeting_contacts, CONTACT, "touch_at", "started_at", ["recorder_email"], unit="MINUTE",
+        with_phone.where(~known), meeting_contacts, CONTACT, "touch_at", "started_at", ["recorder_email"], unit="MINUTE",
         tolerance=240, tie=[F.col("meeting_id")], prefix="mt_",
     )
+    near = near.unionByName(with_phone.where(known), allowMissingColumns=True)
     key = (
         F.when(F.col("touch_user_id").isNotNull(), F.struct(F.col("touch_user_id").alias("k"), F.lit("touch").alias("s")))
         .when(F.col("phone_user").isNotNull(), F.struct(F.col("phone_user").alias("k"), F.lit("phone").alias("s")))

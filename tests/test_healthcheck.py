@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+from leadspark import jobs
 from leadspark.plans import quality
+from leadspark.warehouse import Warehouse
 
 
 def test_healthcheck_grades_each_check(spark):
@@ -22,3 +26,11 @@ def test_healthcheck_grades_each_check(spark):
         "non_empty:full": (True, "PASS", "rows"),
         "non_empty:empty": (False, "FAIL", "empty"),
     }
+
+
+def test_a_full_stop_of_loading_fails(spark, tiny):
+    """The landed rows are old, and nothing came after them."""
+    newest = Warehouse(spark, tiny).newest_ingest
+    failing = lambda **when: {r["check"] for r in jobs.healthcheck(spark, tiny, **when).where("not ok").collect() if r["check"].startswith("fresh:")}
+    stopped = failing(as_of=newest + timedelta(days=3))
+    assert stopped == failing() == {f"fresh:{name}" for name in quality.FRESHNESS_LIMITS}
