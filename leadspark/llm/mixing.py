@@ -47,32 +47,44 @@ def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame
             .drop("cap", "level"))
 
 
-def mix(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int = 0, id_column: str = "doc_id",
-        text: str = "text", source: str = "source") -> DataFrame:
-    """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies, taken``.
+def _drawn(docs: DataFrame, seed: int, id_column: str, text: str, source: str, *keep: Column) -> DataFrame:
+    """Every row's size and its place in a random order: texts count as well as ids, so missing ids don't tie."""
+    draw = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text))
+    return docs.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(SLICES)).alias("slice"), *keep)
 
-    ``size`` is the number of words (null and empty texts: 0), ``taken`` is ``size`` times ``copies``. The words
-    taken of a source differ from its target by half a document at most. The same seed gives the same mix,
-    whatever the partitioning. Null is a source of its own. Repeated rows are taken each for itself; other
-    columns are ignored.
-    """
-    drawn = F.xxhash64(F.lit(seed), F.col(id_column))
-    sized = materialize(docs.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"),
-                                    drawn.alias("draw"), F.pmod(drawn, F.lit(SLICES)).alias("slice")))
+
+def _plan(sized: DataFrame, weights: list[float], share: float, max_epochs: float) -> DataFrame:
+    """Each source's target, and the words ahead of each of its slices."""
     slices = materialize(sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")))
     sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
     targets = water_fill(sources.withColumn("weight", cyclic_weights(weights)), share, max_epochs)
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("ahead", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0)))
-    plan = _same_source(slices, targets).select("source", "slice", "ahead", "source_size", "target")
+    return _same_source(slices, targets).select("source", "slice", "ahead", "source_size", "target")
+
+
+def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     inside = Window.partitionBy("source", "slice").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     ordered = sized.withColumn("run", F.sum("size").over(inside))
     epochs = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     part = F.col("target") - F.floor(epochs) * F.col("source_size")
     middle = F.col("ahead") + F.col("run") - F.col("size") / 2
-    return (_same_source(ordered, plan, "slice")
-            .withColumn("copies", (F.floor(epochs) + F.when(middle < part, 1).otherwise(0)).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
+    copies = (F.floor(epochs) + F.when(middle < part, 1).otherwise(0)).cast("int")
+    return _same_source(ordered, plan, "slice").withColumn("copies", copies)
+
+
+def mix(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int = 0, id_column: str = "doc_id",
+        text: str = "text", source: str = "source") -> DataFrame:
+    """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies, taken``.
+
+    ``size`` is the number of words (null and empty texts: 0), ``taken`` is ``size`` times ``copies``. The words
+    taken of a source differ from its target by half a document at most. The same seed gives the same mix,
+    whatever the partitioning. Null is a source of its own. Rows with repeated or missing ids are taken each for
+    itself; other columns are ignored.
+    """
+    sized = materialize(_drawn(docs, seed, id_column, text, source))
+    return _with_copies(sized, _plan(sized, weights, share, max_epochs)).select(
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def _same_source(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:
@@ -86,11 +98,8 @@ def _same_source(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int = 0) -> DataFrame:
-    """The documents themselves, each as many times as the mix takes it; all columns are kept.
-
-    Documents that share an id are taken as often as the one taken most.
-    """
-    plan = mix(docs, weights, share, max_epochs, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    rows = docs.select(F.col("doc_id").alias("_key"), F.struct("*").alias("_row"))
-    taken = rows.join(plan.where("_copies > 0"), rows["_key"].eqNullSafe(plan["_id"]))
-    return taken.select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
+    """The documents themselves, each row as many times as the mix takes it; all columns are kept."""
+    columns = ("doc_id", "text", "source")
+    plan = materialize(_plan(_drawn(docs, seed, *columns), weights, share, max_epochs))
+    taken = _with_copies(_drawn(docs, seed, *columns, F.struct("*").alias("_row")), plan).where("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

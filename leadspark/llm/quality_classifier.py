@@ -3,7 +3,8 @@
 The unlabelled web text holds good and bad documents. Its risk as negatives, less the part that
 good documents cause, estimates the risk of the bad ones alone; where a flexible model drives
 that estimate below zero it is held there (the non-negative risk estimator). The share of good
-documents, the class prior, comes from judged documents or from the caller.
+documents, the class prior, is estimated from how trusted and unlabelled texts score, so no bad
+text needs a label.
 
 Texts are seen as shares: of characters, of neighbouring character kinds, of repeated words, and
 how well they compress. Whole texts are read; the model is a weight for each share.
@@ -79,6 +80,20 @@ def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600, rat
     return Classifier(mean, scale, w[:-1], float(w[-1]))
 
 
+def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
+    """The share of good texts among ``mixed``, from the scores of either.
+
+    Above a score that few bad texts reach, ``mixed`` holds the prior times as large a share of its texts as ``good``
+    does of its own. The lowest ratio over all scores comes closest; an allowance for chance keeps small tails out.
+    """
+    if not len(good) or not len(mixed):
+        return 0.5
+    levels = np.quantile(good, np.linspace(0, 0.95, 96))
+    above = lambda scores: 1 - np.searchsorted(np.sort(scores), levels) / len(scores)
+    chance = np.sqrt(1 / len(good)) + np.sqrt(1 / len(mixed))
+    return float(np.clip(((above(mixed) + chance / 2) / above(good)).min() - chance / 2, 0.02, 0.98))
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """True for the third of all ids whose labels are never learned: CRC-32 of the id's digits leaves 1 when divided by 3."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -88,11 +103,10 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     """Learn from documents with ``labels.quality`` 1 as trusted good ones and any others as unlabelled.
 
     At most ``max_fitted`` documents of either kind are used, picked by a hash of the id; held-out ids are left
-    out. Without a given ``prior`` it is the share of good documents among the judged ones.
+    out; of rows that share an id one is used. Without a given ``prior`` it is estimated: one half of the documents
+    fits a model whose scores of the other half tell it.
     """
     judged = labels.where("quality is not null and doc_id is not null").where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    if prior is None:
-        prior = judged.agg(F.avg("quality")).first()[0] or 0.5
 
     def pick(ids: DataFrame, salt: int) -> DataFrame:
         chosen = ids.select("doc_id").orderBy(F.xxhash64(F.lit(salt), "doc_id"), "doc_id").limit(max_fitted)
@@ -100,6 +114,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, prior: float | None = Non
 
     chosen = pick(judged.where("quality = 1"), 1).union(pick(docs.where("doc_id is not null").where(~held_out()), 2))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * max_fitted ids
+    texts = texts.groupBy("doc_id", "good").agg(F.min("text").alias("text"))
 
     @F.pandas_udf("array<float>")
     def shares(values: pd.Series) -> pd.Series:
@@ -107,7 +122,11 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, prior: float | None = Non
 
     rows = texts.select("doc_id", "good", shares("text").alias("x")).toPandas().sort_values(["good", "doc_id"])
     matrix = lambda part: np.stack(part["x"].to_list()).astype(float) if len(part) else np.zeros((0, WIDTH))
-    return fit(matrix(rows[rows["good"]]), matrix(rows[~rows["good"]]), float(prior))
+    good, mixed = matrix(rows[rows["good"]]), matrix(rows[~rows["good"]])
+    if prior is None:
+        first = fit(good[::2], mixed[::2], 0.5)
+        prior = estimate_prior(first.score(good[1::2]), first.score(mixed[1::2]))
+    return fit(good, mixed, float(prior))
 
 
 def quality(text: str, model: Classifier) -> Column:

@@ -108,7 +108,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Write ``pages(page_id, url, html, captured)`` as compressed WARC files to the new folder ``path``.
 
     Payloads of fewer than ``min_bytes`` are always stored. Null pages have an empty payload; ``captured`` is a
-    timestamp in UTC, null for unknown times (written as 1970). Every row becomes one record, repeated rows too. Pages
+    moment in time, null for unknown times (written as 1970). Every row becomes one record, repeated rows too. Pages
     with a null id are stored with their payload, under a record id of their own, and are never referred to.
     """
     html = F.coalesce("html", F.lit(""))
@@ -124,7 +124,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         rows = zip(ids, urls, times, htmls, refers)
         return pd.Series([record(i, u, t, h, r)[:-1] for i, u, t, h, r in rows], dtype=object)
 
-    time = F.date_format(F.coalesce("captured", F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    utc = F.to_utc_timestamp(F.coalesce("captured", F.timestamp_seconds(F.lit(0))), F.current_timezone())
+    time = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")
     # Both sides are dealt by id and payload into as many parts as there are archives, so the pages move only once.
     # Pages without an id are dealt by their URL and time.
     keyed = pages.withColumns({"_key": F.coalesce(F.col("page_id").cast("long"), F.xxhash64("url", "captured")), "_digest": F.sha1(html)})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadspark.llm.mixing import mix, mixed_documents
 
@@ -58,11 +59,17 @@ def test_more_than_all_caps(spark):
 def test_documents_are_repeated(docs):
     copies: dict = {}
     for r in mix(docs, [5, 2, 1], 1.5, 2).collect():
-        copies[r.doc_id] = max(copies.get(r.doc_id, 0), r.copies)
+        copies[r.doc_id] = copies.get(r.doc_id, 0) + r.copies
     out = mixed_documents(docs, [5, 2, 1], 1.5, 2)
     assert out.columns == docs.columns
-    got = {r.doc_id: r["count"] for r in out.groupBy("doc_id").count().collect()}
-    assert got == {i: n * (3 if i == 5 else 1) for i, n in copies.items() if n}
+    assert {r.doc_id: r["count"] for r in out.groupBy("doc_id").count().collect()} == {i: n for i, n in copies.items() if n}
+
+
+def test_missing_ids_do_not_overshoot_the_target(spark):
+    docs = spark.range(2000).selectExpr("if(id % 2 = 0, id, null) doc_id", "concat('word ', id, repeat(' x', int(id % 30))) text", "if(id < 1500, 'a', 'b') source")
+    rows = mix(docs, [5, 2], 0.8, 2).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    taken = {r["source"]: r["n"] for r in mixed_documents(docs, [5, 2], 0.8, 2).groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    assert all(r.taken == taken[r.source] and abs(r.taken - r.target) <= 20 for r in rows) and len(rows) == 2
 
 
 def test_empty_table(spark):

@@ -73,3 +73,13 @@ def test_files_hold_what_the_tokenizer_says(spark, tokenizer_dir, monkeypatch):
 def test_empty_table(spark, tokenizer_dir):
     with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
         assert token_files.tokens_on_file(spark.createDataFrame([], "doc_id long, text string"), f.read(), 1).collect() == []
+
+
+def test_vocabularies_beyond_the_short_codes():
+    rng = np.random.default_rng(3)
+    ids = np.concatenate([np.arange(150_000), (rng.pareto(0.7, 40_000) * 9).astype(np.int64) % 150_000, np.zeros(300_000, int)])
+    rng.shuffle(ids)
+    lengths = huffman.code_lengths(np.bincount(ids))
+    assert huffman.LIMIT < lengths.max() <= 20 and (2.0 ** -lengths.astype(float)).sum() <= 1
+    stream, checkpoints = huffman.encode(ids, huffman.canonical_codes(lengths), lengths)
+    assert (huffman.decode(stream, len(ids), checkpoints, huffman.decoding_table(lengths)) == ids).all()

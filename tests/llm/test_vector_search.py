@@ -41,3 +41,9 @@ def test_fewer_than_k_and_none(spark):
     got = {tuple(r) for r in vs.top_products(spark.createDataFrame(rows, schema), k=20, every=20).collect()}
     assert got == {(0, 1, 20, 2048), (0, 2, 3, -4096), (20, 1, 0, 2048), (20, 2, 3, -2048)}
     assert vs.top_products(spark.createDataFrame([], schema), k=20, every=20).collect() == []
+
+
+def test_repeated_ids_are_vectors_of_their_own(spark):
+    rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (20, [2.0]), (29, [0.25, 0.0]), (30, [0.5, 0.0]), (31, [1.0])]
+    got = sorted(tuple(r) for r in vs.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), k=2, every=20).collect())
+    assert got == [(20, 1, 20, 4096), (20, 1, 20, 4096), (20, 1, 31, 8192), (20, 2, 30, 2048), (20, 2, 30, 2048)]

@@ -9,6 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from leadspark.llm import warc
+from leadspark.session import checkpoint_dir
 
 
 def test_loser_tree_merges():
@@ -51,5 +52,19 @@ def test_null_and_repeated_ids(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_times_are_utc_in_any_session(spark):
+    df = spark.createDataFrame([(1, "http://a.com/", "x")], "page_id long, url string, html string").withColumn("captured", F.timestamp_seconds(F.lit(1_700_000_000)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            path = f"{checkpoint_dir(spark)}/warc-{name[:3]}"
+            warc.write_archives(df, path)
+            assert "WARC-Date: 2023-11-14T22:13:20Z" in "\n".join(r[0] for r in spark.read.text(path).collect())
+            assert warc.archive(df).first()["captured"] == "2023-11-14T22:13:20Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_empty_table(spark):
     assert warc.archive(spark.createDataFrame([], "page_id long, url string, html string, captured timestamp")).collect() == []
