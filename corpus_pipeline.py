@@ -19,7 +19,10 @@ from leadspark.session import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without the documents that the base rule or the rules learned from ``labels`` reject."""
+    """Without the documents that the base rule or the rules learned from ``labels`` reject.
+
+    Null and empty texts have too few words and go. Repeated rows and rows without an id are judged each by itself.
+    """
     return good_documents(docs, fit_rules(docs, table(spark, folder, "labels")))
 
 
@@ -44,12 +47,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out, so that sources have their weights in 1.5 times the words."""
+    """Documents repeated or left out, so that sources have their weights in 1.5 times the words.
+
+    Null is a source of its own. Repeated rows and rows without an id are drawn each for itself.
+    """
     return mixed_documents(docs, [5, 2, 1], share=1.5, max_epochs=2)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id, n_pieces, ids``: every document as SentencePiece ids."""
+    """``doc_id, n_pieces, ids``: every document as SentencePiece ids. Each row gives one, whatever its id; null texts have none."""
     ids = encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
     return ids.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
 
