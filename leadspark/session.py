@@ -67,10 +67,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     When the session names none (a local run), a ``_checkpoints`` folder under the
     table root is registered instead, so ``DataFrame.checkpoint`` always writes to
     the same storage as the published tables rather than to a machine-local folder.
+    On a cluster a missing setting is an error, as executors don't share local folders.
     """
     sc = spark.sparkContext
     value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         value = f"{table_root(spark)}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(value)
