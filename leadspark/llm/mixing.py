@@ -50,7 +50,12 @@ def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame
 def _drawn(docs: DataFrame, seed: int, id_column: str, text: str, source: str, *keep: Column) -> DataFrame:
     """Every row's size and its place in a random order: texts count as well as ids, so missing ids don't tie."""
     draw = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text))
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(SLICES)).alias("slice"), *keep)
+    return docs.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"), _place(source), word_count(text).alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(SLICES)).alias("slice"), *keep)
+
+
+def _place(source: str) -> Column:
+    """The source as a key that is never null, so that ordering and joining rows by it takes one shuffle."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("place")
 
 
 def _plan(sized: DataFrame, weights: list[float], share: float, max_epochs: float) -> DataFrame:
@@ -60,17 +65,17 @@ def _plan(sized: DataFrame, weights: list[float], share: float, max_epochs: floa
     targets = water_fill(sources.withColumn("weight", cyclic_weights(weights)), share, max_epochs)
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("ahead", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0)))
-    return _same_source(slices, targets).select("source", "slice", "ahead", "source_size", "target")
+    return _same_source(slices, targets).select(_place("source"), "slice", "ahead", "source_size", "target")
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    inside = Window.partitionBy("source", "slice").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("place", "slice").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     ordered = sized.withColumn("run", F.sum("size").over(inside))
     epochs = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     part = F.col("target") - F.floor(epochs) * F.col("source_size")
     middle = F.col("ahead") + F.col("run") - F.col("size") / 2
     copies = (F.floor(epochs) + F.when(middle < part, 1).otherwise(0)).cast("int")
-    return _same_source(ordered, plan, "slice").withColumn("copies", copies)
+    return ordered.join(plan, ["place", "slice"]).withColumn("copies", copies)
 
 
 def mix(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int = 0, id_column: str = "doc_id",
@@ -87,14 +92,10 @@ def mix(docs: DataFrame, weights: list[float], share: float, max_epochs: float,
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def _same_source(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:
-    """Join on the source, null being equal to null, and on other columns."""
-    names = ["source", *also]
-    right = right.withColumnsRenamed({c: f"_{c}" for c in names})
-    match = left["source"].eqNullSafe(right["_source"])
-    for c in also:
-        match &= left[c] == right[f"_{c}"]
-    return left.join(right, match).drop(*(f"_{c}" for c in names))
+def _same_source(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join on the source, null being equal to null."""
+    right = right.withColumnRenamed("source", "_source")
+    return left.join(right, left["source"].eqNullSafe(right["_source"])).drop("_source")
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int = 0) -> DataFrame:
