@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import functions as F
 
@@ -23,12 +25,12 @@ from leadspark.warehouse import Warehouse
 
 
 def _wh(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> Warehouse:
-    return Warehouse(spark, raw_dir, as_of)
+    return published_warehouse(spark, raw_dir, as_of)
 
 
 def _wide(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> Warehouse:
-    """Warehouse for outputs that join many staging tables: shared tables are written once."""
-    return Warehouse(spark, raw_dir, as_of, reuse=True)
+    """Warehouse for outputs that join many staging tables: those not published are written once."""
+    return published_warehouse(spark, raw_dir, as_of, reuse=True)
 
 
 # ------------------------------------------------------------------ current tables
@@ -481,9 +483,8 @@ def _clock(as_of: dt.datetime | None) -> Column:
 
 
 def _published_at(spark: SparkSession, raw_dir: str) -> Column:
-    """When the marts were last published (the oldest of them), NULL if one never was."""
-    times = [VersionedTable(spark, _path(spark, raw_dir, f"published/{name}")).committed_at() for name in PUBLISHED["mart"]]
-    return F.lit(None if None in times else min(times)).cast("timestamp")
+    """When the tables were last published, NULL if they never were."""
+    return F.lit(VersionedTable(spark, _path(spark, raw_dir, "published_run")).committed_at()).cast("timestamp")
 
 
 def operations_panel(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -497,7 +498,7 @@ def release_gate(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None =
 
     Ages count to ``as_of``, by default the current time, so that a full stop of loading shows.
     """
-    wh = published_warehouse(spark, raw_dir, as_of, reuse=True)
+    wh = published_warehouse(spark, raw_dir, as_of, reuse=True, outdated=True)
     now = _clock(as_of)
     fresh = quality.source_freshness(_landing(wh), now)
     return quality.release_gate(
@@ -1104,16 +1105,26 @@ def refresh_changes(spark: SparkSession, raw_dir: str, before: dt.datetime = dt.
 
 
 # ------------------------------------------------------------------ published warehouse
-# Published tables by layer, each with the warehouse attribute that holds it.
-PUBLISHED = {
-    "current": {name: name for name in ("crm_current", "booking_current", "card_current", "checkout_current", "survey_current", "meeting_current")},
-    "staging": {
-        "stage_contacts": "stage_contacts", "stage_opportunities": "opportunities", "stage_messages": "messages", "stage_calls": "calls",
-        "stage_form_submissions": "stage_form_submissions", "stage_bookings": "stage_bookings", "stage_card_payments": "stage_card_payments",
-        "stage_checkout_transactions": "checkout_transactions", "stage_survey_responses": "survey_responses", "stage_meetings": "stage_meetings",
-    },
-    "mart": {"payments_fact": "payments_fact", "revenue_detail": "revenue_detail", "speed_to_lead": "speed_to_lead"},
-}
+# Published tables as (layer, name, warehouse attribute), each after those it is made of. The shared layer holds what
+# many queries join but none returns.
+PUBLISHED = (
+    *(("current", name, name) for name in ("crm_current", "booking_current", "card_current", "checkout_current", "survey_current", "meeting_current")),
+    *(("shared", name, name) for name in ("funnel_stages", "conversations", "users", "contacts", "all_calls", "form_submissions", "invitees", "card_payments", "meetings")),
+    ("staging", "stage_contacts", "stage_contacts"),
+    ("staging", "stage_opportunities", "opportunities"),
+    ("staging", "stage_messages", "messages"),
+    ("staging", "stage_calls", "calls"),
+    ("staging", "stage_form_submissions", "stage_form_submissions"),
+    ("staging", "stage_bookings", "stage_bookings"),
+    ("staging", "stage_card_payments", "stage_card_payments"),
+    ("staging", "stage_checkout_transactions", "checkout_transactions"),
+    ("staging", "stage_survey_responses", "survey_responses"),
+    ("staging", "stage_meetings", "stage_meetings"),
+    *(("shared", name, name) for name in ("first_last_touch", "invitee_contact_match", "survey_contact_match", "payment_contact_bridge", "meeting_participant_match", "payments", "speed_full")),
+    *(("mart", name, name) for name in ("payments_fact", "revenue_detail", "speed_to_lead")),
+)
+# A table is sorted into files by the first of these that it has, so that a filter on it skips most files.
+CLUSTERS = (("entity_type", "entity_id"), ("object_type", "object_id"), ("location_id", "contact_id"), ("workspace_id", "meeting_id"))
 
 
 def expected_totals_check(spark: SparkSession, raw_dir: str, expected: DataFrame) -> DataFrame:
@@ -1122,31 +1133,46 @@ def expected_totals_check(spark: SparkSession, raw_dir: str, expected: DataFrame
     return integrity.expected_totals_check(integrity.mart_totals(wh.contacts, wh.survey_contact_match, wh.revenue_detail), expected)
 
 
+def clustered(table: DataFrame) -> DataFrame:
+    keys = next((k for k in CLUSTERS if set(k) <= set(table.columns)), None)
+    return table.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else table
+
+
+def _landed_state(wh: Warehouse) -> str:
+    """Size and newest row of each landed table. Another state means that published tables are outdated."""
+    parts = [rows.agg(F.lit(name).alias("name"), F.count("*").alias("n"), F.max("ingested_at").cast("string").alias("at")) for name, rows in _landing(wh).items()]
+    return str(sorted(tuple(r) for r in reduce(DataFrame.union, parts).collect()))
+
+
 def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Publish current, then staging, then mart tables from one reading of the landed rows; returns each table's rows.
+    """Publish current, staging and mart tables from one reading of the landed rows; returns each table's rows.
 
-    Each layer reads the tables published before it, so landed payloads are deduplicated and parsed once.
+    Each layer reads the tables written before it, so landed payloads are deduplicated and parsed once. One commit at
+    the end publishes all tables of the run, so readers never see tables of two runs.
+    """
+    wh = Warehouse(spark, raw_dir)
+    state, written = _landed_state(wh), []
+    for layer, name, attribute in PUBLISHED:
+        path = f"{_path(spark, raw_dir, 'published')}/{name}/{uuid.uuid4().hex}"
+        table = getattr(wh, attribute)
+        clustered(table).write.parquet(path)
+        stored = spark.read.schema(table.schema).parquet(path)
+        setattr(wh, attribute, stored)
+        written.append((layer, name, attribute, path, stored.count(), state))
+    run = spark.createDataFrame(written, "layer string, table_name string, attribute string, path string, row_count long, landed string")
+    run = VersionedTable(spark, _path(spark, raw_dir, "published_run")).commit(run.coalesce(1))
+    return run.where("layer <> 'shared'").select("layer", "table_name", "row_count")
+
+
+def published_warehouse(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None, reuse: bool = False, outdated: bool = False) -> Warehouse:
+    """A warehouse that reads the tables of the last refresh and derives all others from them.
+
+    Once other rows have landed it reads those instead, unless ``outdated`` tables will do.
     """
-    wh = _wh(spark, raw_dir)
-    counts = []
-    for layer, tables in PUBLISHED.items():
-        if layer == "staging":
-            wh.contacts = materialize(wh.contacts)
-        if layer == "mart":
-            wh.payments = materialize(wh.payments)
-        for name, attribute in tables.items():
-            stored = VersionedTable(spark, _path(spark, raw_dir, f"published/{name}")).commit(getattr(wh, attribute))
-            setattr(wh, attribute, stored)
-            counts.append((layer, name, stored.count()))
-    return spark.createDataFrame(counts, "layer string, table_name string, row_count long")
-
-
-def published_warehouse(spark: SparkSession, raw_dir: str, as_of: dt.datetime | None = None, reuse: bool = False) -> Warehouse:
-    """A warehouse that reads the tables of the last refresh and derives all others from them."""
     wh = Warehouse(spark, raw_dir, as_of, reuse=reuse)
-    for tables in PUBLISHED.values():
-        for name, attribute in tables.items():
-            stored = VersionedTable(spark, _path(spark, raw_dir, f"published/{name}")).read()
-            if stored is not None:
-                setattr(wh, attribute, stored)
+    run = VersionedTable(spark, _path(spark, raw_dir, "published_run")).read()
+    tables = [] if run is None else run.collect()  # a row for each published table
+    if tables and (outdated or tables[0]["landed"] == _landed_state(wh)):
+        for table in tables:
+            setattr(wh, table["attribute"], spark.read.parquet(table["path"]))
     return wh
