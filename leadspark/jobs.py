@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 import datetime as dt
+import json
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadspark.plans import appointments, campaigns, crm, dashboards, integrity, links, payments, routing, scorecards, surveys, marts, wide, attribution, profiles, returns, timelines, history, meetings, quality, reports, response_ranges, revenue, speed
 from leadspark.operators.compare import compare_tables
@@ -1158,8 +1160,8 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
         clustered(table).write.parquet(path)
         stored = spark.read.schema(table.schema).parquet(path)
         setattr(wh, attribute, stored)
-        written.append((layer, name, attribute, path, stored.count(), state))
-    run = spark.createDataFrame(written, "layer string, table_name string, attribute string, path string, row_count long, landed string")
+        written.append((layer, name, attribute, path, table.schema.json(), stored.count(), state))
+    run = spark.createDataFrame(written, "layer string, table_name string, attribute string, path string, columns string, row_count long, landed string")
     run = VersionedTable(spark, _path(spark, raw_dir, "published_run")).commit(run.coalesce(1))
     return run.where("layer <> 'shared'").select("layer", "table_name", "row_count")
 
@@ -1173,6 +1175,6 @@ def published_warehouse(spark: SparkSession, raw_dir: str, as_of: dt.datetime |
     run = VersionedTable(spark, _path(spark, raw_dir, "published_run")).read()
     tables = [] if run is None else run.collect()  # a row for each published table
     if tables and (outdated or tables[0]["landed"] == _landed_state(wh)):
-        for table in tables:
-            setattr(wh, table["attribute"], spark.read.parquet(table["path"]))
+        read = lambda table: spark.read.schema(T.StructType.fromJson(json.loads(table["columns"]))).parquet(table["path"])
+        wh.stored = {table["attribute"]: partial(read, table) for table in tables}
     return wh

@@ -16,6 +16,7 @@ them the extra write costs more than the repeated parse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,14 @@ class Warehouse:
         self._as_of = as_of
         self._tables = dict(tables or {})
         self.reuse = reuse
+        self.stored: dict[str, Callable[[], DataFrame]] = {}
+
+    def __getattribute__(self, name: str):
+        """Tables in ``stored`` are read from there when first asked for, and not derived."""
+        own = object.__getattribute__(self, "__dict__")
+        if name in own.get("stored", ()) and name not in own:
+            own[name] = own["stored"][name]()
+        return object.__getattribute__(self, name)
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """A table several branches read: written once when ``reuse`` is on, else left lazy."""
