@@ -59,18 +59,18 @@ class WordTokenizer:
     def _new(self, words: list[bytes]) -> None:
         """Tokenize words. Latin letters with marks after them are cut here, as the tokenizer's own cutting is slow."""
         cut, other = [], []
-        for word in words:
-            text = word.decode()
-            head = text.rstrip(MARKS)
-            small = head.lower()
-            if self.uncut and small.isalpha() and max(small) < "\u0250":  # such letters have one normal form
-                cut.append((word, small, text[len(head) :]))
+        for word, text in zip(words, b"\n".join(words).decode().lower().split("\n")):
+            small = text.rstrip(MARKS)
+            if self.uncut and small.isalpha() and (small.isascii() or max(small) < "\u0250"):  # such letters have one normal form
+                cut.append((word, small, text[len(small) :]))
             else:
                 other.append(word)
-        parts = list({p for _, small, marks in cut for p in (small, marks) if p})
+        parts = {p for _, small, marks in cut for p in (small, marks)}
+        ids = {p: known for p in parts if (known := self.known.get(p.encode()))} | {"": b""}
+        parts = list(parts - ids.keys())
         if parts:
-            ids = dict(zip(parts, self._ids(self.uncut, parts)), **{"": b""})
-            self.known.update((word, ids[small] + ids[marks]) for word, small, marks in cut)
+            ids.update(zip(parts, self._ids(self.uncut, parts)))
+        self.known.update([(word, ids[small] + ids[marks] if marks else ids[small]) for word, small, marks in cut])
         if other:
             self.known.update(zip(other, self._ids(self.tokenizer, [w.decode() for w in other])))
 
@@ -78,9 +78,11 @@ class WordTokenizer:
         """Make all of ``words`` known. Words not seen for long are forgotten first."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        missing = [w for w in words if w not in self.known]
-        self.known.update((w, self.older[w]) for w in missing if w in self.older)
-        self._new([w for w in missing if w not in self.older])
+        missing = words.difference(self.known)
+        new = missing.difference(self.older)
+        self.known.update([(w, self.older[w]) for w in missing - new])
+        if new:
+            self._new(list(new))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts, as little-endian integers of ``kind``."""
