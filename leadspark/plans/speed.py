@@ -20,14 +20,17 @@ from leadspark.operators.ranking import earliest_by_key
 SPEED_BANDS = ((300, "0-5m"), (1800, "5-30m"), (2700, "30-45m"), (7200, "45m-2h"))
 SLA_SECONDS = 2700
 NO_TOUCH_BAND = "no outbound yet"
+EMAIL_MATCHES = ("exact_email", "canonical_email")
 # Tie order of touches sharing one timestamp.
 CHANNEL_RANK = {"call": 0, "sms": 1, "email": 2}
 
 CONTACT = ["location_id", "contact_id"]
 
 
-def lead_triggers(form_submissions: DataFrame, invitee_matches: DataFrame, invitees: DataFrame) -> DataFrame:
-    """Each contact's earliest form fill plus every booking matched by exact email."""
+def lead_triggers(
+    form_submissions: DataFrame, invitee_matches: DataFrame, invitees: DataFrame, methods: tuple[str, ...] = ("exact_email",)
+) -> DataFrame:
+    """Each contact's earliest form fill plus every booking matched by one of ``methods``."""
     forms = form_submissions.where(
         F.col("contact_id").isNotNull() & F.col("submitted_at").isNotNull()
     ).select(*CONTACT, F.col("submission_id").alias("trigger_id"), F.col("submitted_at").alias("trigger_at"))
@@ -35,7 +38,7 @@ def lead_triggers(form_submissions: DataFrame, invitee_matches: DataFrame, invit
         "trigger_type", F.lit("form_fill")
     )
     booked = (
-        invitee_matches.where(F.col("match_method") == "exact_email")
+        invitee_matches.where(F.col("match_method").isin(*methods))
         .select("invitee_id", *CONTACT)
         .join(invitees.select("invitee_id", "created_at"), "invitee_id")
         .select(*CONTACT, F.col("invitee_id").alias("trigger_id"), F.col("created_at").alias("trigger_at"))
