@@ -865,13 +865,15 @@ def revenue_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def buyer_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Buyers and revenue by attribution flag, first magnet and latest magnet before purchase (top 12 each)."""
-    return scorecards.buyer_breakdown(buyer_detail(spark, raw_dir))
+    """Buyers, revenue and days to purchase by attribution flag, offer type, first magnet and latest magnet before purchase (top 12 each)."""
+    wh = _wh(spark, raw_dir)
+    buyers = materialize(buyer_detail(spark, raw_dir))
+    return scorecards.buyer_breakdown(scorecards.magnets_before_purchase(buyers, wh.opportunities, wh.funnel_taxonomy))
 
 
 def magnet_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Lead-magnet windows, touches, bookings and window revenue by offer type and category (top 12 each)."""
-    return scorecards.magnet_activity(lead_magnet_detail(spark, raw_dir))
+    """Lead-magnet windows, touches, bookings and window revenue by offer type, category and pipeline (top 12 each)."""
+    return scorecards.magnet_activity(lead_magnet_detail(spark, raw_dir), _wh(spark, raw_dir).opportunities)
 
 
 def close_rate_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:

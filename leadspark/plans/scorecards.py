@@ -272,9 +272,23 @@ def revenue_breakdown(funnel: DataFrame, k: int = 12) -> DataFrame:
     return breakdown(funnel, cuts, measures, [F.col("net_revenue").desc_nulls_last(), F.col("buyers").desc()], k)
 
 
+def magnets_before_purchase(buyers: DataFrame, opportunities: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Buyers with the offer type of their latest lead magnet before the first purchase and the whole days between the two."""
+    types = taxonomy.where("is_lead_magnet").select("pipeline_id", F.col("lead_magnet_offer_type").alias("offer_type"))
+    magnets = opportunities.select(*CONTACT, "opportunity_id", "pipeline_id", F.col("created_at").alias("magnet_at")).join(types, "pipeline_id")
+    before = magnets.join(buyers.select(*CONTACT, "first_purchase_at"), CONTACT).where("magnet_at <= first_purchase_at")
+    days = F.datediff("first_purchase_at", "magnet_at")
+    latest = before.groupBy(*CONTACT).agg(F.max_by(F.struct("offer_type", days.alias("days")), F.struct("magnet_at", "opportunity_id")).alias("m"))
+    return buyers.join(latest.select(*CONTACT, F.col("m.offer_type").alias("offer_type"), F.col("m.days").alias("days_to_purchase")), CONTACT, "left")
+
+
 def buyer_breakdown(buyers: DataFrame, k: int = 12) -> DataFrame:
-    """Buyers and net revenue cut by attribution flag, first lead magnet and latest magnet before purchase; top ``k`` per cut by revenue."""
+    """``magnets_before_purchase`` cut by attribution flag, offer type, first lead magnet and latest magnet before purchase.
+
+    Each cut keeps its top ``k`` by revenue. Days to purchase are whole, so their exact median takes little memory.
+    """
     cuts = {
+        "offer_type": F.col("offer_type"),
         "attributed": F.col("is_attributed"), "first_magnet": F.col("first_magnet"),
         "latest_magnet_before": F.col("latest_magnet_before"),
     }
@@ -282,13 +296,15 @@ def buyer_breakdown(buyers: DataFrame, k: int = 12) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"), F.sum("net_total").alias("net_revenue"),
         F.try_divide(F.sum("net_total"), F.count(F.lit(1))).alias("revenue_per_buyer"),
         _rate(F.count_if(F.col("bookings_before") > 0), F.count(F.lit(1))).alias("booking_coverage"),
+        F.percentile("days_to_purchase", F.lit(0.5)).alias("median_days_to_purchase"),
     ]
     return breakdown(buyers, cuts, measures, [F.col("net_revenue").desc_nulls_last(), F.col("buyers").desc()], k)
 
 
-def magnet_activity(magnets: DataFrame, k: int = 12) -> DataFrame:
-    """Lead-magnet windows, touches, bookings and window revenue cut by offer type and by category; top ``k`` per cut by revenue."""
-    cuts = {"offer_type": F.col("lead_magnet_offer_type"), "category": F.col("lead_magnet_category")}
+def magnet_activity(magnets: DataFrame, opportunities: DataFrame, k: int = 12) -> DataFrame:
+    """Lead-magnet windows, touches, bookings and window revenue cut by offer type, category and pipeline; top ``k`` per cut by revenue."""
+    magnets = magnets.join(opportunities.select("location_id", "opportunity_id", "pipeline_name"), ["location_id", "opportunity_id"], "left")
+    cuts = {"offer_type": F.col("lead_magnet_offer_type"), "category": F.col("lead_magnet_category"), "pipeline": F.col("pipeline_name")}
     measures = [
         F.count(F.lit(1)).alias("opportunities"), F.sum("touches").alias("touches"), F.sum("bookings").alias("bookings"),
         F.sum("net_revenue").alias("net_revenue"),

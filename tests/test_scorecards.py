@@ -139,3 +139,27 @@ def test_meeting_outcomes_and_closer_effectiveness(spark):
     assert out[("sales", "Call", "open")]["decided_by_model"] == 1
     assert out[("not_sales", "no_opportunity", "no_opportunity")]["meetings"] == 1
     assert sum(r["meetings"] for r in out.values()) == 4
+
+
+def test_buyer_breakdown_measures_days_from_the_latest_magnet(spark):
+    """Made-up buyers: a has two magnets before the purchase, b one, c only one after it."""
+    day = lambda d: dt.datetime(2024, 5, d, 12)
+    buyers = spark.createDataFrame(
+        [("l", c, day(20), 100.0, "m", "m", 1, c != "c") for c in "abc"],
+        "location_id string, contact_id string, first_purchase_at timestamp, net_total double, first_magnet string, latest_magnet_before string, "
+        "bookings_before long, is_attributed boolean")
+    opportunities = spark.createDataFrame(
+        [("l", "a", "o1", "p1", day(1)), ("l", "a", "o2", "p2", day(18)), ("l", "b", "o3", "p2", day(10)), ("l", "c", "o4", "p1", day(21)), ("l", "b", "o5", "sales", day(19))],
+        "location_id string, contact_id string, opportunity_id string, pipeline_id string, created_at timestamp")
+    taxonomy = spark.createDataFrame([("p1", True, "quiz"), ("p2", True, "webinar"), ("sales", False, None)], "pipeline_id string, is_lead_magnet boolean, lead_magnet_offer_type string")
+    out = S.buyer_breakdown(S.magnets_before_purchase(buyers, opportunities, taxonomy))
+    got = {r["value"]: (r["buyers"], r["median_days_to_purchase"]) for r in out.where("cut = 'offer_type'").collect()}
+    assert got == {"webinar": (2, 6.0), "unknown": (1, None)}
+
+
+def test_magnet_activity_cuts_by_pipeline(spark):
+    magnets = spark.createDataFrame([("l", "o1", 2, 1, 5.0, None, "quiz"), ("l", "o2", 3, 0, 7.0, "free", "quiz"), ("l", "o3", 1, 0, 0.0, None, None)],
+        "location_id string, opportunity_id string, touches long, bookings long, net_revenue double, lead_magnet_category string, lead_magnet_offer_type string")
+    opportunities = spark.createDataFrame([("l", "o1", "A"), ("l", "o2", "A"), ("k", "o3", "B")], "location_id string, opportunity_id string, pipeline_name string")
+    out = S.magnet_activity(magnets, opportunities).where("cut = 'pipeline'").collect()
+    assert {r["value"]: (r["opportunities"], r["touches"], r["net_revenue"]) for r in out} == {"A": (2, 5, 12.0), "unknown": (1, 1, 0.0)}
