@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from itertools import combinations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ BEGIN, END = "<s>", "</s>"
 CONTROL = re.compile(r"(<)(\\*)(/?s>|\|)|(\[)(\\*)(/?(?:INST|SYS)\])")
 ESCAPED = re.compile(r"(<)\\(\\*)(/?s>|\|)|(\[)\\(\\*)(/?(?:INST|SYS)\])")
 TURN = re.compile(f"{BEGIN}([^\n]*)\n(.*?){END}", re.S)
+TOGETHER = 100  # records that a worker holds parsed at once; a batch of Spark's has thousands
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 # Where turns lie: lists of messages as (list, role field, text field), single fields as (role, field).
@@ -125,23 +127,32 @@ def records_of_rows(rows: DataFrame) -> DataFrame:
     return grouped.select("conv_id", F.to_json(F.struct(F.transform("m", lambda x: F.struct(x["role"].alias("role"), x["content"].alias("content"))).alias("messages"))).alias("record"))
 
 
+def _each(one: Callable, kind: pa.DataType, *columns: pa.Array) -> pa.Array:
+    """``one`` of every row, a few rows at a time: parsed records take many times the memory of their columns."""
+    parts = (zip(*(c.slice(at, TOGETHER).to_pylist() for c in columns)) for at in range(0, len(columns[0]) or 1, TOGETHER))
+    return pa.concat_arrays([pa.array([one(*row) for row in part], kind) for part in parts])
+
+
 def format_chats(records: DataFrame) -> DataFrame:
     """``conv_id, layout, formatted, loss_mask`` of each ``conv_id, record`` (JSON).
 
     Records of an unknown layout, or no JSON objects, have a null layout and a null text. Repeated rows stay.
     """
 
-    @F.pandas_udf("layout string, formatted string, loss_mask array<int>")
-    def formatted(values: pd.Series) -> pd.DataFrame:
-        known, out = known_layouts(), []
-        for value in values:
+    @F.arrow_udf("layout string, formatted string, loss_mask array<int>")
+    def formatted(values: pa.Array) -> pa.Array:
+        known = known_layouts()
+
+        def one(value: str | None) -> dict:
             try:
                 record = json.loads(value or "null")
             except ValueError:
                 record = None
             layout = known.get(fingerprint(paths(record))) if isinstance(record, dict) else None
-            out.append((layout, *(render(turns(record, layout)) if layout else (None, None))))
-        return pd.DataFrame(out, columns=["layout", "formatted", "loss_mask"])
+            text, mask = render(turns(record, layout)) if layout else (None, None)
+            return {"layout": layout, "formatted": text, "loss_mask": mask}
+
+        return _each(one, pa.struct({"layout": pa.string(), "formatted": pa.string(), "loss_mask": pa.list_(pa.int32())}), values)
 
     return records.select("conv_id", formatted("record").alias("f")).select("conv_id", "f.*")
 
@@ -149,9 +160,10 @@ def format_chats(records: DataFrame) -> DataFrame:
 def read_turns(formatted: str) -> Column:
     """The turns of a formatted text as an array of ``role, text``."""
 
-    @F.pandas_udf("array<struct<role: string, text: string>>")
-    def read(values: pd.Series) -> pd.Series:
-        return pd.Series([None if v is None else [{"role": r, "text": t} for r, t in parse(v)] for v in values], dtype=object)
+    @F.arrow_udf("array<struct<role: string, text: string>>")
+    def read(values: pa.Array) -> pa.Array:
+        said = lambda v: None if v is None else [{"role": r, "text": t} for r, t in parse(v)]
+        return _each(said, pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})), values)
 
     return read(F.col(formatted))
 
@@ -159,9 +171,10 @@ def read_turns(formatted: str) -> Column:
 def loss_text(formatted: str, loss_mask: str) -> Column:
     """All text under the loss mask, unescaped, with nothing between."""
 
-    @F.pandas_udf("string")
-    def read(values: pd.Series, masks: pd.Series) -> pd.Series:
-        return pd.Series([None if v is None else "".join(unescape(v[a:b]) for a, b in zip(m[::2], m[1::2])) for v, m in zip(values, masks)], dtype=object)
+    @F.arrow_udf("string")
+    def read(values: pa.Array, masks: pa.Array) -> pa.Array:
+        said = lambda v, m: None if v is None else "".join(unescape(v[a:b]) for a, b in zip(m[::2], m[1::2]))
+        return _each(said, pa.string(), values, masks)
 
     return read(F.col(formatted), F.col(loss_mask))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -51,3 +52,22 @@ def test_rows_to_digests(spark):
     assert got[1].turns_sha256 == sha("user\n\nassistant\none</s>\n\nx\nassistant\né\n")
     assert (got[2].n_turns, got[2].loss_chars, got[2].loss_sha256) == (2, 0, sha(""))
     assert chat.chat_digests(spark.createDataFrame([], "conv_id long, record string")).collect() == []
+
+
+def test_few_records_are_held_at_once():
+    alive = []
+
+    class Parsed(dict):
+        def __init__(self, text):
+            super().__init__(text=text)
+            Parsed.held = getattr(Parsed, "held", 0) + 1
+            alive.append(Parsed.held)
+
+        def __del__(self):
+            Parsed.held -= 1
+
+    rows = pa.array([str(i) for i in range(5000)])
+    got = chat._each(Parsed, pa.struct({"text": pa.string()}), rows)
+    assert got.field("text").to_pylist() == rows.to_pylist()
+    assert max(alive) <= 2 * chat.TOGETHER
+    assert len(chat._each(Parsed, pa.struct({"text": pa.string()}), rows.slice(0, 0))) == 0
