@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,71 +24,61 @@ from leadspark.llm import huffman
 from leadspark.session import checkpoint_dir
 
 BLOCK_IDS = 1 << 20  # a block ends with the document that reaches this
-REMEMBERED = 600_000  # words of each of the two generations that a worker remembers
-TOGETHER = 256  # texts whose new words are tokenized at once
+REMEMBERED = 300_000  # words of each of the two generations that a worker remembers
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # How a tokenizer cuts words for which the short way holds: letters and runs of marks are cut apart, all in small letters.
 CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
+class Words(dict):
+    """Token ids by word, found when first asked for."""
+
+    def __init__(self, find: Callable[[bytes], bytes]):
+        self.find = find
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.find(word)
+        return ids
+
+
 class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library that remembers words."""
 
     def __init__(self, config: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(config)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
+        self.known = Words(self._find)
         self.older: dict[bytes, bytes] = {}
         plain = json.loads(config)
         steps = [s["type"] for s in (plain.get("normalizer") or {}).get("normalizers", [])]
         cuts = [(s.get("pattern") or {}).get("Regex") for s in (plain.get("pre_tokenizer") or {}).get("pretokenizers", [])]
-        self.uncut = None
-        if steps == ["NFC", "Replace", "Lowercase"] and cuts == [CUT, None]:
-            plain |= {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}
-            self.uncut = Tokenizer.from_str(json.dumps(plain))
-
-    def _ids(self, tokenizer, words: list[str]) -> list[bytes]:
-        coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(coded.ids, self.kind).tobytes()
-        ends = (np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words) + 1)) * self.kind.itemsize).tolist()
-        return [ids[a:b] for a, b in zip(ends, ends[1:])]
-
-    def _new(self, words: list[bytes]) -> None:
-        """Tokenize words. Latin letters with marks after them are cut here, as the tokenizer's own cutting is slow."""
-        cut, other = [], []
-        for word, text in zip(words, b"\n".join(words).decode().lower().split("\n")):
-            small = text.rstrip(MARKS)
-            if self.uncut and small.isalpha() and (small.isascii() or max(small) < "\u0250"):  # such letters have one normal form
-                cut.append((word, small, text[len(small) :]))
-            else:
-                other.append(word)
-        parts = {p for _, small, marks in cut for p in (small, marks)}
-        ids = {p: known for p in parts if (known := self.known.get(p.encode()))} | {"": b""}
-        parts = list(parts - ids.keys())
-        if parts:
-            ids.update(zip(parts, self._ids(self.uncut, parts)))
-        self.known.update([(word, ids[small] + ids[marks] if marks else ids[small]) for word, small, marks in cut])
-        if other:
-            self.known.update(zip(other, self._ids(self.tokenizer, [w.decode() for w in other])))
-
-    def learn(self, words: set[bytes]) -> None:
-        """Make all of ``words`` known. Words not seen for long are forgotten first."""
+        self.model = self.tokenizer.model if steps == ["NFC", "Replace", "Lowercase"] and cuts == [CUT, None] else None
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _find(self, word: bytes) -> bytes:
+        """Tokenize a word. Latin letters with marks after them are cut here, as the tokenizer's own cutting is slow."""
+        if (ids := self.older.get(word)) is not None:
+            return ids
+        text = word.decode()
+        low = text.lower()
+        small = low.rstrip(MARKS)
+        if self.model and small.isalpha() and (small.isascii() or max(small) < "\u0250"):  # such letters have one normal form
+            if small != low:
+                return self.known[small.encode()] + self.known[low[len(small) :].encode()]
+            if low != text:
+                return self.known[low.encode()]
+            tokens = self.model.tokenize(low if low.isascii() else self.bytes.pre_tokenize_str(low)[0][0])
+            return b"".join([t.id.to_bytes(self.kind.itemsize, "little") for t in tokens])
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text, as little-endian integers of ``kind``. Words not seen for long are forgotten first."""
         if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        missing = words.difference(self.known)
-        new = missing.difference(self.older)
-        self.known.update([(w, self.older[w]) for w in missing - new])
-        if new:
-            self._new(list(new))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts, as little-endian integers of ``kind``."""
-        split = [(t or "").encode().split() for t in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known, self.older = Words(self._find), self.known
+        return b"".join(map(self.known.__getitem__, (text or "").encode().split()))
 
 
 def word_tokenizer(config: str) -> WordTokenizer:
@@ -112,8 +102,7 @@ def write_tokens(docs: DataFrame, config: str, end_id: int, path: str) -> None:
         end = np.array([end_id], tokenizer.kind).tobytes()
         number, names, parts, size = 0, [], [], 0
         for batch in batches:
-            coded = (ids for at in range(0, len(batch), TOGETHER) for ids in tokenizer.encode(batch["text"].iloc[at : at + TOGETHER].tolist()))
-            for name, ids in zip(batch["doc_id"], coded):
+            for name, ids in zip(batch["doc_id"], map(tokenizer.encode, batch["text"])):
                 parts.append(ids + end)
                 names.append(name)
                 size += len(parts[-1]) // tokenizer.kind.itemsize
@@ -165,7 +154,8 @@ def write_tokens(docs: DataFrame, config: str, end_id: int, path: str) -> None:
     starts = starts.join(parts, F.col("part") == F.col("_part")).select(F.col("part").alias("_part"), F.col("number").alias("_number"), (F.col("before") + F.col("offset")).alias("start"))
     packed = plain.select("part", "number", "n_ids", "doc_ids", "lengths", "ids").mapInPandas(
         pack, "part int, number long, n_ids long, doc_ids array<long>, lengths array<long>, stream binary, checkpoints array<long>")
-    placed = packed.join(starts, (F.col("part") == F.col("_part")) & (F.col("number") == F.col("_number")))
+    # A row of starts stands for a million ids, so it is they that travel, not the blocks.
+    placed = packed.join(F.broadcast(starts), (F.col("part") == F.col("_part")) & (F.col("number") == F.col("_number")))
     placed.select("start", "n_ids", "doc_ids", "lengths", "checkpoints", "stream").write.option("compression", "none").parquet(f"{path}/blocks")
     code = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
     spark.createDataFrame(code, "id int, bits int").coalesce(1).write.parquet(f"{path}/code")

@@ -70,6 +70,23 @@ def test_files_hold_what_the_tokenizer_says(spark, tokenizer_dir, monkeypatch):
     assert got == want
 
 
+def test_letters_are_tokenized_once_whatever_surrounds_them(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = token_files.WordTokenizer(f.read())
+
+    class Counted:
+        asked = []
+
+        def tokenize(self, text):
+            self.asked.append(text)
+            return words.tokenizer.model.tokenize(text)
+
+    words.model = Counted()
+    for text in ("Winding winding, roads", "WINDING!! roads.", "(winding Roads, winding?"):
+        assert np.frombuffer(words.encode(text), words.kind).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert Counted.asked == ["winding", "roads"]
+
+
 def test_empty_table(spark, tokenizer_dir):
     with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
         assert token_files.tokens_on_file(spark.createDataFrame([], "doc_id long, text string"), f.read(), 1).collect() == []
